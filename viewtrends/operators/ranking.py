@@ -8,7 +8,9 @@ sends at most k rows per task across the network.
 partitioned by the group would put a whole group in one task; instead rows
 are range-partitioned on (group, order), so a large group is spread over
 many tasks, and each row's position is its offset inside its task plus the
-number of rows of its group in earlier tasks.
+number of rows of its group in earlier tasks.  The numbered rows are
+checkpointed, so the numbering cannot change between the two passes that
+read it, nor when a lost task is recomputed.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtrends.operators.sizing import bounded_broadcast
+from viewtrends.operators.sizing import bounded_broadcast, materialize
 
 _LOCAL_INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -56,6 +58,9 @@ def rank_all(
         F.shiftright("_row_id", _LOCAL_INDEX_BITS).alias("_task"),
         (F.col("_row_id") - F.shiftleft(F.shiftright("_row_id", _LOCAL_INDEX_BITS), _LOCAL_INDEX_BITS)).alias("_index"),
     )
+    # Row ids come from one evaluation only: checkpointing fixes them, so
+    # both uses below (and any retried task) see the same numbering.
+    indexed = materialize(indexed)
     # One row per (task, group): where the group starts in the task and how
     # many of its rows the task holds.  At most tasks + groups rows.
     spans = indexed.groupBy("_task", *group_cols).agg(

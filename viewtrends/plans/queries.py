@@ -291,3 +291,20 @@ def snapshot_total_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def format_report_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.format_report_labels(tables.report_csv_lines(spark, tables_dir))
+
+
+# Reference SQL -----------------------------------------------------------------
+
+_SQL_DIR = __import__("pathlib").Path(__file__).with_name("sql")
+
+
+def reference_sql(name: str) -> str | None:
+    """Plain SQL (DuckDB dialect) stating what query ``name`` returns over
+    the tables registered as views under their names, or None when the
+    result cannot be stated exactly (estimates, stream states)."""
+    path = _SQL_DIR / f"{name}.sql"
+    return path.read_text() if path.exists() else None
+
+
+def reference_sql_names() -> list[str]:
+    return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))

@@ -2,7 +2,8 @@
 
 A snapshot folder holds one sub-folder per date and report file, written by
 Spark as ``date_time=YYYY-MM-DD/report=dataMODE_KIND.csv/part-*``: one text
-file per report, lines in order, ending with CRLF.  Writing replaces the
+file per report, lines in order, ending with CRLF.  Reading takes each file whole (a report
+has at most a few hundred lines) and numbers its lines.  Writing replaces the
 reports it writes and leaves every other date untouched.
 """
 
@@ -44,10 +45,10 @@ def read_report_snapshots_files(spark: SparkSession, root: str) -> DataFrame:
     ``root``.  A report file is small (a header and at most a few hundred
     lines), so each is read whole and split into numbered lines."""
     files = (
-        spark.read.option("wholetext", "true")
+        spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
-        .text(root)
-        .select(F.col("_metadata.file_path").alias("_file"), F.col("value").alias("_text"))
+        .load(root)
+        .select(F.col("path").alias("_file"), F.col("content").cast("string").alias("_text"))
     )
     located = files.select(
         F.concat(
