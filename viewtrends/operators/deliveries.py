@@ -45,12 +45,13 @@ def counted_dump_lines(lines: DataFrame) -> DataFrame:
     return latest_deliveries(dump_lines(lines))
 
 
-def parse_lines(dumps: DataFrame, on_error: str = "drop") -> DataFrame:
+def parse_lines(dumps: DataFrame, on_error: str = "drop", keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed observations from dump lines that carry ``ts``.
 
     ``on_error='drop'`` leaves bad lines out (list them with
     :func:`bad_lines`); ``'fail'`` stops the job at the first bad line.
     Titles are kept byte for byte; fields after the fourth are ignored.
+    Columns named in ``keep`` are carried along.
     """
     fields = line_fields("line")
     count = line_count("line")
@@ -68,6 +69,7 @@ def parse_lines(dumps: DataFrame, on_error: str = "drop") -> DataFrame:
         count.alias("n_view"),
         integer_field(F.get(fields, 3)).alias("bytes"),
         F.size(fields).alias("_fields"),
+        *keep,
     )
     if on_error == "fail":
         parsed = parsed.withColumn(
