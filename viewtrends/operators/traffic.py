@@ -111,8 +111,15 @@ def page_first_last_seen(kept: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_distinct_titles(kept: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per day, a HyperLogLog++ estimate of the titles with a kept line."""
+# Relative standard deviation of the distinct-title sketch.  2^17 registers
+# (about 100 KB per day and task) keep small days exact in the linear-counting
+# range and large days within 0.4% per standard deviation.
+DISTINCT_TITLES_RSD = 0.004
+
+
+def approx_daily_distinct_titles(kept: DataFrame, rsd: float = DISTINCT_TITLES_RSD) -> DataFrame:
+    """Per day, a HyperLogLog++ estimate of the titles with a kept line:
+    one pass, partial sketches merged per day, no title list kept."""
     return kept.groupBy(F.to_date("ts").alias("date_time")).agg(
         F.approx_count_distinct("name", rsd).cast("double").alias("distinct_titles")
     )
