@@ -24,6 +24,12 @@ from viewtrends.operators.sizing import broadcast_if_small
 DELIVERY_KEY = ["file_name", "file_modification_time"]
 
 
+def latest_delivery_times(lines: DataFrame) -> DataFrame:
+    """One row per file name with the modification time of its latest
+    delivery (partial aggregation: a small table of files)."""
+    return lines.groupBy("file_name").agg(F.max("file_modification_time").alias("file_modification_time"))
+
+
 def latest_deliveries(lines: DataFrame) -> DataFrame:
     """Keep the rows of the latest delivery of every file name, repeated
     rows included.
@@ -31,18 +37,25 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
     The latest modification time per name is a small table (one row per file
     name); the lines are semi-joined against it without being shuffled.
     """
-    latest = lines.groupBy("file_name").agg(F.max("file_modification_time").alias("file_modification_time"))
-    return lines.join(broadcast_if_small(latest), DELIVERY_KEY, "left_semi")
+    return lines.join(broadcast_if_small(latest_delivery_times(lines)), DELIVERY_KEY, "left_semi")
 
 
 def dump_lines(lines: DataFrame) -> DataFrame:
-    """Lines of dump files only, each with its hour stamp ``ts``."""
+    """Lines of dump files only, each with its hour stamp ``ts`` (parsed
+    per line; prefer :func:`counted_dump_lines`, which parses each file name
+    once)."""
     return lines.withColumn("ts", file_stamp("file_name")).where(F.col("ts").isNotNull())
 
 
 def counted_dump_lines(lines: DataFrame) -> DataFrame:
-    """Lines of the latest delivery of every dump file, with ``ts``."""
-    return latest_deliveries(dump_lines(lines))
+    """Lines of the latest delivery of every dump file, with ``ts``.
+
+    File names are checked and their stamps parsed once per file, on the
+    small table of latest deliveries, which then joins the lines as a
+    broadcast: the lines are neither shuffled nor parsed for their file.
+    """
+    files = latest_delivery_times(lines).withColumn("ts", file_stamp("file_name")).where(F.col("ts").isNotNull())
+    return lines.join(broadcast_if_small(files), DELIVERY_KEY, "inner")
 
 
 def parse_lines(dumps: DataFrame, on_error: str = "drop", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -52,33 +65,31 @@ def parse_lines(dumps: DataFrame, on_error: str = "drop", keep: tuple[str, ...]
     :func:`bad_lines`); ``'fail'`` stops the job at the first bad line.
     Titles are kept byte for byte; fields after the fourth are ignored.
     Columns named in ``keep`` are carried along.
+
+    The line is split once; the typed fields are read from that array, and
+    the good-line test is folded into ``n_view`` so that the filter tests a
+    single column.
     """
-    fields = line_fields("line")
-    count = line_count("line")
+    if on_error not in ("drop", "fail"):
+        raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
+    carried = ["file_name", "ts", *keep]
+    split = dumps.select(*carried, "line", line_fields("line").alias("_f"))
+    count = F.when(F.size("_f") >= 3, integer_field(F.get(F.col("_f"), 2)))
     if on_error == "fail":
-        count = F.when(count.isNotNull(), count).otherwise(
-            F.raise_error(F.concat(F.lit("bad dump line in "), F.col("file_name"), F.lit(": "), F.col("line")))
+        count = F.coalesce(
+            count,
+            F.raise_error(F.concat(F.lit("bad dump line in "), F.col("file_name"), F.lit(": "), F.col("line"))).cast("bigint"),
         )
-    elif on_error != "drop":
-        raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
-    parsed = dumps.select(
+    typed = split.select(
         "file_name",
         "ts",
-        F.get(fields, 0).alias("project"),
-        F.get(fields, 1).alias("name"),
+        F.get(F.col("_f"), 0).alias("project"),
+        F.get(F.col("_f"), 1).alias("name"),
         count.alias("n_view"),
-        integer_field(F.get(fields, 3)).alias("bytes"),
-        F.size(fields).alias("_fields"),
+        integer_field(F.get(F.col("_f"), 3)).alias("bytes"),
         *keep,
     )
-    if on_error == "fail":
-        parsed = parsed.withColumn(
-            "_fields",
-            F.when(F.col("_fields") >= 3, F.col("_fields")).otherwise(
-                F.raise_error(F.lit("dump line with fewer than 3 fields"))
-            ),
-        )
-    return parsed.where((F.col("_fields") >= 3) & F.col("n_view").isNotNull()).drop("_fields")
+    return typed.where(F.col("n_view").isNotNull())
 
 
 def observations(lines: DataFrame) -> DataFrame:
