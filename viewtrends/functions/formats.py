@@ -66,3 +66,12 @@ def date_spine_column(start, end) -> Column:
     end is before start."""
     s, e = _col(start), _col(end)
     return F.when(s <= e, F.sequence(s, e)).otherwise(F.array().cast("array<date>"))
+
+
+def date_spine(spark, start: str, end: str):
+    """One row per day from ``start`` to ``end`` (ISO dates), both included;
+    no row when ``end`` is before ``start``.  The spine grows with the span
+    only."""
+    return spark.range(1).select(
+        F.explode(date_spine_column(F.to_date(F.lit(start)), F.to_date(F.lit(end)))).alias("date_time")
+    )

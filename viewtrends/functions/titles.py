@@ -95,3 +95,9 @@ def title_label(name, blocklist=REPORT_BLOCKLIST, min_length=MIN_REPORT_TITLE_LE
     title_ok = ~is_blocked(name, blocklist) & (F.length(name) >= min_length) & ~has_leading_escape(name)
     label_ok = ~is_blocked(label, blocklist) & ~has_leading_escape(label)
     return F.when(title_ok & label_ok, label)
+
+
+def clean_titles(df, name_col: str = "name", label_col: str = "label"):
+    """Keep the rows whose title survives the report cleaning, with its
+    label in ``label_col``."""
+    return df.withColumn(label_col, title_label(name_col)).where(F.col(label_col).isNotNull())

@@ -156,3 +156,55 @@ def approx_daily_view_quantiles(daily: DataFrame, accuracy: int = 10_000) -> Dat
             F.col("_q")[2].cast("bigint").alias("p99"),
         )
     )
+
+
+SPIKE_MIN_VIEWS = 1_000
+SPIKE_PRIOR_DAYS = 7
+
+
+def daily_view_spikes(
+    daily: DataFrame, k: int = 10, min_views: int = SPIKE_MIN_VIEWS, prior_days: int = SPIKE_PRIOR_DAYS
+) -> DataFrame:
+    """Per day, the ``k`` article titles whose views jump most against their
+    own previous ``prior_days`` days: ``spike = n_view / (prior_avg + 1)``,
+    where ``prior_avg`` averages the title's views over those days (days
+    without a row count 0).  Only rows with at least ``min_views`` views
+    rank; ties by name.
+
+    The look-back is a range window per title over day numbers; a title has
+    at most one row per day, so no window group outgrows the calendar.
+    """
+    from pyspark.sql import Window
+
+    from viewtrends.operators.ranking import top_k
+
+    rows = daily.where(F.col("n_view").isNotNull() & is_article("name")).withColumn(
+        "_day", F.datediff("date_time", F.lit("1970-01-01").cast("date"))
+    )
+    prior = Window.partitionBy("name").orderBy("_day").rangeBetween(-prior_days, -1)
+    scored = rows.select(
+        "date_time",
+        "name",
+        "n_view",
+        (F.coalesce(F.sum("n_view").over(prior), F.lit(0)) / F.lit(float(prior_days))).alias("prior_avg"),
+    ).withColumn("spike", F.col("n_view") / (F.col("prior_avg") + F.lit(1.0)))
+    ranked = top_k(scored.where(F.col("n_view") >= min_views), ["date_time"], [F.desc("spike"), F.asc("name")], k)
+    return ranked.select("date_time", F.col("rank").cast("int"), "name", "n_view", "prior_avg", "spike")
+
+
+def collect_hourly_counts(kept: DataFrame) -> DataFrame:
+    """Per day and title, every (hour, project, count) of its kept lines in
+    hour order, repeats included.  A title's list is bounded by hours times
+    projects."""
+    from viewtrends.operators.deliveries import with_day_and_hour
+
+    return with_day_and_hour(kept).groupBy("date_time", "name").agg(
+        F.sort_array(F.collect_list(F.struct("hour", "project", "n_view"))).alias("hourly")
+    )
+
+
+def unpivot_buckets(wide: DataFrame, cells: list[str], ids: list[str]) -> DataFrame:
+    """Cells such as ``h00 .. h23`` turned into (bucket, measure) rows,
+    zeros included and nulls as 0."""
+    points = F.array(*[F.struct(F.lit(i).alias("bucket"), F.coalesce(F.col(c), F.lit(0)).alias("measure")) for i, c in enumerate(cells)])
+    return wide.select(*ids, F.inline(points)).withColumn("bucket", F.col("bucket").cast("int"))

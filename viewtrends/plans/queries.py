@@ -308,3 +308,9 @@ def reference_sql(name: str) -> str | None:
 
 def reference_sql_names() -> list[str]:
     return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))
+
+
+def daily_view_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored day, the ten article pages whose views jump most against
+    their previous week."""
+    return daily_ops.daily_view_spikes(tables.daily_trends(spark, tables_dir))

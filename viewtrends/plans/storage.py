@@ -97,3 +97,24 @@ def replace_partitions(
         folder = f"{path.rstrip('/')}/date_time={day.isoformat()}"
         if store_exists(spark, folder):
             spark.createDataFrame([], data_schema).coalesce(1).write.mode("overwrite").parquet(folder)
+
+
+def scan_daily_table(spark: SparkSession, path: str, date) -> DataFrame:
+    """``date_time, name, n_view`` of one day of the daily store; the date
+    reaches the scan as a partition filter."""
+    return read_daily_store(spark, path).where(F.col("date_time") == F.lit(str(date)).cast("date")).select(
+        "date_time", "name", "n_view"
+    )
+
+
+def create_trend_tables(spark: SparkSession, database: str, location: str) -> None:
+    """Register the daily and trailing stores under ``location`` as catalog
+    tables of ``database`` (both created only when absent), partitioned by
+    ``date_time``."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for table, schema in (("trends_24hours", schemas.DAILY), ("trends_30days", schemas.TRAILING)):
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {database}.{table} ({columns}) USING parquet "
+            f"PARTITIONED BY (date_time) LOCATION '{location.rstrip('/')}/{table}'"
+        )

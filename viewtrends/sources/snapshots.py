@@ -60,3 +60,16 @@ def read_report_snapshots_files(spark: SparkSession, root: str) -> DataFrame:
     return located.select("path", F.posexplode(F.split("_text", "\r\n", -1)).alias("_pos", "line")).select(
         "path", (F.col("_pos") + 1).cast("int").alias("line_no"), "line"
     )
+
+
+def read_snapshot(spark: SparkSession, root: str, mode: str, kind: str, date=None) -> DataFrame:
+    """Typed rows of the saved reports of one mode (``24hours`` or
+    ``30days``) and kind (``piechart`` or ``linechart``), for one date or
+    all dates."""
+    from viewtrends.operators.snapshots import read_report_snapshots
+
+    rows = read_report_snapshots(read_report_snapshots_files(spark, root))
+    rows = rows.where((F.col("mode") == mode) & (F.col("kind") == kind))
+    if date is not None:
+        rows = rows.where(F.col("date_time") == F.lit(str(date)).cast("date"))
+    return rows
