@@ -67,8 +67,7 @@ def parse_lines(dumps: DataFrame, on_error: str = "drop", keep: tuple[str, ...]
     Columns named in ``keep`` are carried along.
 
     The line is split once; the typed fields are read from that array, and
-    the good-line test is folded into ``n_view`` so that the filter tests a
-    single column.
+    the good-line test is folded into ``n_view``.
     """
     if on_error not in ("drop", "fail"):
         raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
@@ -80,16 +79,16 @@ def parse_lines(dumps: DataFrame, on_error: str = "drop", keep: tuple[str, ...]
             count,
             F.raise_error(F.concat(F.lit("bad dump line in "), F.col("file_name"), F.lit(": "), F.col("line"))).cast("bigint"),
         )
-    typed = split.select(
-        "file_name",
-        "ts",
+    fields = F.struct(
         F.get(F.col("_f"), 0).alias("project"),
         F.get(F.col("_f"), 1).alias("name"),
         count.alias("n_view"),
         integer_field(F.get(F.col("_f"), 3)).alias("bytes"),
-        *keep,
     )
-    return typed.where(F.col("n_view").isNotNull())
+    # The fields come out of a one-element generator: later filters on
+    # them stay above it instead of re-splitting the line below it.
+    typed = split.select(*carried, F.inline(F.array(fields)))
+    return typed.select("file_name", "ts", "project", "name", "n_view", "bytes", *keep).where(F.col("n_view").isNotNull())
 
 
 def observations(lines: DataFrame) -> DataFrame:

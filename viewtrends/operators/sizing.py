@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtrends.session import checkpoint_root
+from viewtrends.session import scratch_path
 
 # Largest side, in rows, that is sent whole to every task.  Deliveries, anchor
 # dates and winners of a top-k stay far below it; beyond it a shuffle join is
@@ -14,11 +14,14 @@ MAX_BROADCAST_ROWS = 2_000_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write a small intermediate result to the checkpoint folder and cut its
-    lineage, so later stages neither recompute it nor lose it with an
-    executor."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write an intermediate result as Parquet under the checkpoint folder
+    and read it back: later stages neither recompute it nor lose it with an
+    executor, the planner sees its real size, and no filter of the plan
+    that made it is carried over to the other side of a join."""
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -59,13 +59,12 @@ def window_rows(daily: DataFrame, start, end, lookback_days: int = LOOKBACK_DAYS
 
 def spread_to_anchors(rows: DataFrame, start, end, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Each row once per anchor whose window holds it: adds ``anchor`` and
-    ``lag`` (days from the row to the anchor)."""
+    ``lag`` (days from the row to the anchor).  Rows come from
+    :func:`window_rows`, whose date bounds guarantee at least one anchor."""
     first_lag = F.greatest(F.lit(0), F.datediff(_date(start), F.col("date_time")))
     last_lag = F.least(F.lit(lookback_days), F.datediff(_date(end), F.col("date_time")))
-    return (
-        rows.where(first_lag <= last_lag)
-        .withColumn("lag", F.explode(F.sequence(first_lag, last_lag)))
-        .withColumn("anchor", F.date_add("date_time", F.col("lag")))
+    return rows.withColumn("lag", F.explode(F.sequence(first_lag, last_lag))).withColumn(
+        "anchor", F.date_add("date_time", F.col("lag"))
     )
 
 
