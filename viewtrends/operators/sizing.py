@@ -24,10 +24,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Materialize ``df``, count it, and mark it for broadcast only when it
-    holds at most ``max_rows`` rows; otherwise return it for a shuffle join."""
-    df = materialize(df)
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, materialized: bool = False) -> DataFrame:
+    """Materialize ``df`` (unless it already is), count it, and mark it for
+    broadcast only when it holds at most ``max_rows`` rows; otherwise return
+    it for a shuffle join."""
+    if not materialized:
+        df = materialize(df)
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -75,28 +75,41 @@ def upsert_daily(spark: SparkSession, built: DataFrame, path: str) -> DataFrame:
 
 
 def replace_partitions(
-    spark: SparkSession, rows: DataFrame, path: str, schema: StructType, dates: list
-) -> None:
+    spark: SparkSession,
+    rows: DataFrame,
+    path: str,
+    schema: StructType,
+    dates: list,
+    present: set | None = None,
+    reads_target: bool = True,
+) -> set:
     """Make the ``date_time`` partitions of ``dates`` hold exactly ``rows``.
 
     Dates with rows are replaced by one dynamic overwrite.  A date of
     ``dates`` with no row left keeps an empty partition: its folder, if the
     store has one, is overwritten with an empty file of the table's schema.
     ``dates`` is a bounded list (anchor dates of a run), so the dates found
-    in ``rows`` are collected to plan those writes.
+    in ``rows`` are collected to plan those writes, unless the caller knows
+    them (``present``).  ``reads_target=False`` says that ``rows`` does not
+    read the store being replaced, so its lineage need not be cut first.
+    Returns the dates that hold rows.
     """
     columns = schema.fieldNames()
-    rows = rows.select(*columns).checkpoint(eager=True)
-    present = {r["date_time"] for r in rows.select("date_time").distinct().collect()}
+    rows = rows.select(*columns)
+    if reads_target:
+        rows = rows.checkpoint(eager=True)
+    if present is None:
+        present = {r["date_time"] for r in rows.select("date_time").distinct().collect()}
     if present:
         write_partitions(rows, path, columns)
     if not store_exists(spark, path):
-        return
+        return present
     data_schema = StructType([f for f in schema.fields if f.name != "date_time"])
     for day in sorted(set(dates) - present):
         folder = f"{path.rstrip('/')}/date_time={day.isoformat()}"
         if store_exists(spark, folder):
             spark.createDataFrame([], data_schema).coalesce(1).write.mode("overwrite").parquet(folder)
+    return present
 
 
 def scan_daily_table(spark: SparkSession, path: str, date) -> DataFrame:

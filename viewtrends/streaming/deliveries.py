@@ -197,42 +197,45 @@ def apply_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, stores: St
         arrived = arrived.where(F.col("_late_micros") <= limit).drop("_late_micros")
     arrived = materialize(arrived)
 
-    # 1. Registry of the latest delivery per file name.
-    registry_path = stores.path("registry")
-    old_registry = read_state(spark, registry_path, REGISTRY)
+    # 1. Registry of the latest delivery per file name, one version per
+    #    micro-batch: a replayed batch rewrites its own version only.
+    previous = stores.path(f"registry/epoch={epoch_id - 1}")
+    old_registry = read_state(spark, previous, REGISTRY)
     registry = (
         old_registry.unionByName(arrived.select("file_name", "file_modification_time", F.to_date("stamp").alias("date_time")))
         .groupBy("file_name")
         .agg(F.max("file_modification_time").alias("file_modification_time"), F.max("date_time").alias("date_time"))
     )
-    registry = materialize(registry)
+    current_path = stores.path(f"registry/epoch={epoch_id}")
+    registry.select(*REGISTRY.fieldNames()).write.mode("overwrite").parquet(current_path)
+    registry = storage.read_store(spark, current_path, REGISTRY)
     touched = sorted(
         r["date_time"]
         for r in arrived.select(F.to_date("stamp").alias("date_time")).distinct().collect()
         if r["date_time"] is not None
     )
-    registry.select(*REGISTRY.fieldNames()).write.mode("overwrite").parquet(registry_path)
     if not touched:
         return
 
     # 2. Contributions of the new deliveries replace those of older ones.
-    current = broadcast_if_small(registry.select("file_name", "file_modification_time"))
+    current = broadcast_if_small(registry.select("file_name", "file_modification_time"), materialized=True)
     new_lines = dumps.join(current, ["file_name", "file_modification_time"], "left_semi")
     contrib_path = stores.path("contributions")
     old = read_state(spark, contrib_path, CONTRIBUTIONS).where(F.col("date_time").isin(touched))
     merged = old.unionByName(contributions(new_lines)).join(current, ["file_name", "file_modification_time"], "left_semi")
-    storage.replace_partitions(spark, merged, contrib_path, CONTRIBUTIONS, touched)
+    present = storage.replace_partitions(spark, merged, contrib_path, CONTRIBUTIONS, touched)
 
-    # 3. Rebuild the touched days of every output.
+    # 3. Rebuild the touched days of every output from the contributions.
     contrib = read_state(spark, contrib_path, CONTRIBUTIONS).where(F.col("date_time").isin(touched))
+    rebuild = dict(present=present, reads_target=False)
     if options.daily:
-        storage.replace_partitions(spark, daily_from_contributions(contrib), stores.path("daily"), schemas.DAILY, touched)
+        storage.replace_partitions(spark, daily_from_contributions(contrib), stores.path("daily"), schemas.DAILY, touched, **rebuild)
     if options.daily_totals:
         totals = contrib.groupBy("date_time", "name").agg(F.sum("views").cast("bigint").alias("n_view"))
-        storage.replace_partitions(spark, totals, stores.path("daily_totals"), DAILY_TOTALS, touched)
+        storage.replace_partitions(spark, totals, stores.path("daily_totals"), DAILY_TOTALS, touched, **rebuild)
     if options.hourly_top:
         storage.replace_partitions(
-            spark, hourly_top_from_contributions(contrib, options.hourly_k), stores.path("hourly_top"), HOURLY_TOP, touched
+            spark, hourly_top_from_contributions(contrib, options.hourly_k), stores.path("hourly_top"), HOURLY_TOP, touched, **rebuild
         )
     if options.quarantine:
         deliveries.bad_lines(new_lines.drop("ts")).write.mode("overwrite").parquet(stores.path(f"quarantine/epoch={epoch_id}"))
