@@ -143,10 +143,15 @@ def approx_trailing_top_pages(daily: DataFrame, start, end, lookback_days: int =
 
 def dedupe_trailing(trailing: DataFrame) -> DataFrame:
     """One row per (date_time, name): the stored row with the greatest
-    n_view, all columns unchanged.  Repeats come from reruns, so a group
-    holds only a few rows."""
-    w = Window.partitionBy("date_time", "name").orderBy(F.desc_nulls_last("n_view"))
-    return trailing.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
+    n_view, all columns unchanged (rows equal in n_view are copies).
+
+    The pick is an aggregation (greatest struct led by n_view), so copies of
+    one key are combined inside each task before the shuffle, however many
+    there are.
+    """
+    row = F.struct("n_view", *LAG_COLUMNS)
+    best = trailing.groupBy("date_time", "name").agg(F.max(row).alias("_best"))
+    return best.select("date_time", "_best.n_view", "name", *[F.col(f"_best.{c}").alias(c) for c in LAG_COLUMNS])
 
 
 def trailing_rank_history(trailing: DataFrame) -> DataFrame:

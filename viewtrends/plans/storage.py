@@ -38,10 +38,16 @@ def store_exists(spark: SparkSession, path: str) -> bool:
 
 def write_partitions(df: DataFrame, path: str, columns: list[str]) -> None:
     """Replace exactly the ``date_time`` partitions that ``df`` holds rows
-    for; other dates stay as they are."""
+    for; other dates stay as they are.
+
+    Rows are rebalanced by date: adaptive execution splits a large date
+    over several writing tasks and packs small dates together, so a date
+    holding a third of the rows neither lands in one task nor leaves many
+    tiny files behind.
+    """
     (
         df.select(*columns)
-        .repartition("date_time")
+        .hint("rebalance", "date_time")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date_time")
