@@ -106,14 +106,15 @@ def with_day_and_hour(obs: DataFrame) -> DataFrame:
     return obs.withColumn("date_time", F.to_date("ts")).withColumn("hour", F.hour("ts"))
 
 
+def bad_line_rows(dumps: DataFrame) -> DataFrame:
+    """The bad lines among already selected dump lines, with the reason."""
+    return dumps.select("file_name", "line", bad_line_reason("line").alias("reason")).where(F.col("reason").isNotNull())
+
+
 def bad_lines(lines: DataFrame) -> DataFrame:
     """Bad lines of counted dump deliveries, as often as they occur, with
     the reason: ``too_few_fields`` or ``bad_count``."""
-    return (
-        counted_dump_lines(lines)
-        .select("file_name", "line", bad_line_reason("line").alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    return bad_line_rows(counted_dump_lines(lines))
 
 
 def file_inventory(lines: DataFrame, threshold: int = VIEW_THRESHOLD) -> DataFrame:

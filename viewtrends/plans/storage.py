@@ -70,8 +70,10 @@ def upsert_daily(spark: SparkSession, built: DataFrame, path: str) -> DataFrame:
     """
     built = built.select(*schemas.DAILY_COLUMNS).checkpoint(eager=True)
     if store_exists(spark, path):
-        touched = built.select("date_time").distinct()
-        stored = read_daily_store(spark, path).join(F.broadcast(touched), "date_time", "left_semi")
+        # Touched dates are calendar days: a short list that prunes the
+        # stored partitions at planning time.
+        touched = [r["date_time"] for r in built.select("date_time").distinct().collect()]
+        stored = read_daily_store(spark, path).where(F.col("date_time").isin(touched))
         kept = stored.join(built.select("date_time", "name"), ["date_time", "name"], "left_anti")
         merged = kept.unionByName(built).checkpoint(eager=True)
     else:

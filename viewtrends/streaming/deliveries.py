@@ -39,6 +39,7 @@ from pyspark.sql.types import (
 )
 
 from viewtrends import schemas
+from viewtrends.functions.dumps import file_stamp
 from viewtrends.operators import daily as daily_ops
 from viewtrends.operators import deliveries
 from viewtrends.operators import trailing as trailing_ops
@@ -50,7 +51,7 @@ REGISTRY = StructType(
     [
         StructField("file_name", StringType()),
         StructField("file_modification_time", TimestampType()),
-        StructField("date_time", DateType()),
+        StructField("ts", TimestampNTZType()),
     ]
 )
 
@@ -184,8 +185,13 @@ def hourly_top_from_contributions(contrib: DataFrame, k: int) -> DataFrame:
 
 def apply_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, stores: StreamStores, options: StreamOptions) -> None:
     """Apply one micro-batch of delivered lines to the stores."""
-    dumps = deliveries.dump_lines(batch)
-    arrived = dumps.groupBy("file_name", "file_modification_time").agg(F.max("ts").alias("stamp"))
+    # File names are checked and parsed once per delivery, not per line.
+    arrived = (
+        batch.select("file_name", "file_modification_time")
+        .distinct()
+        .withColumn("stamp", file_stamp("file_name"))
+        .where(F.col("stamp").isNotNull())
+    )
     if options.late_after_hours is not None:
         lateness = F.unix_micros("file_modification_time") - F.unix_micros(_stamp_utc("stamp")) - F.lit(3_600_000_000)
         limit = int(options.late_after_hours * 3_600_000_000)
@@ -202,9 +208,9 @@ def apply_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, stores: St
     previous = stores.path(f"registry/epoch={epoch_id - 1}")
     old_registry = read_state(spark, previous, REGISTRY)
     registry = (
-        old_registry.unionByName(arrived.select("file_name", "file_modification_time", F.to_date("stamp").alias("date_time")))
+        old_registry.unionByName(arrived.select("file_name", "file_modification_time", F.col("stamp").alias("ts")))
         .groupBy("file_name")
-        .agg(F.max("file_modification_time").alias("file_modification_time"), F.max("date_time").alias("date_time"))
+        .agg(F.max("file_modification_time").alias("file_modification_time"), F.max("ts").alias("ts"))
     )
     current_path = stores.path(f"registry/epoch={epoch_id}")
     registry.select(*REGISTRY.fieldNames()).write.mode("overwrite").parquet(current_path)
@@ -218,11 +224,13 @@ def apply_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, stores: St
         return
 
     # 2. Contributions of the new deliveries replace those of older ones.
-    current = broadcast_if_small(registry.select("file_name", "file_modification_time"), materialized=True)
-    new_lines = dumps.join(current, ["file_name", "file_modification_time"], "left_semi")
+    current = broadcast_if_small(registry, materialized=True)
+    new_lines = batch.join(current, ["file_name", "file_modification_time"], "inner")
     contrib_path = stores.path("contributions")
     old = read_state(spark, contrib_path, CONTRIBUTIONS).where(F.col("date_time").isin(touched))
-    merged = old.unionByName(contributions(new_lines)).join(current, ["file_name", "file_modification_time"], "left_semi")
+    merged = old.unionByName(contributions(new_lines)).join(
+        current.select("file_name", "file_modification_time"), ["file_name", "file_modification_time"], "left_semi"
+    )
     present = storage.replace_partitions(spark, merged, contrib_path, CONTRIBUTIONS, touched)
 
     # 3. Rebuild the touched days of every output from the contributions.
@@ -238,7 +246,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, stores: St
             spark, hourly_top_from_contributions(contrib, options.hourly_k), stores.path("hourly_top"), HOURLY_TOP, touched, **rebuild
         )
     if options.quarantine:
-        deliveries.bad_lines(new_lines.drop("ts")).write.mode("overwrite").parquet(stores.path(f"quarantine/epoch={epoch_id}"))
+        deliveries.bad_line_rows(new_lines).write.mode("overwrite").parquet(stores.path(f"quarantine/epoch={epoch_id}"))
     if options.trailing_anchors is not None:
         first, last = (dt.date.fromisoformat(str(a)[:10]) for a in options.trailing_anchors)
         anchors = sorted(
