@@ -10,6 +10,7 @@ from viewtrends.operators import daily, deliveries
 from viewtrends.plans import jobs, storage
 from viewtrends.sources.dump_files import scan_hourly_files
 
+# Dump files and lines made up for the test, including bad lines.
 FILES = {
     "pagecounts-20110201-000000": ["de Alpha 40 900", "en Alpha 100 900", "fr Alpha 20 900", "en Beta 10 900", "de Beta 10 900", "en Gamma 11 900"],
     "pagecounts-20110201-230001.gz": ["en Alpha 30 900", 'en Q,"x" 15 900'],

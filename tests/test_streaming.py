@@ -9,6 +9,7 @@ from viewtrends.schemas import HOURLY_LINES
 from viewtrends.streaming import deliveries as stream
 
 T = dt.datetime
+# Deliveries made up for the test.
 NAME = "pagecounts-20110201-030000"
 BATCHES = [
     [
