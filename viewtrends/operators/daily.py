@@ -208,3 +208,10 @@ def unpivot_buckets(wide: DataFrame, cells: list[str], ids: list[str]) -> DataFr
     zeros included and nulls as 0."""
     points = F.array(*[F.struct(F.lit(i).alias("bucket"), F.coalesce(F.col(c), F.lit(0)).alias("measure")) for i, c in enumerate(cells)])
     return wide.select(*ids, F.inline(points)).withColumn("bucket", F.col("bucket").cast("int"))
+
+
+def join_totals_hourly(totals: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Daily totals joined with hour cells of the same day and title (a
+    full outer join keeping one copy of the keys); the step-by-step form of
+    :func:`hourly_pivot`, which computes both in one aggregation."""
+    return totals.join(hourly, ["date_time", "name"], "full").select(*DAILY_COLUMNS)
