@@ -1,6 +1,5 @@
 """Estimates stay within their error budgets against exact answers."""
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 

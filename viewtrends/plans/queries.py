@@ -10,7 +10,6 @@ checkpoint folder and return what they stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from viewtrends.functions.titles import is_article, title_label
 from viewtrends.operators import daily as daily_ops

@@ -40,7 +40,6 @@ from pyspark.sql.types import (
 
 from viewtrends import schemas
 from viewtrends.functions.dumps import file_stamp
-from viewtrends.operators import daily as daily_ops
 from viewtrends.operators import deliveries
 from viewtrends.operators import trailing as trailing_ops
 from viewtrends.operators.ranking import top_k
