@@ -59,3 +59,11 @@ def test_read_snapshot_by_mode_and_date(spark, tmp_path):
     write_report_snapshots(lines, root)
     got = read_snapshot(spark, root, MODE_DAILY, "piechart", "2011-02-02").orderBy("position").collect()
     assert [(r["label"], r["measure"], r["is_total"]) for r in got] == [("All", 6, True), ("Beta", 6, False)]
+
+
+def test_scale_settings():
+    from viewtrends.session import scale_settings
+
+    conf = scale_settings(100 * 1024**4, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 819200
+    assert scale_settings(1024, 8)["spark.sql.shuffle.partitions"] == "16"

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtrends.operators.sizing import bounded_broadcast, materialize
+from viewtrends.operators.sizing import bounded_broadcast, broadcast_if_small, materialize
 
 _LOCAL_INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -46,6 +46,8 @@ def rank_all(
     ``group_bound`` is an upper bound on the number of groups when the
     caller knows one (anchor dates of a range, for example); the span table
     then has at most ``num_partitions + group_bound`` rows and is broadcast.
+    Otherwise the span table is written out and counted before it is
+    broadcast.
     """
     spark = df.sparkSession
     if num_partitions is None:
@@ -70,6 +72,8 @@ def rank_all(
     spans = spans.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0))).drop("_rows")
     if group_bound is not None:
         spans = bounded_broadcast(spans, bound=num_partitions + group_bound)
+    else:
+        spans = broadcast_if_small(spans)
     ranked = indexed.join(spans, ["_task", *group_cols])
     return ranked.withColumn(
         rank_col, (F.col("_offset") + F.col("_index") - F.col("_first") + 1).cast("int")

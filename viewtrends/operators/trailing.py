@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtrends.functions.formats import day_lag
@@ -157,13 +157,10 @@ def dedupe_trailing(trailing: DataFrame) -> DataFrame:
 def trailing_rank_history(trailing: DataFrame) -> DataFrame:
     """Rank of every stored top title per anchor, its rank on the previous
     day and the change (positive when it moved up); entrants have null
-    previous rank.  The stored table holds at most its top k (plus stale
-    repeats) per anchor, so ranking within an anchor is bounded."""
+    previous rank.  Ranks are computed without gathering an anchor in one
+    task, whatever the stored table holds per anchor."""
     rows = dedupe_trailing(trailing).select("date_time", "name", "n_view")
-    ranked = rows.withColumn(
-        "rank",
-        F.row_number().over(Window.partitionBy("date_time").orderBy(F.desc("n_view"), F.asc("name"))).cast("int"),
-    )
+    ranked = rank_all(rows, ["date_time"], [F.desc("n_view"), F.asc("name")])
     previous = ranked.select(
         F.date_add("date_time", 1).alias("date_time"), "name", F.col("rank").alias("previous_rank")
     )

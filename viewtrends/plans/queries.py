@@ -9,6 +9,8 @@ checkpoint folder and return what they stored.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtrends.functions.titles import is_article, title_label
@@ -294,7 +296,7 @@ def format_report_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL -----------------------------------------------------------------
 
-_SQL_DIR = __import__("pathlib").Path(__file__).with_name("sql")
+_SQL_DIR = Path(__file__).with_name("sql")
 
 
 def reference_sql(name: str) -> str | None:

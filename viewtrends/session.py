@@ -30,3 +30,25 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the checkpoint folder for one run's table."""
     return f"{checkpoint_root(spark)}/viewtrends-{label}-{uuid.uuid4().hex}"
+
+
+def scale_settings(input_bytes: int, total_cores: int, partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes`` on
+    ``total_cores`` executor cores.
+
+    Scan splits and shuffle partitions both target ``partition_bytes`` so a
+    task's share fits in executor memory; adaptive execution then merges
+    small shuffle partitions, splits skewed ones (joins and rebalanced
+    writes) and turns joins with a small side into broadcasts at run time.
+    """
+    shuffle_partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    }
