@@ -111,10 +111,11 @@ def page_first_last_seen(kept: DataFrame) -> DataFrame:
     )
 
 
-# Relative standard deviation of the distinct-title sketch.  2^17 registers
-# (about 100 KB per day and task) keep small days exact in the linear-counting
-# range and large days within 0.4% per standard deviation.
-DISTINCT_TITLES_RSD = 0.004
+# Relative standard deviation of the distinct-title sketch.  2^16 registers
+# (about 50 KB per day and task) make a register collision rare on days with
+# few titles, where one collision costs a whole title, and keep large days
+# within about 0.5% per standard deviation.
+DISTINCT_TITLES_RSD = 0.005
 
 
 def approx_daily_distinct_titles(kept: DataFrame, rsd: float = DISTINCT_TITLES_RSD) -> DataFrame:
