@@ -100,3 +100,24 @@ def test_float_total_and_labels(spark):
     assert text == ["A: 12", "All: 12"]
     big = _lines(spark, {"2011-02-01/data24hours_linechart.csv": ["category,group,measure", "5,All,-1234567"]})
     assert snapshots.format_report_labels(big).first()["text"] == "5h: -1,234,567"
+
+
+def test_insights_on_report_frames(spark):
+    from viewtrends.operators import insights
+
+    t = _table(spark, [("Alpha", 937), ("Portal:All", 32), ("Beta", 31)])
+    alpha = [5, 9, 7, 5, 9] + [6] * 19
+    for h in range(24):
+        t = t.withColumn(f"h{h:02d}", F.when(F.col("name") == "Alpha", F.lit(alpha[h])).otherwise(F.lit(4)))
+    totals = reports.totals_report(t)
+    shares = {r["category"]: (round(r["share"], 3), r["labelled"]) for r in insights.share_of_total(insights.drop_total_row(totals)).collect()}
+    assert shares == {"Alpha": (0.937, True), "All": (0.032, True), "Beta": (0.031, False)}
+    series = reports.series_report(t, MODE_DAILY)
+    assert {r["rank"] for r in insights.select_series(series, "All").collect()} == {0}
+    assert {r["rank"] for r in insights.select_series(series, "Alpha").collect()} == {1}
+    flags = insights.series_extrema(insights.select_series(series, "Alpha")).orderBy("category").collect()
+    assert [r["flag"] for r in flags[:6]] == ["min", "max", None, "min", "max", None]
+    flat = insights.series_extrema(series.where("rank = 3")).collect()
+    assert {r["flag"] for r in flat} == {"min"}
+    sums = {r["rank"]: (r["points"], r["total"]) for r in insights.series_sum(series).collect()}
+    assert sums[3] == (24, 4 * 24) and sums[1] == (24, sum(alpha))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from viewtrends.functions.formats import csv_field
 from viewtrends.functions.titles import title_label
+from viewtrends.operators.insights import bucket_totals, grand_total
 from viewtrends.operators.ranking import top_k
 from viewtrends.schemas import HOUR_COLUMNS, LAG_COLUMNS, MODE_BUCKETS, MODE_DAILY, MODE_TRAILING
 
@@ -52,7 +53,7 @@ def totals_report(table: DataFrame, k: int = REPORT_PAGES, candidates: int | Non
     pages = top_clean(table, k, candidates).select(
         "date_time", "rank", F.lit(False).alias("is_total"), F.col("label").alias("category"), F.col("n_view").alias("measure")
     )
-    total = pages.groupBy("date_time").agg(F.sum("measure").cast("bigint").alias("measure")).select(
+    total = grand_total(pages, value_col="measure").select(
         "date_time", F.lit(0).alias("rank"), F.lit(True).alias("is_total"), F.lit(TOTAL_LABEL).alias("category"), "measure"
     )
     return total.unionByName(pages)
@@ -71,7 +72,7 @@ def series_report(table: DataFrame, mode: str, k: int = REPORT_PAGES, candidates
             "group", F.col("p.measure").cast("bigint").alias("measure"),
         )
     )
-    total = pages.groupBy("date_time", "category").agg(F.sum("measure").cast("bigint").alias("measure")).select(
+    total = bucket_totals(pages).select(
         "date_time", F.lit(0).alias("rank"), F.lit(True).alias("is_total"), "category", F.lit(TOTAL_LABEL).alias("group"), "measure"
     )
     return total.unionByName(pages)

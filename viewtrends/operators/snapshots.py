@@ -13,12 +13,12 @@ at most B rows.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtrends.functions.formats import CSV_OPTIONS, MIN_LABELLED_ANGLE, integer_measure, thousands
+from viewtrends.operators import insights
 from viewtrends.schemas import MODE_DAILY
 
 PATH_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})/data(24hours|30days)_(piechart|linechart)\.csv$"
@@ -90,37 +90,33 @@ def series_drilldown(lines: DataFrame, group: str = "All") -> DataFrame:
     )
 
 
+_SERIES = ("date_time", "mode", "series_no")
+
+
 def series_sums(lines: DataFrame) -> DataFrame:
     """Points and the sum of measures of every series of every series file."""
-    return _series_points(lines).groupBy("date_time", "mode", "series_no").agg(
-        F.when(F.col("series_no") == 0, F.lit("All")).otherwise(F.min("label")).alias("label"),
-        F.count(F.lit(1)).cast("int").alias("points"),
-        F.sum("measure").cast("bigint").alias("total"),
+    labelled = _series_points(lines).withColumn(
+        "label", F.when(F.col("series_no") == 0, F.lit("All")).otherwise(F.col("label"))
     )
+    return insights.series_sum(labelled, keys=(*_SERIES, "label"))
 
 
 def series_extrema(lines: DataFrame) -> DataFrame:
     """Each point flagged ``min`` when it equals its series' minimum, else
     ``max`` when it equals the maximum; a flat series is all ``min``."""
-    w = Window.partitionBy("date_time", "mode", "series_no")
-    low, high = F.min("measure").over(w), F.max("measure").over(w)
-    flag = F.when(F.col("measure") == low, F.lit("min")).when(F.col("measure") == high, F.lit("max"))
-    return _series_points(lines).select("date_time", "mode", "series_no", "bucket", "measure", flag.alias("flag"))
+    flagged = insights.series_extrema(_series_points(lines), keys=_SERIES)
+    return flagged.select("date_time", "mode", "series_no", "bucket", "measure", "flag")
 
 
 def _pages(lines: DataFrame) -> DataFrame:
-    return report_rows(lines).where((F.col("kind") == "piechart") & ~F.col("is_total"))
+    return insights.drop_total_row(report_rows(lines).where(F.col("kind") == "piechart"))
 
 
 def report_shares(lines: DataFrame, min_angle: float = MIN_LABELLED_ANGLE) -> DataFrame:
     """Each reported page's share of the pages' total in its totals file,
     and whether its pie slice is wide enough to carry a label."""
-    pages = _pages(lines)
-    total = F.sum("measure").over(Window.partitionBy("path"))
-    share = F.when(total != 0, F.col("measure") / total)
-    return pages.select("date_time", "mode", "position", "label", "measure", share.cast("double").alias("share")).withColumn(
-        "labelled", F.coalesce(F.col("share") * F.lit(2 * math.pi) > F.lit(min_angle), F.lit(False))
-    )
+    shared = insights.share_of_total(_pages(lines), keys=("path",), min_angle=min_angle)
+    return shared.select("date_time", "mode", "position", "label", "measure", "share", "labelled")
 
 
 def shared_report_labels(lines: DataFrame) -> DataFrame:
