@@ -38,11 +38,15 @@ def skipped_files(lines: DataFrame) -> DataFrame:
     return lines.where(file_stamp("file_name").isNull()).select("file_name").distinct()
 
 
-def build_daily_rows(lines: DataFrame, on_collision: str = "last", days: list | None = None) -> DataFrame:
+def build_daily_rows(
+    lines: DataFrame, on_collision: str = "last", days: list | None = None, counted: DataFrame | None = None
+) -> DataFrame:
     """Daily rows from the latest delivery of every dump file (of ``days``
     only, when given): kept lines summed per day and title, hour cells by
-    ``on_collision``."""
-    counted = deliveries.counted_dump_lines(lines)
+    ``on_collision``.  ``counted`` may pass the counted dump lines when the
+    caller already selected them."""
+    if counted is None:
+        counted = deliveries.counted_dump_lines(lines)
     if days is not None:
         counted = counted.where(F.to_date("ts").isin(list(days)))
     kept = deliveries.kept_observations(deliveries.parse_lines(counted))
@@ -65,11 +69,12 @@ def ingest_daily_trends(
     files that are not dumps are listed in ``skipped_path``.  Returns the
     daily store after the upsert.
     """
+    counted = deliveries.counted_dump_lines(lines)
     if quarantine_path:
-        deliveries.bad_lines(lines).write.mode("overwrite").parquet(quarantine_path)
+        deliveries.bad_line_rows(counted).write.mode("overwrite").parquet(quarantine_path)
     if skipped_path:
         skipped_files(lines).write.mode("overwrite").parquet(skipped_path)
-    storage.upsert_daily(spark, build_daily_rows(lines, on_collision), daily_path)
+    storage.upsert_daily(spark, build_daily_rows(lines, on_collision, counted=counted), daily_path)
     return storage.read_daily_store(spark, daily_path)
 
 
