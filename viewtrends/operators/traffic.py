@@ -150,3 +150,30 @@ def missing_hour_files(spark: SparkSession, lines: DataFrame, first_hour, last_h
         .distinct()
     )
     return spine.join(present, "hour_start", "left_anti")
+
+
+def page_project_shares(kept: DataFrame) -> DataFrame:
+    """Per day, title and project: the project's kept views and its share
+    of the title's views that day, with the project's rank among the
+    title's projects (by views, then project code).
+
+    Views are summed per (day, title, project) with partial aggregation;
+    the share and rank are windows over one title-day, whose size is
+    bounded by the number of projects.
+    """
+    from pyspark.sql import Window
+
+    per_project = kept.groupBy(F.to_date("ts").alias("date_time"), "name", "project").agg(
+        F.sum("n_view").cast("bigint").alias("n_view")
+    )
+    page = Window.partitionBy("date_time", "name")
+    ordered = page.orderBy(F.desc("n_view"), F.asc("project"))
+    total = F.sum("n_view").over(page)
+    return per_project.select(
+        "date_time",
+        "name",
+        "project",
+        "n_view",
+        F.when(total != 0, F.col("n_view") / total).cast("double").alias("share"),
+        F.row_number().over(ordered).cast("int").alias("project_rank"),
+    )

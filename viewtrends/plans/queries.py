@@ -315,3 +315,9 @@ def daily_view_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stored day, the ten article pages whose views jump most against
     their previous week."""
     return daily_ops.daily_view_spikes(tables.daily_trends(spark, tables_dir))
+
+
+def page_project_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and title of the dump files, each project's kept views and
+    share, to see which language editions drive a trend."""
+    return traffic.page_project_shares(_kept(spark, tables_dir))
