@@ -2,9 +2,10 @@
 
 Upserts and rewrites replace complete ``date_time`` partitions (dynamic
 partition overwrite), so a rerun with the same input changes nothing and a
-stopped job can simply be run again.  Before a table is overwritten from a
-plan that reads it, the new rows are checkpointed to the shared checkpoint
-folder, which cuts the lineage to the files being replaced.
+stopped job can simply be run again.  Dynamic overwrite swaps partitions
+only when the write commits, so a plan may read the partitions it replaces;
+rows that are used more than once are checkpointed to the shared checkpoint
+folder first.
 """
 
 from __future__ import annotations
@@ -75,7 +76,10 @@ def upsert_daily(spark: SparkSession, built: DataFrame, path: str) -> DataFrame:
         touched = [r["date_time"] for r in built.select("date_time").distinct().collect()]
         stored = read_daily_store(spark, path).where(F.col("date_time").isin(touched))
         kept = stored.join(built.select("date_time", "name"), ["date_time", "name"], "left_anti")
-        merged = kept.unionByName(built).checkpoint(eager=True)
+        # Dynamic overwrite replaces the touched partitions only when the job
+        # commits, after every task has read them, so the merged rows may be
+        # written straight from a plan that reads the store.
+        merged = kept.unionByName(built)
     else:
         merged = built
     write_partitions(merged, path, schemas.DAILY_COLUMNS)
