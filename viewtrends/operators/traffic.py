@@ -133,8 +133,8 @@ def _ntz(value) -> F.Column:
 
 def missing_hour_files(spark: SparkSession, lines: DataFrame, first_hour, last_hour) -> DataFrame:
     """Hours from ``first_hour`` to ``last_hour`` (both included) with no
-    dump file.  Only file names are read; the hour spine grows with the span,
-    not with the data."""
+    dump file.  Only file names are read, and each distinct name is parsed
+    once; the hour spine grows with the span, not with the data."""
     spine = spark.range(1).select(
         F.explode(
             F.sequence(
@@ -145,7 +145,9 @@ def missing_hour_files(spark: SparkSession, lines: DataFrame, first_hour, last_h
         ).alias("hour_start")
     )
     present = (
-        lines.select(F.date_trunc("hour", file_stamp("file_name")).cast("timestamp_ntz").alias("hour_start"))
+        lines.select("file_name")
+        .distinct()
+        .select(F.date_trunc("hour", file_stamp("file_name")).cast("timestamp_ntz").alias("hour_start"))
         .where(F.col("hour_start").isNotNull())
         .distinct()
     )

@@ -34,8 +34,9 @@ def date_range(start, end) -> list[dt.date]:
 
 
 def skipped_files(lines: DataFrame) -> DataFrame:
-    """Delivered files that are not dump files, one row per name."""
-    return lines.where(file_stamp("file_name").isNull()).select("file_name").distinct()
+    """Delivered files that are not dump files, one row per name (names
+    are made distinct before they are parsed)."""
+    return lines.select("file_name").distinct().where(file_stamp("file_name").isNull())
 
 
 def build_daily_rows(
