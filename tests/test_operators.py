@@ -36,7 +36,7 @@ def test_collect_hourly_counts(spark):
         "project string, name string, n_view bigint, ts timestamp_ntz",
     )
     got = daily.collect_hourly_counts(kept).first()["hourly"]
-    assert [(p["hour"], p["project"], p["n_view"]) for p in got] == [(1, "de", 30), (5, "en", 20), (5, "en", 20)]
+    assert [(p["hour"], p["project"], p["n_view"], p["lines"]) for p in got] == [(1, "de", 30, 1), (5, "en", 40, 2)]
 
 
 def test_scan_one_day_and_catalog_tables(spark, tmp_path):

@@ -193,13 +193,21 @@ def daily_view_spikes(
 
 
 def collect_hourly_counts(kept: DataFrame) -> DataFrame:
-    """Per day and title, every (hour, project, count) of its kept lines in
-    hour order, repeats included.  A title's list is bounded by hours times
-    projects."""
+    """Per day and title, its kept views by hour and project, in hour then
+    project order: ``hourly`` holds (hour, project, n_view, lines), where
+    repeated and same-project lines of an hour are summed and counted.
+
+    Lines are first combined per hour and project (partial aggregation), so
+    a list is bounded by 24 times the number of projects however many lines
+    a popular title has.
+    """
     from viewtrends.operators.deliveries import with_day_and_hour
 
-    return with_day_and_hour(kept).groupBy("date_time", "name").agg(
-        F.sort_array(F.collect_list(F.struct("hour", "project", "n_view"))).alias("hourly")
+    per_project = with_day_and_hour(kept).groupBy("date_time", "name", "hour", "project").agg(
+        F.sum("n_view").cast("bigint").alias("n_view"), F.count(F.lit(1)).cast("int").alias("lines")
+    )
+    return per_project.groupBy("date_time", "name").agg(
+        F.sort_array(F.collect_list(F.struct("hour", "project", "n_view", "lines"))).alias("hourly")
     )
 
 
