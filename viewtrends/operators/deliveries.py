@@ -16,7 +16,6 @@ from viewtrends.functions.dumps import (
     bad_line_reason,
     file_stamp,
     integer_field,
-    line_count,
     line_fields,
 )
 from viewtrends.operators.sizing import broadcast_if_small
@@ -125,10 +124,16 @@ def file_inventory(lines: DataFrame, threshold: int = VIEW_THRESHOLD) -> DataFra
     file costs no more than many small ones); the rest works on that small
     table.
     """
-    count = line_count("line")
-    good = (F.size(line_fields("line")) >= 3) & count.isNotNull()
-    kept = good & (count > threshold)
-    per_delivery = lines.groupBy(*DELIVERY_KEY).agg(
+    # One count per line (null for a bad line), computed once before the
+    # aggregation reads it three times.
+    split = lines.select(*DELIVERY_KEY, line_fields("line").alias("_f"))
+    counted = split.select(
+        *DELIVERY_KEY, F.when(F.size("_f") >= 3, integer_field(F.get(F.col("_f"), 2))).alias("_count")
+    )
+    count = F.col("_count")
+    good = count.isNotNull()
+    kept = count > threshold
+    per_delivery = counted.groupBy(*DELIVERY_KEY).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(good).alias("good_lines"),
         F.count_if(kept).alias("kept_lines"),
