@@ -32,3 +32,28 @@ def test_trailing_filters_reach_the_scan(spark, small_tables):
     plan = _plan(built)
     assert "PushedFilters: [IsNotNull(date_time), IsNotNull(name), GreaterThanOrEqual(date_time,2011-01-16)" in plan
     assert "ReadSchema: struct<date_time:date,n_view:bigint,name:string>" in plan
+
+
+def test_top_k_limits_before_the_shuffle(spark, small_tables):
+    from viewtrends.operators import reports
+
+    for df in (
+        reports.totals_report(tables.daily_trends(spark, small_tables)),
+        trailing.trailing_trends(tables.daily_trends(spark, small_tables), "2011-01-14", "2011-01-31"),
+    ):
+        plan = _plan(df)
+        assert "WindowGroupLimit" in plan and "Partial" in plan, plan
+
+
+def test_trailing_build_shares_its_title_shuffle(spark, small_tables):
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        built = trailing.trailing_trends(tables.daily_trends(spark, small_tables), "2011-01-14", "2011-01-31")
+        plan = _plan(built)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert "ReusedExchange" in plan
+    assert "BroadcastHashJoin" in plan
+    title_shuffles = [line for line in plan.splitlines() if line.lstrip(" :+-*()0123456789").startswith("Exchange hashpartitioning(name")]
+    assert len(title_shuffles) == 1, plan

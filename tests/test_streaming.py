@@ -92,3 +92,17 @@ def test_late_deliveries_set_aside(spark, tmp_path):
     ]
     late = stream.late_deliveries(spark, stores).collect()
     assert [(r["file_name"], r["late_minutes"]) for r in late] == [("pagecounts-20110202-000000.gz", (7 * 24 - 1) * 60)]
+
+
+def test_replayed_batch_changes_nothing(spark, tmp_path):
+    stores = stream.StreamStores(str(tmp_path / "stores"))
+    options = stream.StreamOptions(hourly_top=True)
+    first = spark.createDataFrame(BATCHES[0], HOURLY_LINES)
+    second = spark.createDataFrame(BATCHES[1], HOURLY_LINES)
+    stream.apply_batch(spark, first, 0, stores, options)
+    stream.apply_batch(spark, second, 1, stores, options)
+    once = sorted(map(tuple, stream.stream_output(spark, stores, "daily").collect()))
+    # A failure after the second batch wrote its stores makes it run again.
+    stream.apply_batch(spark, second, 1, stores, options)
+    again = sorted(map(tuple, stream.stream_output(spark, stores, "daily").collect()))
+    assert once == again == _batch_build(spark, BATCHES[0] + BATCHES[1])
