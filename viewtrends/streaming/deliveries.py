@@ -11,7 +11,8 @@ Each micro-batch is applied with ``foreachBatch``:
    holds, and an older delivery arriving late changes nothing.
 2. The kept lines of the new deliveries are reduced to one contribution row
    per (file, stamp, title): their views and the count of the greatest
-   project.  Contributions are stored partitioned by day.
+   project.  Contributions are stored partitioned by day, tagged with the
+   micro-batch that wrote them.
 3. Only the days the batch touches are rebuilt from the contributions and
    replace their partitions in the outputs.
 
@@ -64,6 +65,7 @@ CONTRIBUTIONS = StructType(
         StructField("views", LongType()),
         StructField("last_project", StringType()),
         StructField("last_views", LongType()),
+        StructField("epoch", LongType()),
     ]
 )
 
@@ -142,9 +144,9 @@ def _stamp_utc(col: str):
     return F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.second(c), F.lit("UTC"))
 
 
-def contributions(dumps: DataFrame) -> DataFrame:
+def contributions(dumps: DataFrame, epoch_id: int) -> DataFrame:
     """Kept views per delivery, stamp and title, with the count of the
-    greatest project (ties: greatest count)."""
+    greatest project (ties: greatest count), tagged with the micro-batch."""
     kept = deliveries.kept_observations(deliveries.parse_lines(dumps, keep=("file_modification_time",)))
     grouped = kept.groupBy("file_name", "file_modification_time", "ts", "name").agg(
         F.sum("n_view").alias("views"), F.max(F.struct("project", "n_view")).alias("_last")
@@ -158,6 +160,7 @@ def contributions(dumps: DataFrame) -> DataFrame:
         F.col("views").cast("bigint").alias("views"),
         F.col("_last.project").alias("last_project"),
         F.col("_last.n_view").cast("bigint").alias("last_views"),
+        F.lit(epoch_id).cast("bigint").alias("epoch"),
     )
 
 
@@ -223,11 +226,13 @@ def apply_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, stores: St
         return
 
     # 2. Contributions of the new deliveries replace those of older ones.
+    #    Rows a replayed micro-batch wrote before its failure are dropped, so
+    #    it adds its lines once; a delivery split over batches sums its parts.
     current = broadcast_if_small(registry, materialized=True)
     new_lines = batch.join(current, ["file_name", "file_modification_time"], "inner")
     contrib_path = stores.path("contributions")
-    old = read_state(spark, contrib_path, CONTRIBUTIONS).where(F.col("date_time").isin(touched))
-    merged = old.unionByName(contributions(new_lines)).join(
+    old = read_state(spark, contrib_path, CONTRIBUTIONS).where(F.col("date_time").isin(touched) & (F.col("epoch") < epoch_id))
+    merged = old.unionByName(contributions(new_lines, epoch_id)).join(
         current.select("file_name", "file_modification_time"), ["file_name", "file_modification_time"], "left_semi"
     )
     present = storage.replace_partitions(spark, merged, contrib_path, CONTRIBUTIONS, touched)
