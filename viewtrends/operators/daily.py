@@ -192,6 +192,32 @@ def daily_view_spikes(
     return ranked.select("date_time", F.col("rank").cast("int"), "name", "n_view", "prior_avg", "spike")
 
 
+def title_first_seen(daily: DataFrame) -> DataFrame:
+    """Per title, the first day it has a row in the daily table
+    (``first_seen``), its views that day (``first_views``: the greatest
+    stored ``n_view`` of that day, null when none is stored) and the number
+    of days with a row (``days_seen``).  Titles whose first day is recent
+    and whose first views are high are new pages that start trending.
+
+    The rows are hash-partitioned by title once; the per-day step and the
+    per-title step both run inside that partitioning, so the plan has one
+    shuffle and two hash aggregates.  A title has at most one row per day
+    after the first step, so no group outgrows the calendar.
+    """
+    per_day = (
+        daily.where(F.col("name").isNotNull())
+        .select("name", "date_time", "n_view")
+        .repartition("name")
+        .groupBy("name", "date_time")
+        .agg(F.max("n_view").alias("n_view"))
+    )
+    return per_day.groupBy("name").agg(
+        F.min("date_time").alias("first_seen"),
+        F.min_by("n_view", "date_time").cast("bigint").alias("first_views"),
+        F.count(F.lit(1)).cast("bigint").alias("days_seen"),
+    )
+
+
 def collect_hourly_counts(kept: DataFrame) -> DataFrame:
     """Per day and title, its kept views by hour and project, in hour then
     project order: ``hourly`` holds (hour, project, n_view, lines), where

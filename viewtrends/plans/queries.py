@@ -321,3 +321,9 @@ def page_project_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and title of the dump files, each project's kept views and
     share, to see which language editions drive a trend."""
     return traffic.page_project_shares(_kept(spark, tables_dir))
+
+
+def daily_title_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored title, its first day in the daily table, its views that
+    day and how many days it has a row, to spot new pages that trend."""
+    return daily_ops.title_first_seen(tables.daily_trends(spark, tables_dir))
