@@ -121,3 +121,20 @@ def test_insights_on_report_frames(spark):
     assert {r["flag"] for r in flat} == {"min"}
     sums = {r["rank"]: (r["points"], r["total"]) for r in insights.series_sum(series).collect()}
     assert sums[3] == (24, 4 * 24) and sums[1] == (24, sum(alpha))
+
+
+def test_top_for_date_keeps_columns_and_cuts_each_date(spark):
+    other = DAY + dt.timedelta(days=1)
+    rows = [("Beta", DAY, 40), ("Alpha", DAY, 40), ("Gamma", DAY, 90), ("Delta", DAY, None), ("Epsilon", DAY, 5), ("Zeta", other, 7)]
+    table = _daily(spark, rows).withColumn("h03", F.col("n_view"))
+    got = reports.top_for_date(table, 3).orderBy("date_time", "position").collect()
+    assert [(r["date_time"], r["position"], r["name"], r["n_view"], r["h03"]) for r in got] == [
+        (DAY, 1, "Gamma", 90, 90),
+        (DAY, 2, "Alpha", 40, 40),
+        (DAY, 3, "Beta", 40, 40),
+        (other, 1, "Zeta", 7, 7),
+    ]
+    # Brute force over all rows: each date's k largest by (views desc, name).
+    for day in (DAY, other):
+        want = sorted((r for r in rows if r[1] == day and r[2] is not None), key=lambda r: (-r[2], r[0]))[:3]
+        assert [r["name"] for r in got if r["date_time"] == day] == [r[0] for r in want]

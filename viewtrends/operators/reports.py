@@ -34,15 +34,24 @@ def bucket_columns(mode: str) -> list[str]:
     raise ValueError(f"mode must be {MODE_DAILY!r} or {MODE_TRAILING!r}, not {mode!r}")
 
 
+def top_for_date(table: DataFrame, k: int = REPORT_CANDIDATES, rank_col: str = "position") -> DataFrame:
+    """The ``k`` rows of every date with most views (ties by name), with
+    all their columns and their position from 1.  Works on either table;
+    rows with null views are skipped."""
+    rows = table.where(F.col("n_view").isNotNull())
+    return top_k(rows, ["date_time"], [F.desc("n_view"), F.asc("name")], k, rank_col)
+
+
 def top_clean(table: DataFrame, k: int = REPORT_PAGES, candidates: int | None = REPORT_CANDIDATES) -> DataFrame:
     """The first ``k`` labelled pages of every date among its ``candidates``
     largest rows (all rows when ``candidates`` is None); adds ``label`` and
     ``rank``.  Rows with null views are never candidates."""
-    rows = table.where(F.col("n_view").isNotNull())
-    order = [F.desc("n_view"), F.asc("name")]
     if candidates is not None:
-        rows = top_k(rows, ["date_time"], order, candidates, "_candidate")
+        rows = top_for_date(table, candidates, "_candidate")
         order = [F.asc("_candidate")]
+    else:
+        rows = table.where(F.col("n_view").isNotNull())
+        order = [F.desc("n_view"), F.asc("name")]
     labelled = rows.withColumn("label", title_label("name")).where(F.col("label").isNotNull())
     ranked = top_k(labelled, ["date_time"], order, k, "rank")
     return ranked.drop("_candidate").withColumn("rank", F.col("rank").cast("int"))
