@@ -15,6 +15,9 @@ from viewtrends.operators.deliveries import with_day_and_hour
 from viewtrends.operators.traffic import last_project_count
 from viewtrends.schemas import DAILY_COLUMNS, HOUR_COLUMNS, HOURS
 
+# Length of the daily chart whose rank moves are followed.
+DAILY_CHART_PAGES = 100
+
 
 def _hour_cells(hour: Column, value: Column) -> list[Column]:
     return [
@@ -218,6 +221,43 @@ def title_first_seen(daily: DataFrame) -> DataFrame:
     )
 
 
+def daily_rank_movers(daily: DataFrame, k: int = DAILY_CHART_PAGES) -> DataFrame:
+    """Per stored day, the ``k`` titles with most views (ties by name) with
+    their rank, their rank on the day before among that day's ``k``
+    (``previous_rank``, null for a title new on the chart) and ``change``
+    (``previous_rank - rank``, positive when it climbed).
+
+    Repeated rows of a (day, title) count once, with their greatest views;
+    rows without views are skipped.  That step is one aggregation combined
+    inside each task; the ranking then keeps at most ``k`` rows per day in
+    each task before its shuffle.  The day before is a one-day range window
+    per title over the ranked list itself (at most ``k`` rows per day, one
+    per title and day), so the table is scanned and shuffled once.
+    """
+    from pyspark.sql import Window
+
+    from viewtrends.operators.ranking import top_k
+
+    per_key = (
+        daily.where(F.col("name").isNotNull() & F.col("n_view").isNotNull())
+        .groupBy("date_time", "name")
+        .agg(F.max("n_view").alias("n_view"))
+    )
+    ranked = top_k(per_key, ["date_time"], [F.desc("n_view"), F.asc("name")], k).withColumn(
+        "_day", F.datediff("date_time", F.lit("1970-01-01").cast("date"))
+    )
+    day_before = Window.partitionBy("name").orderBy("_day").rangeBetween(-1, -1)
+    moved = ranked.withColumn("previous_rank", F.max("rank").over(day_before))
+    return moved.select(
+        "date_time",
+        F.col("rank").cast("int").alias("rank"),
+        "name",
+        F.col("n_view").cast("bigint").alias("n_view"),
+        F.col("previous_rank").cast("int").alias("previous_rank"),
+        (F.col("previous_rank") - F.col("rank")).cast("int").alias("change"),
+    )
+
+
 def collect_hourly_counts(kept: DataFrame) -> DataFrame:
     """Per day and title, its kept views by hour and project, in hour then
     project order: ``hourly`` holds (hour, project, n_view, lines), where

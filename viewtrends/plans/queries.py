@@ -327,3 +327,9 @@ def daily_title_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stored title, its first day in the daily table, its views that
     day and how many days it has a row, to spot new pages that trend."""
     return daily_ops.title_first_seen(tables.daily_trends(spark, tables_dir))
+
+
+def daily_rank_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored day, the top 100 titles with their rank the day before,
+    to see which pages climb or enter the daily chart."""
+    return daily_ops.daily_rank_movers(tables.daily_trends(spark, tables_dir))
