@@ -67,3 +67,31 @@ def test_scale_settings():
     conf = scale_settings(100 * 1024**4, 8000)
     assert int(conf["spark.sql.shuffle.partitions"]) == 819200
     assert scale_settings(1024, 8)["spark.sql.shuffle.partitions"] == "16"
+
+
+def test_daily_rank_movers_and_first_seen(spark):
+    d1, d2, d3 = dt.date(2011, 2, 1), dt.date(2011, 2, 2), dt.date(2011, 2, 3)
+    rows = [
+        ("Alpha", d1, 50), ("Beta", d1, 40), ("Gamma", d1, 30),
+        # A repeated key counts once, with its greatest views.
+        ("Beta", d2, 60), ("Beta", d2, 5), ("Alpha", d2, 20), ("Delta", d2, None),
+        ("Gamma", d3, 99), ("Alpha", d3, 10),
+    ]
+    table = spark.createDataFrame(rows, "name string, date_time date, n_view bigint")
+    got = sorted((r["date_time"], r["rank"], r["name"], r["n_view"], r["previous_rank"], r["change"]) for r in daily.daily_rank_movers(table, k=2).collect())
+    assert got == [
+        (d1, 1, "Alpha", 50, None, None),
+        (d1, 2, "Beta", 40, None, None),
+        (d2, 1, "Beta", 60, 2, 1),
+        (d2, 2, "Alpha", 20, 1, -1),
+        # Gamma ranked on d1 but not on d2: new on the chart again.
+        (d3, 1, "Gamma", 99, None, None),
+        (d3, 2, "Alpha", 10, 2, 0),
+    ]
+    first = sorted(tuple(r) for r in daily.title_first_seen(table).select("name", "first_seen", "first_views", "days_seen").collect())
+    assert first == [
+        ("Alpha", d1, 50, 3),
+        ("Beta", d1, 40, 2),
+        ("Delta", d2, None, 1),
+        ("Gamma", d1, 30, 2),
+    ]
