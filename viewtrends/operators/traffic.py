@@ -179,3 +179,20 @@ def page_project_shares(kept: DataFrame) -> DataFrame:
         F.when(total != 0, F.col("n_view") / total).cast("double").alias("share"),
         F.row_number().over(ordered).cast("int").alias("project_rank"),
     )
+
+
+def project_top_pages(kept: DataFrame, k: int = 10) -> DataFrame:
+    """Per day and project, the ``k`` titles with most kept views (ties by
+    name): the chart of one language edition, where the daily table merges
+    all projects into one page.
+
+    Views are summed per (day, project, title) with partial aggregation, so
+    a project holding a large share of the lines is combined inside each
+    task; the ranking then keeps at most ``k`` rows per (day, project) in
+    each task before its shuffle, so no project's rows meet in one task.
+    """
+    per_page = kept.groupBy(F.to_date("ts").alias("date_time"), "project", "name").agg(
+        F.sum("n_view").cast("bigint").alias("n_view")
+    )
+    ranked = top_k(per_page, ["date_time", "project"], [F.desc("n_view"), F.asc("name")], k)
+    return ranked.select("date_time", "project", F.col("rank").cast("int").alias("rank"), "name", "n_view")

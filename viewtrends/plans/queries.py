@@ -333,3 +333,9 @@ def daily_rank_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stored day, the top 100 titles with their rank the day before,
     to see which pages climb or enter the daily chart."""
     return daily_ops.daily_rank_movers(tables.daily_trends(spark, tables_dir))
+
+
+def project_top_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and project of the dump files, the ten titles with most kept
+    views: the daily chart of each language edition."""
+    return traffic.project_top_pages(_kept(spark, tables_dir))
