@@ -106,3 +106,20 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     stream.apply_batch(spark, second, 1, stores, options)
     again = sorted(map(tuple, stream.stream_output(spark, stores, "daily").collect()))
     assert once == again == _batch_build(spark, BATCHES[0] + BATCHES[1])
+
+
+def test_redelivery_without_kept_lines_clears_its_file(spark, tmp_path):
+    stores = stream.StreamStores(str(tmp_path / "stores"))
+    options = stream.StreamOptions(daily_totals=True)
+    # Deliveries made up for the test: two files of one day, then the first
+    # file again with only a count at or below the threshold.
+    first = [
+        ("pagecounts-20110204-010000", T(2011, 2, 4, 2, 0), "en Solo 50 1"),
+        ("pagecounts-20110204-020000", T(2011, 2, 4, 3, 0), "en Pair 40 1"),
+    ]
+    again = [("pagecounts-20110204-010000", T(2011, 2, 5, 0, 0), "en Solo 3 1")]
+    stream.apply_batch(spark, spark.createDataFrame(first, HOURLY_LINES), 0, stores, options)
+    stream.apply_batch(spark, spark.createDataFrame(again, HOURLY_LINES), 1, stores, options)
+    totals = sorted((r["date_time"], r["name"], r["n_view"]) for r in stream.stream_output(spark, stores, "daily_totals").collect())
+    assert totals == [(dt.date(2011, 2, 4), "Pair", 40)]
+    assert sorted(map(tuple, stream.stream_output(spark, stores, "daily").collect())) == _batch_build(spark, first + again)
