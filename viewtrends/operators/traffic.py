@@ -196,3 +196,27 @@ def project_top_pages(kept: DataFrame, k: int = 10) -> DataFrame:
     )
     ranked = top_k(per_page, ["date_time", "project"], [F.desc("n_view"), F.asc("name")], k)
     return ranked.select("date_time", "project", F.col("rank").cast("int").alias("rank"), "name", "n_view")
+
+
+def project_hour_profile(kept: DataFrame) -> DataFrame:
+    """Per project and hour of day, the kept views summed over every day,
+    their share of the project's kept views and the hour's rank within the
+    project (by views, then hour): when each language edition is read.
+
+    One aggregation with partial aggregation inside each task, so a project
+    holding a large share of the lines is combined before the shuffle; the
+    result has at most 24 rows per project, and the share and rank windows
+    work on those.
+    """
+    from pyspark.sql import Window
+
+    per_hour = kept.groupBy("project", F.hour("ts").alias("hour")).agg(F.sum("n_view").cast("bigint").alias("n_view"))
+    project = Window.partitionBy("project")
+    total = F.sum("n_view").over(project)
+    return per_hour.select(
+        "project",
+        F.col("hour").cast("int").alias("hour"),
+        "n_view",
+        F.when(total != 0, F.col("n_view") / total).cast("double").alias("share"),
+        F.row_number().over(project.orderBy(F.desc("n_view"), F.asc("hour"))).cast("int").alias("hour_rank"),
+    )

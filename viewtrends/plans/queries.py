@@ -339,3 +339,9 @@ def project_top_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and project of the dump files, the ten titles with most kept
     views: the daily chart of each language edition."""
     return traffic.project_top_pages(_kept(spark, tables_dir))
+
+
+def project_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per project, its kept views by hour of day with their share and
+    rank: the daily rhythm of each language edition."""
+    return traffic.project_hour_profile(_kept(spark, tables_dir))
