@@ -12,12 +12,11 @@ per date in every task before the shuffle, the second works on those.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtrends.functions.formats import csv_field
 from viewtrends.functions.titles import title_label
-from viewtrends.operators.insights import bucket_totals, grand_total
 from viewtrends.operators.ranking import top_k
 from viewtrends.schemas import HOUR_COLUMNS, LAG_COLUMNS, MODE_BUCKETS, MODE_DAILY, MODE_TRAILING
 
@@ -58,33 +57,46 @@ def top_clean(table: DataFrame, k: int = REPORT_PAGES, candidates: int | None =
 
 
 def totals_report(table: DataFrame, k: int = REPORT_PAGES, candidates: int | None = REPORT_CANDIDATES) -> DataFrame:
-    """Per date: the reported pages (label, views) and their total."""
+    """Per date: the reported pages (label, views) and their total.
+
+    The total is a window sum over the at most ``k`` ranked pages of a date,
+    which are already partitioned by date, and is emitted beside rank 1: the
+    table is scanned once and no further shuffle is needed.
+    """
     pages = top_clean(table, k, candidates).select(
-        "date_time", "rank", F.lit(False).alias("is_total"), F.col("label").alias("category"), F.col("n_view").alias("measure")
+        "date_time", "rank", F.col("label").alias("category"), F.col("n_view").alias("measure")
     )
-    total = grand_total(pages, value_col="measure").select(
-        "date_time", F.lit(0).alias("rank"), F.lit(True).alias("is_total"), F.lit(TOTAL_LABEL).alias("category"), "measure"
+    pages = pages.withColumn("_total", F.sum("measure").over(Window.partitionBy("date_time")).cast("bigint"))
+    page_row = F.struct(F.col("rank"), F.lit(False).alias("is_total"), F.col("category"), F.col("measure"))
+    total_row = F.struct(F.lit(0).alias("rank"), F.lit(True).alias("is_total"), F.lit(TOTAL_LABEL).alias("category"), F.col("_total").alias("measure"))
+    rows = F.when(F.col("rank") == 1, F.array(total_row, page_row)).otherwise(F.array(page_row))
+    return pages.select("date_time", F.inline(rows)).select(
+        "date_time", F.col("rank").cast("int").alias("rank"), "is_total", "category", F.col("measure").cast("bigint").alias("measure")
     )
-    return total.unionByName(pages)
 
 
 def series_report(table: DataFrame, mode: str, k: int = REPORT_PAGES, candidates: int | None = REPORT_CANDIDATES) -> DataFrame:
     """Per date: the reported pages' views per bucket (hour or day lag,
-    null cells as 0) and the total series, the sum over those pages."""
+    null cells as 0) and the total series, the sum over those pages.
+
+    Each bucket's total is a window sum over the points of one date and
+    bucket (at most ``k``), within the date partitioning of the ranking, and
+    is emitted beside the rank-1 point: one scan and no further shuffle.
+    """
     cells = bucket_columns(mode)
     points = F.array(*[F.struct(F.lit(i).alias("category"), F.coalesce(F.col(c), F.lit(0)).alias("measure")) for i, c in enumerate(cells)])
     pages = (
         top_clean(table, k, candidates)
         .select("date_time", "rank", F.col("label").alias("group"), F.explode(points).alias("p"))
-        .select(
-            "date_time", "rank", F.lit(False).alias("is_total"), F.col("p.category").cast("int").alias("category"),
-            "group", F.col("p.measure").cast("bigint").alias("measure"),
-        )
+        .select("date_time", "rank", F.col("p.category").cast("int").alias("category"), "group", F.col("p.measure").cast("bigint").alias("measure"))
     )
-    total = bucket_totals(pages).select(
-        "date_time", F.lit(0).alias("rank"), F.lit(True).alias("is_total"), "category", F.lit(TOTAL_LABEL).alias("group"), "measure"
+    pages = pages.withColumn("_total", F.sum("measure").over(Window.partitionBy("date_time", "category")).cast("bigint"))
+    page_row = F.struct(F.col("rank"), F.lit(False).alias("is_total"), F.col("group"), F.col("measure"))
+    total_row = F.struct(F.lit(0).alias("rank"), F.lit(True).alias("is_total"), F.lit(TOTAL_LABEL).alias("group"), F.col("_total").alias("measure"))
+    rows = F.when(F.col("rank") == 1, F.array(total_row, page_row)).otherwise(F.array(page_row))
+    return pages.select("date_time", "category", F.inline(rows)).select(
+        "date_time", F.col("rank").cast("int").alias("rank"), "is_total", "category", "group", F.col("measure").cast("bigint").alias("measure")
     )
-    return total.unionByName(pages)
 
 
 def _file_path(mode: str, kind: str) -> Column:
