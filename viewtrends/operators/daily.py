@@ -135,12 +135,14 @@ def title_case_variants(daily: DataFrame) -> DataFrame:
     """Titles that differ only in letter case, with their total views.
 
     Titles are first reduced to one row each (partial aggregation), then
-    grouped by their lower-cased form; only forms with two or more titles
-    are joined back.
+    counted per lower-cased form with a window (a form holds only the case
+    variants of one title), so the table is read once.
     """
+    from pyspark.sql import Window
+
     names = daily.groupBy("name").agg(F.sum("n_view").cast("bigint").alias("n_view")).withColumn("folded", F.lower("name"))
-    shared = names.groupBy("folded").agg(F.count(F.lit(1)).alias("_names")).where(F.col("_names") >= 2).drop("_names")
-    return names.join(shared, "folded", "left_semi").select("folded", "name", "n_view")
+    variants = F.count(F.lit(1)).over(Window.partitionBy("folded"))
+    return names.withColumn("_names", variants).where(F.col("_names") >= 2).select("folded", "name", "n_view")
 
 
 def approx_daily_view_quantiles(daily: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtrends.functions.formats import day_lag
@@ -161,37 +161,42 @@ def trailing_rank_history(trailing: DataFrame) -> DataFrame:
     task, whatever the stored table holds per anchor."""
     rows = dedupe_trailing(trailing).select("date_time", "name", "n_view")
     ranked = rank_all(rows, ["date_time"], [F.desc("n_view"), F.asc("name")])
-    previous = ranked.select(
-        F.date_add("date_time", 1).alias("date_time"), "name", F.col("rank").alias("previous_rank")
+    # The rank on the day before, from a one-day range window per title (one
+    # row per title and anchor), so the numbered rows are read once.
+    day_before = Window.partitionBy("name").orderBy("_day").rangeBetween(-1, -1)
+    moved = ranked.withColumn("_day", F.datediff("date_time", F.lit("1970-01-01").cast("date"))).withColumn(
+        "previous_rank", F.when(F.col("name").isNotNull(), F.max("rank").over(day_before))
     )
-    return ranked.join(previous, ["date_time", "name"], "left").select(
-        "date_time", "name", "n_view", "rank", "previous_rank", (F.col("previous_rank") - F.col("rank")).cast("int").alias("change")
+    return moved.select(
+        "date_time", "name", "n_view", "rank", F.col("previous_rank").cast("int").alias("previous_rank"),
+        (F.col("previous_rank") - F.col("rank")).cast("int").alias("change"),
     )
 
 
 def trailing_shift_check(trailing: DataFrame) -> DataFrame:
     """Cells that fail to shift by one day between consecutive anchors:
     dNN at anchor A against d(NN-1) at A-1, for NN 1 to 29, null-aware."""
-    rows = dedupe_trailing(trailing)
-    current = rows.select("date_time", "name", *[F.col(c).alias(f"cur_{c}") for c in LAG_COLUMNS])
-    previous = rows.select(
-        F.date_add("date_time", 1).alias("date_time"), "name", *[F.col(c).alias(f"prev_{c}") for c in LAG_COLUMNS]
-    )
+    rows = dedupe_trailing(trailing).withColumn("_day", F.datediff("date_time", F.lit("1970-01-01").cast("date")))
+    # The row of the anchor before, from a one-day range window per title:
+    # after the dedupe a title has one row per anchor, so the frame holds at
+    # most one row and the table is read once.  A present row gives a
+    # non-null struct even when all its cells are null.
+    day_before = Window.partitionBy("name").orderBy("_day").rangeBetween(-1, -1)
+    previous = F.first(F.struct(*LAG_COLUMNS)).over(day_before)
+    shifted = rows.withColumn("_prev", previous).where(F.col("_prev").isNotNull() & F.col("name").isNotNull())
     pairs = F.array(
         *[
             F.struct(
                 F.lit(i).alias("lag"),
-                F.col(f"cur_{LAG_COLUMNS[i]}").alias("value"),
-                F.col(f"prev_{LAG_COLUMNS[i - 1]}").alias("previous_value"),
+                F.col(LAG_COLUMNS[i]).alias("value"),
+                F.col(f"_prev.{LAG_COLUMNS[i - 1]}").alias("previous_value"),
             )
             for i in range(1, LAGS)
         ]
     )
     differing = F.filter(pairs, lambda p: ~p["value"].eqNullSafe(p["previous_value"]))
-    return (
-        current.join(previous, ["date_time", "name"])
-        .select("date_time", "name", F.explode(differing).alias("p"))
-        .select("date_time", "name", F.col("p.lag").cast("int").alias("lag"), "p.value", "p.previous_value")
+    return shifted.select("date_time", "name", F.explode(differing).alias("p")).select(
+        "date_time", "name", F.col("p.lag").cast("int").alias("lag"), "p.value", "p.previous_value"
     )
 
 
