@@ -220,3 +220,44 @@ def project_hour_profile(kept: DataFrame) -> DataFrame:
         F.when(total != 0, F.col("n_view") / total).cast("double").alias("share"),
         F.row_number().over(project.orderBy(F.desc("n_view"), F.asc("hour"))).cast("int").alias("hour_rank"),
     )
+
+
+# Smallest hourly views that can rank as a spike, and the hours before an
+# hour that its spike is measured against.
+HOURLY_SPIKE_MIN_VIEWS = 1_000
+HOURLY_SPIKE_PRIOR_HOURS = 24
+
+
+def hourly_view_spikes(
+    kept: DataFrame, k: int = 10, min_views: int = HOURLY_SPIKE_MIN_VIEWS, prior_hours: int = HOURLY_SPIKE_PRIOR_HOURS
+) -> DataFrame:
+    """Per hour of the dump files, the ``k`` article titles whose kept views
+    jump most against their own previous ``prior_hours`` hours:
+    ``spike = n_view / (prior_avg + 1)``, where ``prior_avg`` averages the
+    title's views over those hours (hours without views count 0).  Only
+    hours with at least ``min_views`` views rank; ties by name.
+
+    Views are summed per (hour, title) with partial aggregation; the look-back
+    is a range window per title over hour numbers, whose group is bounded by
+    the hours of the collection span; the top ``k`` per hour keeps at most
+    ``k`` rows per hour in each task before its shuffle.
+    """
+    from pyspark.sql import Window
+
+    from viewtrends.functions.titles import is_article
+
+    totals = hourly_name_totals(kept.where(is_article("name")))
+    hour_no = F.datediff(F.to_date("hour_start"), F.lit("1970-01-01").cast("date")) * 24 + F.hour("hour_start")
+    prior = Window.partitionBy("name").orderBy("_hour").rangeBetween(-prior_hours, -1)
+    scored = (
+        totals.withColumn("_hour", hour_no)
+        .select(
+            "hour_start",
+            "name",
+            "n_view",
+            (F.coalesce(F.sum("n_view").over(prior), F.lit(0)) / F.lit(float(prior_hours))).alias("prior_avg"),
+        )
+        .withColumn("spike", F.col("n_view") / (F.col("prior_avg") + F.lit(1.0)))
+    )
+    ranked = top_k(scored.where(F.col("n_view") >= min_views), ["hour_start"], [F.desc("spike"), F.asc("name")], k)
+    return ranked.select("hour_start", F.col("rank").cast("int").alias("rank"), "name", "n_view", "prior_avg", "spike")

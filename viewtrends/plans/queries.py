@@ -345,3 +345,9 @@ def project_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per project, its kept views by hour of day with their share and
     rank: the daily rhythm of each language edition."""
     return traffic.project_hour_profile(_kept(spark, tables_dir))
+
+
+def hourly_view_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour of the dump files, the ten article titles whose views jump
+    most against their own previous 24 hours."""
+    return traffic.hourly_view_spikes(_kept(spark, tables_dir))
