@@ -173,6 +173,33 @@ def trailing_rank_history(trailing: DataFrame) -> DataFrame:
     )
 
 
+def trailing_first_entry(trailing: DataFrame) -> DataFrame:
+    """Per title of the stored trailing table, the first anchor at which it
+    has a row (``first_anchor``), its rank and window views there (ranks as
+    in :func:`trailing_rank_history`) and the number of anchors it appears
+    at (``anchors``): when a page first trended over a month.
+
+    Ranks come from :func:`rank_all`, which never gathers an anchor in one
+    task; the per-title step is one aggregation (a title has one row per
+    anchor after the dedupe).
+    """
+    rows = dedupe_trailing(trailing).select("date_time", "name", "n_view")
+    ranked = rank_all(rows, ["date_time"], [F.desc("n_view"), F.asc("name")])
+    first = F.min_by(F.struct("rank", "n_view"), "date_time")
+    return (
+        ranked.where(F.col("name").isNotNull())
+        .groupBy("name")
+        .agg(F.min("date_time").alias("first_anchor"), first.alias("_first"), F.count(F.lit(1)).alias("anchors"))
+        .select(
+            "name",
+            "first_anchor",
+            F.col("_first.rank").cast("int").alias("rank"),
+            F.col("_first.n_view").cast("bigint").alias("n_view"),
+            F.col("anchors").cast("bigint").alias("anchors"),
+        )
+    )
+
+
 def trailing_shift_check(trailing: DataFrame) -> DataFrame:
     """Cells that fail to shift by one day between consecutive anchors:
     dNN at anchor A against d(NN-1) at A-1, for NN 1 to 29, null-aware."""

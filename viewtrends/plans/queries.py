@@ -351,3 +351,9 @@ def hourly_view_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hour of the dump files, the ten article titles whose views jump
     most against their own previous 24 hours."""
     return traffic.hourly_view_spikes(_kept(spark, tables_dir))
+
+
+def trailing_first_entry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per title of the stored trailing table, its first anchor there, its
+    rank and window views at that anchor and how many anchors it appears at."""
+    return trailing_ops.trailing_first_entry(tables.trailing_trends(spark, tables_dir))
