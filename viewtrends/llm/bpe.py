@@ -9,9 +9,10 @@ lowest-ranked pair by binary search over the sorted pair keys and merge it.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property, lru_cache
 from itertools import islice
 
@@ -20,6 +21,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 WORD_END = "</w>"
 BATCH_CHARS = 4_000_000  # texts are encoded in groups of about this size
@@ -188,25 +191,31 @@ def _groups(texts: list[str]) -> Iterator[list[str]]:
     yield group
 
 
-def encode_texts(docs: DataFrame, bpe: WordBpe, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: its id, ``ids`` (token ids as
-    little-endian unsigned 32-bit numbers) and ``n_tokens``.  Null and empty
-    texts have no tokens."""
+def _by_text(docs: DataFrame, bpe: WordBpe, id_col: str, text_col: str, columns: str, made: Callable[[np.ndarray], tuple]) -> DataFrame:
+    """The id of each row with ``columns`` made from the token ids of its text."""
     chosen = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
-    kind = chosen.schema["_id"].dataType.simpleString()
+    schema = f"_id {chosen.schema['_id'].dataType.simpleString()}, {columns}"
+    names = [c.split()[0] for c in schema.split(", ")]
+    types = [to_arrow_type(f.dataType) for f in StructType.fromDDL(columns)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for group in _groups(batch.column(1).to_pylist()):
-                rows = bpe.encode(group)
+                rows = [made(ids) for ids in bpe.encode(group)]
                 own = batch.column(0).slice(done, len(group))
                 done += len(group)
-                yield pa.RecordBatch.from_arrays(
-                    [own, pa.array([r.tobytes() for r in rows], pa.binary()), pa.array([len(r) for r in rows], pa.int64())], names=["_id", "ids", "n_tokens"]
-                )
+                values = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(types)]
+                yield pa.RecordBatch.from_arrays([own, *values], names=names)
+
+    return chosen.mapInArrow(run, schema).withColumnRenamed("_id", id_col)
+
 
-    return chosen.mapInArrow(run, f"_id {kind}, ids binary, n_tokens bigint").withColumnRenamed("_id", id_col)
+def encode_texts(docs: DataFrame, bpe: WordBpe, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per row of ``docs``: its id, ``ids`` (token ids as
+    little-endian unsigned 32-bit numbers) and ``n_tokens``.  Null and empty
+    texts have no tokens."""
+    return _by_text(docs, bpe, id_col, text_col, "ids binary, n_tokens bigint", lambda ids: (ids.tobytes(), len(ids)))
 
 
 def decode_ids(encoded: DataFrame, bpe: WordBpe, ids_col: str = "ids") -> DataFrame:
@@ -219,9 +228,15 @@ def decode_ids(encoded: DataFrame, bpe: WordBpe, ids_col: str = "ids") -> DataFr
     return encoded.withColumn("decoded", decoded(F.col(ids_col)))
 
 
-def token_digests(docs: DataFrame, bpe: WordBpe, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def token_digests(docs: DataFrame, bpe: WordBpe, id_col: str = "doc_id", text_col: str = "text", keep_ids: bool = False) -> DataFrame:
     """One row per row of ``docs``: its id, ``n_tokens`` and SHA-256 digests
-    of the token ids and of the text decoded from them."""
-    return decode_ids(encode_texts(docs, bpe, id_col, text_col), bpe).select(
-        id_col, "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")
-    )
+    of the token ids and of the text decoded from them, made in one pass; with
+    ``keep_ids`` the ids as well."""
+
+    def digests(ids: np.ndarray) -> tuple:
+        raw = ids.tobytes()
+        made = len(ids), hashlib.sha256(raw).hexdigest(), hashlib.sha256(bpe.decode(ids).encode()).hexdigest()
+        return (*made, raw) if keep_ids else made
+
+    columns = "n_tokens bigint, ids_sha256 string, decoded_sha256 string" + ", ids binary" * keep_ids
+    return _by_text(docs, bpe, id_col, text_col, columns, digests)
