@@ -50,9 +50,7 @@ def masked_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, with digests of them and of what they
     decode to."""
-    vocabulary = word_vocabulary()
-    encoded = bpe.decode_ids(bpe.encode_texts(docs, vocabulary), vocabulary)
-    return encoded.select("doc_id", "n_tokens", "ids", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    return bpe.token_digests(docs, word_vocabulary(), keep_ids=True)
 
 
 STAGES = [
