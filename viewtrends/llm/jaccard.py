@@ -117,6 +117,10 @@ def _similar_parity(a: str, b: str, percent: int) -> Column:
     return differ * (100 + percent) <= (100 - percent) * (F.col(f"{a}.shingles") + F.col(f"{b}.shingles"))
 
 
+def _same_level(a: str, b: str) -> Column:
+    return (F.col(f"{a}.level") == F.col(f"{b}.level")) & (F.col(f"{a}.level") == F.greatest(f"{a}.band", f"{b}.band"))
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose whole shingle sets reach the threshold."""
     pairs = materialize(pairs.distinct())
@@ -148,8 +152,8 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     repeated = rows.join(groups.where("copies > 1"), "text_key").where("node <> first").select("node")
     texts = texts.join(broadcast_if_small(repeated), "node", "left_anti")
     profiles = materialize(texts.mapInArrow(_profiles(size, percent), _PROFILE))
-    levels = profiles.select("node", "shingles", "level", F.posexplode("levels").alias("up", "own")).select(
-        "node", "shingles", (F.col("level") + F.col("up")).alias("level"), "own.parts", "own.parity"
+    levels = profiles.select("node", "shingles", F.col("level").alias("band"), F.posexplode("levels").alias("up", "own")).select(
+        "node", "shingles", "band", (F.col("band") + F.col("up")).alias("level"), "own.parts", "own.parity"
     )
 
     signed = levels.select(F.explode("parts").alias("signature"), "node")
@@ -163,11 +167,11 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .select("a", F.col("node").alias("b"))
         .distinct()
     )
-    # A node has two levels; at the one that both nodes of a pair have, their parities can be compared.
-    sketches = materialize(levels.select("node", "shingles", "level", "parity").join(shared.select("node").distinct(), "node", "left_semi"))
+    # A node has the level of its own band and the next; a pair compares parities at the higher of its two bands.
+    sketches = materialize(levels.select("node", "shingles", "band", "level", "parity").join(shared.select("node").distinct(), "node", "left_semi"))
     stars = (
         stars.join(sketches.alias("x"), F.col("a") == F.col("x.node"))
-        .join(sketches.alias("y"), (F.col("b") == F.col("y.node")) & (F.col("x.level") == F.col("y.level")) & _similar_parity("x", "y", percent))
+        .join(sketches.alias("y"), (F.col("b") == F.col("y.node")) & _same_level("x", "y") & _similar_parity("x", "y", percent))
         .select("a", "b")
     )
     links = materialize(_verified(stars, texts, size, percent))
@@ -177,15 +181,20 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     named = shared.where("members > 2").join(found, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
     apart = named.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
     named = named.join(apart.select("signature"), "signature", "left_semi").join(centres, "signature").where("node <> centre.node")
-    named = materialize(named.join(sketches, "node").select("signature", "level", "node", "component", "shingles", "parity"))
+    # Each node takes along its signatures here (no more than it has parts), so that a pair is told at its least one only.
+    own = named.groupBy("node").agg(F.collect_set("signature").alias("signatures"))
+    named = materialize(
+        named.join(own, "node").join(sketches, "node").select("signature", "signatures", "band", "level", "node", "component", "shingles", "parity")
+    )
     x, y = named.alias("x"), named.alias("y")
     rest = x.join(
         y,
         (F.col("x.signature") == F.col("y.signature"))
-        & (F.col("x.level") == F.col("y.level"))
+        & _same_level("x", "y")
         & (F.col("x.node") < F.col("y.node"))
         & (F.col("x.component") != F.col("y.component"))
-        & _similar_parity("x", "y", percent),
+        & _similar_parity("x", "y", percent)
+        & (F.array_min(F.array_intersect("x.signatures", "y.signatures")) == F.col("x.signature")),
     ).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
     links = materialize(links.unionByName(_verified(rest, texts, size, percent)).distinct())
     found = connected_components(links, "a", "b")
