@@ -70,7 +70,7 @@ def shingle_sets(texts: Sequence[bytes], size: int) -> Iterator[np.ndarray]:
     for a, b in chunks(texts):
         hashes, _, first = word_hashes(texts[a:b])
         rolled = np.zeros(len(hashes), dtype=np.uint64)
-        for k in range(size):
+        for k in range(min(size, len(hashes))):
             rolled[: len(hashes) - k] = mix(rolled[: len(hashes) - k] + hashes[k:])
         for lo, hi in zip(first[:-1], first[1:]):
             if hi - lo >= size:
