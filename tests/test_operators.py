@@ -65,7 +65,7 @@ def test_scale_settings():
     from viewtrends.session import scale_settings
 
     conf = scale_settings(100 * 1024**4, 8000)
-    assert int(conf["spark.sql.shuffle.partitions"]) == 819200
+    assert int(conf["spark.sql.shuffle.partitions"]) == 40_000
     assert scale_settings(1024, 8)["spark.sql.shuffle.partitions"] == "16"
 
 

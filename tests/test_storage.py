@@ -65,3 +65,40 @@ def test_repair_rewrites_only_dates_with_nulls(spark, tmp_path):
     fixed = jobs.repair_daily_store(spark, path)
     assert fixed.where(F.col("h05").isNull()).count() == 0
     assert sorted(p.name for p in (tmp_path / "daily" / "date_time=2011-02-02").iterdir()) == untouched
+
+
+def test_whole_days_drop_rows_that_files_no_longer_give(spark, tmp_path):
+    path = str(tmp_path / "daily")
+    storage.create_store(_daily(spark, [(D1, "A", 20), (D1, "B", 30)]), path, schemas.DAILY_COLUMNS)
+    first = storage.upsert_daily(spark, _daily(spark, [(D1, "B", 40), (D1, "Gone", 99), (D2, "Gone", 7)]), path)
+    assert _keyed(first) == [(D1, "A", 20), (D1, "B", 40), (D1, "Gone", 99), (D2, "Gone", 7)]
+    second = storage.upsert_daily(spark, _daily(spark, [(D1, "C", 50)]), path, whole_days=[D1, D2])
+    # The stored B that a built row had replaced is back.
+    assert _keyed(second) == [(D1, "A", 20), (D1, "B", 30), (D1, "C", 50)]
+
+
+def test_anchor_without_rows_has_a_partition_in_a_new_store(spark, tmp_path):
+    path = str(tmp_path / "trailing")
+    assert jobs.backfill_trailing_trends(spark, _daily(spark, [(D1, "Alpha", 1)]).limit(0), path, D1, D2).count() == 0
+    assert len(list((tmp_path / "trailing").glob("date_time=*"))) == 2
+
+
+def test_catalog_tables_show_loaded_rows(spark, tmp_path):
+    storage.create_trend_tables(spark, "shown", str(tmp_path))
+    jobs.backfill_trailing_trends(spark, _daily(spark, [(D1, "Alpha", 9)]), f"{tmp_path}/trends_30days", D1, D2, table="shown.trends_30days")
+    assert spark.table("shown.trends_30days").where("name = 'Alpha'").count() == 2
+
+
+def test_reports_that_became_empty_lose_their_file(spark, tmp_path):
+    from viewtrends.sources.snapshots import read_report_snapshots_files
+
+    root = str(tmp_path / "snapshots")
+    daily, trailing = _daily(spark, [(D1, "Alpha", 20)]), _trailing(spark, [(D1, "Alpha", 20)])
+    jobs.export_report_snapshots(daily, trailing, root)
+    jobs.export_report_snapshots(daily.withColumn("name", F.lit("")), trailing, root)
+    # A plain folder of saved reports is read as well.
+    plain = tmp_path / "snapshots" / "2011-01-31"
+    plain.mkdir()
+    (plain / "data24hours_piechart.csv").write_bytes(b"category,measure\r\nAll,3.0\r\nAlpha,3\r\n")
+    paths = {r["path"] for r in read_report_snapshots_files(spark, root).select("path").distinct().collect()}
+    assert paths == {"2011-01-31/data24hours_piechart.csv", "2011-02-01/data30days_piechart.csv", "2011-02-01/data30days_linechart.csv"}

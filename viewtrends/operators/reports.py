@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from viewtrends.functions.formats import csv_field
 from viewtrends.functions.titles import title_label
 from viewtrends.operators.ranking import top_k
+from viewtrends.operators.sizing import materialize
 from viewtrends.schemas import HOUR_COLUMNS, LAG_COLUMNS, MODE_BUCKETS, MODE_DAILY, MODE_TRAILING
 
 TOTAL_LABEL = "All"
@@ -56,14 +57,23 @@ def top_clean(table: DataFrame, k: int = REPORT_PAGES, candidates: int | None =
     return ranked.drop("_candidate").withColumn("rank", F.col("rank").cast("int"))
 
 
-def totals_report(table: DataFrame, k: int = REPORT_PAGES, candidates: int | None = REPORT_CANDIDATES) -> DataFrame:
-    """Per date: the reported pages (label, views) and their total.
+def totals_report(table: DataFrame, k: int = REPORT_PAGES, candidates: int | None = REPORT_CANDIDATES, date=None) -> DataFrame:
+    """Per date (or for one ``date``): the reported pages (label, views) and
+    their total.
 
     The total is a window sum over the at most ``k`` ranked pages of a date,
     which are already partitioned by date, and is emitted beside rank 1: the
     table is scanned once and no further shuffle is needed.
     """
-    pages = top_clean(table, k, candidates).select(
+    return _totals(top_clean(_of_date(table, date), k, candidates))
+
+
+def _of_date(table: DataFrame, date) -> DataFrame:
+    return table if date is None else table.where(F.col("date_time") == F.lit(str(date)).cast("date"))
+
+
+def _totals(pages: DataFrame) -> DataFrame:
+    pages = pages.select(
         "date_time", "rank", F.col("label").alias("category"), F.col("n_view").alias("measure")
     )
     pages = pages.withColumn("_total", F.sum("measure").over(Window.partitionBy("date_time")).cast("bigint"))
@@ -75,19 +85,24 @@ def totals_report(table: DataFrame, k: int = REPORT_PAGES, candidates: int | Non
     )
 
 
-def series_report(table: DataFrame, mode: str, k: int = REPORT_PAGES, candidates: int | None = REPORT_CANDIDATES) -> DataFrame:
-    """Per date: the reported pages' views per bucket (hour or day lag,
+def series_report(
+    table: DataFrame, mode: str, k: int = REPORT_PAGES, candidates: int | None = REPORT_CANDIDATES, date=None
+) -> DataFrame:
+    """Per date (or for one ``date``): the reported pages' views per bucket (hour or day lag,
     null cells as 0) and the total series, the sum over those pages.
 
     Each bucket's total is a window sum over the points of one date and
     bucket (at most ``k``), within the date partitioning of the ranking, and
     is emitted beside the rank-1 point: one scan and no further shuffle.
     """
+    return _series(top_clean(_of_date(table, date), k, candidates), mode)
+
+
+def _series(pages: DataFrame, mode: str) -> DataFrame:
     cells = bucket_columns(mode)
     points = F.array(*[F.struct(F.lit(i).alias("category"), F.coalesce(F.col(c), F.lit(0)).alias("measure")) for i, c in enumerate(cells)])
     pages = (
-        top_clean(table, k, candidates)
-        .select("date_time", "rank", F.col("label").alias("group"), F.explode(points).alias("p"))
+        pages.select("date_time", "rank", F.col("label").alias("group"), F.explode(points).alias("p"))
         .select("date_time", "rank", F.col("p.category").cast("int").alias("category"), "group", F.col("p.measure").cast("bigint").alias("measure"))
     )
     pages = pages.withColumn("_total", F.sum("measure").over(Window.partitionBy("date_time", "category")).cast("bigint"))
@@ -136,8 +151,9 @@ def report_csv_lines(daily: DataFrame, trailing: DataFrame) -> DataFrame:
     A date and mode with no reported page has no file."""
     parts = []
     for mode, table in ((MODE_DAILY, daily), (MODE_TRAILING, trailing)):
-        parts.append(totals_csv_lines(totals_report(table), mode))
-        parts.append(series_csv_lines(series_report(table, mode), mode))
+        pages = materialize(top_clean(table))  # at most ten rows per date, for both reports
+        parts.append(totals_csv_lines(_totals(pages), mode))
+        parts.append(series_csv_lines(_series(pages, mode), mode))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -111,18 +111,17 @@ def page_first_last_seen(kept: DataFrame) -> DataFrame:
     )
 
 
-# Relative standard deviation of the distinct-title sketch.  2^16 registers
-# (about 50 KB per day and task) make a register collision rare on days with
-# few titles, where one collision costs a whole title, and keep large days
-# within about 0.5% per standard deviation.
-DISTINCT_TITLES_RSD = 0.005
+# Base-2 logarithm of the sketch's registers.  Days with few titles are listed
+# in the sketch and counted exactly; large days are within about 0.7% per
+# standard deviation.
+DISTINCT_TITLES_LOG2 = 14
 
 
-def approx_daily_distinct_titles(kept: DataFrame, rsd: float = DISTINCT_TITLES_RSD) -> DataFrame:
-    """Per day, a HyperLogLog++ estimate of the titles with a kept line:
+def approx_daily_distinct_titles(kept: DataFrame, log2_registers: int = DISTINCT_TITLES_LOG2) -> DataFrame:
+    """Per day, a sketched estimate of the titles with a kept line:
     one pass, partial sketches merged per day, no title list kept."""
     return kept.groupBy(F.to_date("ts").alias("date_time")).agg(
-        F.approx_count_distinct("name", rsd).cast("double").alias("distinct_titles")
+        F.hll_sketch_estimate(F.hll_sketch_agg("name", log2_registers)).cast("double").alias("distinct_titles")
     )
 
 

@@ -8,18 +8,24 @@ leaves the stores unchanged and a stopped run can be started again.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtrends import schemas
 from viewtrends.functions.dumps import file_stamp
 from viewtrends.operators import daily as daily_ops
 from viewtrends.operators import deliveries, reports, trailing
+from viewtrends.operators.sizing import materialize
 from viewtrends.plans import storage
 from viewtrends.sources.snapshots import write_report_snapshots
 
 
+DUMP_PREFIX = "pagecounts-"  # before the stamp in a dump file's name
+
+
 def _as_date(value) -> dt.date:
     if isinstance(value, dt.datetime):
         return value.date()
@@ -61,14 +67,16 @@ def ingest_daily_trends(
     quarantine_path: str | None = None,
     skipped_path: str | None = None,
     on_collision: str = "last",
+    table: str | None = None,
 ) -> DataFrame:
     """Load delivered files into the daily store.
 
     Builds a row per day and title from the latest delivery of every dump
     file, and upserts it: it replaces the stored row of the same key, other
     stored rows stay.  Bad lines go to ``quarantine_path`` with their file;
-    files that are not dumps are listed in ``skipped_path``.  Returns the
-    daily store after the upsert.
+    files that are not dumps are listed in ``skipped_path``.  ``table`` names
+    the store's catalog table, if it has one.  Returns the daily store after
+    the upsert.
     """
     counted = deliveries.counted_dump_lines(lines)
     if quarantine_path:
@@ -76,6 +84,8 @@ def ingest_daily_trends(
     if skipped_path:
         skipped_files(lines).write.mode("overwrite").parquet(skipped_path)
     storage.upsert_daily(spark, build_daily_rows(lines, on_collision, counted=counted), daily_path)
+    if table:
+        storage.show_new_partitions(spark, table)
     return storage.read_daily_store(spark, daily_path)
 
 
@@ -87,13 +97,17 @@ def backfill_trailing_trends(
     end,
     lookback_days: int = trailing.LOOKBACK_DAYS,
     k: int = trailing.TOP_PAGES,
+    table: str | None = None,
 ) -> DataFrame:
     """Build the trailing top ``k`` of every anchor from ``start`` to
     ``end`` and store each anchor's rows in place of its old ones; anchors
     outside the range are untouched, and an anchor with no rows is left
-    empty.  Returns the stored rows of the range."""
+    empty.  ``table`` names the store's catalog table, if it has one.
+    Returns the stored rows of the range."""
     rows = trailing.trailing_trends(daily, start, end, lookback_days, k)
     storage.replace_partitions(spark, rows, trailing_path, schemas.TRAILING, date_range(start, end))
+    if table:
+        storage.show_new_partitions(spark, table)
     stored = storage.read_trailing_store(spark, trailing_path)
     return stored.where(F.col("date_time").between(F.lit(_as_date(start)), F.lit(_as_date(end))))
 
@@ -113,7 +127,7 @@ def refresh_after_late_files(
     """Apply the deliveries that landed after ``cutoff``.
 
     The days those dump files count are rebuilt from the latest delivery of
-    every file of those days and upserted; then the trailing rows of every
+    every file of those days and replace what files gave before; then the trailing rows of every
     anchor whose window holds a rebuilt day (within ``first_anchor`` to
     ``last_anchor``) are rebuilt and replace their partitions.  Processed
     deliveries are appended to ``progress_path``; deliveries already listed
@@ -140,7 +154,9 @@ def refresh_after_late_files(
         }
     )
     if touched:
-        storage.upsert_daily(spark, build_daily_rows(lines, "last", touched), daily_path)
+        # The days' file names reach the scan as prefixes, so that other files' lines are not read.
+        of_days = reduce(or_, (F.col("file_name").startswith(f"{DUMP_PREFIX}{d:%Y%m%d}") for d in touched))
+        storage.upsert_daily(spark, build_daily_rows(lines.where(of_days), "last", touched), daily_path, whole_days=touched)
     rows = None
     if anchors:
         daily = storage.read_daily_store(spark, daily_path)
@@ -159,7 +175,7 @@ def repair_daily_store(spark: SparkSession, daily_path: str) -> DataFrame:
     dates = [r["date_time"] for r in stored.where(daily_ops.has_null_cell()).select("date_time").distinct().collect()]
     if dates:
         fixed = daily_ops.repair_daily_cells(stored.where(F.col("date_time").isin(dates)))
-        storage.replace_partitions(spark, fixed, daily_path, schemas.DAILY, dates)
+        storage.replace_partitions(spark, fixed, daily_path, schemas.DAILY, dates, present=set(dates), reads_target=False)
     return storage.read_daily_store(spark, daily_path)
 
 
@@ -175,7 +191,24 @@ def dedupe_trailing_store(spark: SparkSession, trailing_path: str) -> DataFrame:
 
 def export_report_snapshots(daily: DataFrame, trailing_table: DataFrame, root: str) -> DataFrame:
     """Write the four report files of every date under ``root`` and return
-    their lines."""
-    lines = reports.report_csv_lines(daily, trailing_table)
-    write_report_snapshots(lines, root)
+    their lines.  A date whose report has become empty loses its old file."""
+    lines = materialize(reports.report_csv_lines(daily, trailing_table))
+    dates = daily.select("date_time").unionByName(trailing_table.select("date_time")).distinct()
+    write_report_snapshots(lines, root, [r["date_time"] for r in dates.collect()])
     return lines
+
+
+def publish_report(daily: DataFrame, trailing_table: DataFrame, root: str, date) -> DataFrame:
+    """Write the report files of one date under ``root`` and return the
+    reports' rows: ``mode, kind, position, rank, bucket, label, measure``.
+    Only that date's partition of either table is read."""
+    day = F.lit(_as_date(date))
+    of_day = {mode: table.where(F.col("date_time") == day) for mode, table in ((reports.MODE_DAILY, daily), (reports.MODE_TRAILING, trailing_table))}
+    write_report_snapshots(materialize(reports.report_csv_lines(*of_day.values())), root, [_as_date(date)])
+    parts = []
+    for mode, table in of_day.items():
+        totals = reports.totals_report(table).select("rank", F.lit(None).cast("int").alias("bucket"), F.col("category").alias("label"), "measure")
+        series = reports.series_report(table, mode).select("rank", F.col("category").alias("bucket"), F.col("group").alias("label"), "measure")
+        parts += [rows.select(F.lit(mode).alias("mode"), F.lit(kind).alias("kind"), "*") for kind, rows in (("piechart", totals), ("linechart", series))]
+    place = F.row_number().over(Window.partitionBy("mode", "kind").orderBy("rank", "bucket"))
+    return reduce(DataFrame.unionByName, parts).select("mode", "kind", place.alias("position"), "rank", "bucket", "label", "measure")

@@ -259,6 +259,12 @@ def export_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_report_snapshots_files(spark, root)
 
 
+def report_for_date(spark: SparkSession, tables_dir: str, date: str = "2011-02-14") -> DataFrame:
+    """The four reports of one date, written as snapshots and returned."""
+    root = scratch_path(spark, "snapshots")
+    return jobs.publish_report(tables.daily_trends(spark, tables_dir), tables.trailing_trends(spark, tables_dir), root, date)
+
+
 # Saved snapshots ---------------------------------------------------------------
 
 

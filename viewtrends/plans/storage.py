@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewtrends import schemas
+from viewtrends.operators.sizing import materialize
 
 
 def read_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -62,28 +63,51 @@ def create_store(df: DataFrame, path: str, columns: list[str]) -> None:
     write_partitions(df, path, columns)
 
 
-def upsert_daily(spark: SparkSession, built: DataFrame, path: str) -> DataFrame:
+def _rows_without_files(spark: SparkSession, path: str, dates: list) -> DataFrame:
+    """The rows that the daily store at ``path`` held for ``dates`` before
+    rows built from files first reached them.
+
+    They are kept in a store beside it, written when a date is first touched.
+    A row without a name marks each date there, so that a date that had no
+    rows is known too.
+    """
+    beside = f"{path.rstrip('/')}_without_files"
+    known = set()
+    if store_exists(spark, beside):
+        kept = read_daily_store(spark, beside).where(F.col("date_time").isin(dates))
+        known = {r["date_time"] for r in kept.select("date_time").distinct().collect()}
+    if first := [d for d in dates if d not in known]:
+        rows = spark.createDataFrame([(d,) for d in first], "date_time date")
+        rows = rows.select(*(F.col(c) if c == "date_time" else F.lit(None).cast(schemas.DAILY[c].dataType).alias(c) for c in schemas.DAILY_COLUMNS))
+        if store_exists(spark, path):
+            rows = rows.unionByName(read_daily_store(spark, path).where(F.col("date_time").isin(first)))
+        write_partitions(rows, beside, schemas.DAILY_COLUMNS)
+    return read_daily_store(spark, beside).where(F.col("date_time").isin(dates) & F.col("name").isNotNull())
+
+
+def upsert_daily(spark: SparkSession, built: DataFrame, path: str, whole_days: list | None = None) -> DataFrame:
     """Upsert built daily rows into the daily store at ``path``.
 
     A built row replaces the stored row of the same (date_time, name); other
-    stored rows, nulls included, stay.  Only dates with a built row are read
-    and rewritten.  Returns the rows written.
+    stored rows, nulls included, stay.  ``whole_days`` lists dates for which
+    ``built`` has every row that the files give: rows built earlier that are
+    no longer among them go, and stored rows that those had replaced return.
+    Only dates with a built row, and ``whole_days``, are read and rewritten.
+    Returns the store's rows of these dates.
     """
-    built = built.select(*schemas.DAILY_COLUMNS).checkpoint(eager=True)
-    if store_exists(spark, path):
-        # Touched dates are calendar days: a short list that prunes the
-        # stored partitions at planning time.
-        touched = [r["date_time"] for r in built.select("date_time").distinct().collect()]
-        stored = read_daily_store(spark, path).where(F.col("date_time").isin(touched))
-        kept = stored.join(built.select("date_time", "name"), ["date_time", "name"], "left_anti")
-        # Dynamic overwrite replaces the touched partitions only when the job
-        # commits, after every task has read them, so the merged rows may be
-        # written straight from a plan that reads the store.
-        merged = kept.unionByName(built)
+    built = materialize(built.select(*schemas.DAILY_COLUMNS))
+    # Touched dates are calendar days: a short list that prunes the stored partitions at planning time.
+    touched = sorted({r["date_time"] for r in built.select("date_time").distinct().collect()} | set(whole_days or ()))
+    before = _rows_without_files(spark, path, touched)
+    if whole_days is not None or not store_exists(spark, path):
+        stored = before
     else:
-        merged = built
-    write_partitions(merged, path, schemas.DAILY_COLUMNS)
-    return merged
+        stored = read_daily_store(spark, path).where(F.col("date_time").isin(touched))
+    merged = stored.join(built.select("date_time", "name"), ["date_time", "name"], "left_anti").unionByName(built)
+    # Dynamic overwrite replaces the touched partitions only when the job commits, after every task has
+    # read them, so the merged rows may be written straight from a plan that reads the store.
+    replace_partitions(spark, merged, path, schemas.DAILY, touched, reads_target=False)
+    return read_daily_store(spark, path).where(F.col("date_time").isin(touched))
 
 
 def replace_partitions(
@@ -98,8 +122,8 @@ def replace_partitions(
     """Make the ``date_time`` partitions of ``dates`` hold exactly ``rows``.
 
     Dates with rows are replaced by one dynamic overwrite.  A date of
-    ``dates`` with no row left keeps an empty partition: its folder, if the
-    store has one, is overwritten with an empty file of the table's schema.
+    ``dates`` with no row left keeps an empty partition: its folder is
+    written with an empty file of the table's schema.
     ``dates`` is a bounded list (anchor dates of a run), so the dates found
     in ``rows`` are collected to plan those writes, unless the caller knows
     them (``present``).  ``reads_target=False`` says that ``rows`` does not
@@ -114,13 +138,10 @@ def replace_partitions(
         present = {r["date_time"] for r in rows.select("date_time").distinct().collect()}
     if present:
         write_partitions(rows, path, columns)
-    if not store_exists(spark, path):
-        return present
     data_schema = StructType([f for f in schema.fields if f.name != "date_time"])
     for day in sorted(set(dates) - present):
         folder = f"{path.rstrip('/')}/date_time={day.isoformat()}"
-        if store_exists(spark, folder):
-            spark.createDataFrame([], data_schema).coalesce(1).write.mode("overwrite").parquet(folder)
+        spark.createDataFrame([], data_schema).coalesce(1).write.mode("overwrite").parquet(folder)
     return present
 
 
@@ -143,3 +164,9 @@ def create_trend_tables(spark: SparkSession, database: str, location: str) -> No
             f"CREATE TABLE IF NOT EXISTS {database}.{table} ({columns}) USING parquet "
             f"PARTITIONED BY (date_time) LOCATION '{location.rstrip('/')}/{table}'"
         )
+
+
+def show_new_partitions(spark: SparkSession, table: str) -> None:
+    """Let readers of a catalog table see partitions written to its folder."""
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(table)

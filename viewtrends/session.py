@@ -32,16 +32,22 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/viewtrends-{label}-{uuid.uuid4().hex}"
 
 
+# Spark's driver keeps a status for each pair of map task and shuffle partition; beyond this
+# many partitions they grow larger instead.
+MOST_SHUFFLE_PARTITIONS = 40_000
+
+
 def scale_settings(input_bytes: int, total_cores: int, partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
     """Session settings sized for an input of ``input_bytes`` on
     ``total_cores`` executor cores.
 
     Scan splits and shuffle partitions both target ``partition_bytes`` so a
-    task's share fits in executor memory; adaptive execution then merges
+    task's share fits in executor memory, up to ``MOST_SHUFFLE_PARTITIONS``; adaptive execution then merges
     small shuffle partitions, splits skewed ones (joins and rebalanced
     writes) and turns joins with a small side into broadcasts at run time.
     """
-    shuffle_partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    shuffle_partitions = min(max(2 * total_cores, -(-input_bytes // partition_bytes)), max(MOST_SHUFFLE_PARTITIONS, 2 * total_cores))
+    partition_bytes = max(partition_bytes, -(-input_bytes // shuffle_partitions))
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(shuffle_partitions),

@@ -9,21 +9,28 @@ reports it writes and leaves every other date untouched.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtrends.functions.formats import CSV_LINE_END
 
-_DIR_PATTERN = r"date_time=([0-9]{4}-[0-9]{2}-[0-9]{2})/report=([^/]+)/[^/]+$"
+# Both the folders written here and plain ones: YYYY-MM-DD/dataMODE_KIND.csv.
+_DIR_PATTERN = r"(?:date_time=)?([0-9]{4}-[0-9]{2}-[0-9]{2})/(?:report=)?(data[^/]+\.csv)(?:/[^/]+)?$"
 
 
-def write_report_snapshots(lines: DataFrame, root: str) -> None:
+def write_report_snapshots(lines: DataFrame, root: str, dates: Sequence[dt.date] = ()) -> None:
     """Write report lines (``path, line_no, line``) under ``root``.
 
     Each report file is written by one task, in line order, so a report
     becomes exactly one text file; dynamic partition overwrite replaces only
-    the reports present in ``lines``.  A report with no lines writes nothing.
+    the reports present in ``lines``.  A report with no lines writes nothing;
+    if it has a file from an earlier run and its date is among ``dates``, that
+    is overwritten with nothing.
     """
+    spark = lines.sparkSession
     parts = F.split("path", "/", 2)
     (
         lines.select(
@@ -38,26 +45,31 @@ def write_report_snapshots(lines: DataFrame, root: str) -> None:
         .partitionBy("date_time", "report")
         .text(root)
     )
+    if dates:
+        present = {r["path"] for r in lines.select("path").distinct().collect()}
+        days = [d.isoformat() for d in dates if d is not None]
+        # One row for each report file of these dates.
+        for r in _report_files(spark, root).where(F.col("_date").isin(days)).select("_date", "_report").distinct().collect():
+            if f"{r['_date']}/{r['_report']}" not in present:
+                folder = f"{root.rstrip('/')}/date_time={r['_date']}/report={r['_report']}"
+                spark.createDataFrame([], "line string").coalesce(1).write.mode("overwrite").text(folder)
+
+
+def _report_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every report file that holds something, with its date and report."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).where("length > 0")
+    date, report = (F.regexp_extract("path", _DIR_PATTERN, i) for i in (1, 2))
+    return files.withColumns({"_date": date, "_report": report}).where("_date <> ''")
 
 
 def read_report_snapshots_files(spark: SparkSession, root: str) -> DataFrame:
     """The line table ``path, line_no, line`` of every report file under
     ``root``.  A report file is small (a header and at most a few hundred
     lines), so each is read whole and split into numbered lines."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select(F.col("path").alias("_file"), F.col("content").cast("string").alias("_text"))
+    located = _report_files(spark, root).select(
+        F.concat_ws("/", "_date", "_report").alias("path"), F.regexp_replace(F.col("content").cast("string"), r"\r?\n$", "").alias("_text")
     )
-    located = files.select(
-        F.concat(
-            F.regexp_extract("_file", _DIR_PATTERN, 1), F.lit("/"), F.regexp_extract("_file", _DIR_PATTERN, 2)
-        ).alias("path"),
-        F.regexp_replace("_text", r"\r\n$", "").alias("_text"),
-        F.regexp_extract("_file", _DIR_PATTERN, 1).alias("_date"),
-    ).where(F.col("_date") != "")
-    return located.select("path", F.posexplode(F.split("_text", "\r\n", -1)).alias("_pos", "line")).select(
+    return located.select("path", F.posexplode(F.split("_text", "\r?\n", -1)).alias("_pos", "line")).select(
         "path", (F.col("_pos") + 1).cast("int").alias("line_no"), "line"
     )
 
