@@ -138,3 +138,22 @@ def test_top_for_date_keeps_columns_and_cuts_each_date(spark):
     for day in (DAY, other):
         want = sorted((r for r in rows if r[1] == day and r[2] is not None), key=lambda r: (-r[2], r[0]))[:3]
         assert [r["name"] for r in got if r["date_time"] == day] == [r[0] for r in want]
+
+
+def test_report_for_date_holds_that_dates_rows(spark, small_tables):
+    from viewtrends.plans import queries
+
+    got = [tuple(r) for r in queries.report_for_date(spark, small_tables).where("kind = 'piechart' AND mode = '30days'").orderBy("position").select("rank", "label", "measure").collect()]
+    day = queries.trailing_totals_report(spark, small_tables).where("date_time = '2011-02-14'").orderBy("rank")
+    assert got and got == [tuple(r) for r in day.select("rank", "category", "measure").collect()]
+
+
+def test_one_date_reads_one_partition(spark, tmp_path):
+    from viewtrends.operators.reports import totals_report
+
+    path = str(tmp_path / "daily")
+    spark.createDataFrame([("2011-02-14", "Alpha", 5)], "date_time string, name string, n_view bigint").withColumn(
+        "date_time", F.to_date("date_time")
+    ).write.partitionBy("date_time").parquet(path)
+    plan = totals_report(spark.read.parquet(path), date="2011-02-14")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date_time" in plan
