@@ -59,7 +59,9 @@ def _level(shingles: np.ndarray, level: int, edges: list[int], percent: int) ->
     own = mix(bounds + np.uint64(level)) + sums[cuts[1:]] - sums[cuts[:-1]]
     cells = 64 * (most // 64 + 1)
     odd = np.bincount((shingles % np.uint64(cells)).astype(np.int64), minlength=cells) & 1
-    return {"parts": mix(own).view(np.int64), "parity": np.packbits(odd.astype(np.uint8)).view(np.int64)}
+    # The lowest bit tells which of a node's two levels a signature is of.
+    own = mix(own) & np.uint64(2**64 - 2) | np.uint64(level & 1)
+    return {"parts": own.view(np.int64), "parity": np.packbits(odd.astype(np.uint8)).view(np.int64)}
 
 
 def _profiles(size: int, percent: int):
@@ -182,9 +184,11 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     apart = named.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
     named = named.join(apart.select("signature"), "signature", "left_semi").join(centres, "signature").where("node <> centre.node")
     # Each node takes along its signatures here (no more than it has parts), so that a pair is told at its least one only.
-    own = named.groupBy("node").agg(F.collect_set("signature").alias("signatures"))
+    odd = F.col("signature").bitwiseAND(1)
+    own = named.groupBy("node", odd.alias("odd")).agg(F.collect_set("signature").alias("signatures"))
+    of_level = own.join(sketches.withColumn("odd", F.col("level").bitwiseAND(1).cast("long")), ["node", "odd"])
     named = materialize(
-        named.join(own, "node").join(sketches, "node").select("signature", "signatures", "band", "level", "node", "component", "shingles", "parity")
+        named.withColumn("odd", odd).join(of_level, ["node", "odd"]).select("signature", "signatures", "band", "level", "node", "component", "shingles", "parity")
     )
     x, y = named.alias("x"), named.alias("y")
     rest = x.join(
