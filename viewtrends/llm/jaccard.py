@@ -1,11 +1,13 @@
 """Link texts whose sets of word shingles are nearly equal.
 
 Two sets link when their Jaccard similarity reaches a threshold.  Candidates
-come from partition signatures: the space of shingle hashes is cut into one
-more part than the number of shingles in which two similar sets of a size
-band can differ, so similar sets hold exactly the same shingles in at least
-one part and share that part's signature.  No similar pair is lost, whatever
-the texts hold.
+come from partition signatures: the space of shingle hashes is cut into more
+parts than the number ``d`` of shingles in which two similar sets of a size
+band can differ, so similar sets hold exactly the same shingles in some parts
+and share the signatures of these.  Parts with few shingles or none are alike
+in many unrelated texts; each set keeps only its ``d + 1`` fullest parts.  The
+fullest part that two similar sets have in common is always among those of
+both, so no similar pair is lost, whatever the texts hold.
 
 Groups of copies are resolved without comparing all their members.  Equal
 texts are one member from the start.  In each group that shares a signature,
@@ -29,6 +31,8 @@ from viewtrends.llm.components import connected_components
 from viewtrends.llm.words import mix, shingle_sets
 from viewtrends.operators.sizing import broadcast_if_small, materialize
 
+SPARE_PARTS = 8  # one part more for as many differing shingles, to leave out the emptiest
+
 _PROFILE = "node bigint, shingles int, levels array<struct<parts:array<bigint>,parity:array<bigint>>>, level int"
 
 
@@ -49,10 +53,12 @@ def differences(percent: int, total: int) -> int:
 
 
 def _level(shingles: np.ndarray, level: int, edges: list[int], percent: int) -> dict:
-    """Signatures of the parts of one set, and the parity of its shingle
-    count in each of as many cells as the level's sets have members."""
+    """Signatures of the fullest parts of one set, and the parity of its
+    shingle count in each of as many cells as the level's sets have members."""
     most = edges[level + 1] - 1
-    parts = differences(percent, 2 * most) + 1
+    differ = differences(percent, 2 * most)
+    spare = -(-differ // SPARE_PARTS)
+    parts = differ + 1 + spare
     bounds = np.array([i * 2**64 // parts for i in range(parts)], dtype=np.uint64)
     sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(mix(shingles), dtype=np.uint64)))
     cuts = np.append(np.searchsorted(shingles, bounds), len(shingles))
@@ -61,6 +67,8 @@ def _level(shingles: np.ndarray, level: int, edges: list[int], percent: int) ->
     odd = np.bincount((shingles % np.uint64(cells)).astype(np.int64), minlength=cells) & 1
     # The lowest bit tells which of a node's two levels a signature is of.
     own = mix(own) & np.uint64(2**64 - 2) | np.uint64(level & 1)
+    # Equally full parts are told apart by their signatures, so that all sets order the same parts alike.
+    own = own[np.lexsort((own, np.diff(cuts)))[spare:]]
     return {"parts": own.view(np.int64), "parity": np.packbits(odd.astype(np.uint8)).view(np.int64)}
 
 
