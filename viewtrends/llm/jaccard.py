@@ -31,6 +31,7 @@ from viewtrends.llm.components import connected_components
 from viewtrends.llm.words import mix, shingle_sets
 from viewtrends.operators.sizing import broadcast_if_small, materialize
 
+SLICE_ROWS = 500  # texts that a worker turns into sets at a time
 SPARE_PARTS = 8  # one part more for as many differing shingles, to leave out the emptiest
 
 _PROFILE = "node bigint, shingles int, levels array<struct<parts:array<bigint>,parity:array<bigint>>>, level int"
@@ -65,28 +66,32 @@ def _level(shingles: np.ndarray, level: int, edges: list[int], percent: int) ->
     own = mix(bounds + np.uint64(level)) + sums[cuts[1:]] - sums[cuts[:-1]]
     cells = 64 * (most // 64 + 1)
     odd = np.bincount((shingles % np.uint64(cells)).astype(np.int64), minlength=cells) & 1
-    # The lowest bit tells which of a node's two levels a signature is of.
-    own = mix(own) & np.uint64(2**64 - 2) | np.uint64(level & 1)
+    # Seven bytes: the eighth would only be exchanged.  The lowest bit tells which of a node's two levels a signature is of.
+    own = mix(own) & np.uint64(2**56 - 2) | np.uint64(level & 1)
     # Equally full parts are told apart by their signatures, so that all sets order the same parts alike.
     own = own[np.lexsort((own, np.diff(cuts)))[spare:]]
     return {"parts": own.view(np.int64), "parity": np.packbits(odd.astype(np.uint8)).view(np.int64)}
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[bytes]]]:
+    """Nodes and encoded texts, ``SLICE_ROWS`` at a time: a worker holds few
+    texts twice, however many a batch has."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            part = batch.slice(start, SLICE_ROWS)
+            yield part.column(0).to_pylist(), [(t or "").encode() for t in part.column(1).to_pylist()]
+
+
 def _profiles(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [(t or "").encode() for t in batch.column(1).to_pylist()]
-            nodes, counts, levels, bands = [], [], [], []
-            for node, shingles in zip(batch.column(0).to_pylist(), shingle_sets(texts, size)):
+        for nodes, texts in _slices(batches):
+            counts, levels, bands = [], [], []
+            for shingles in shingle_sets(texts, size):
                 edges = size_bands(percent, 1 << max(4, len(shingles).bit_length()))
                 band = int(np.searchsorted(edges, len(shingles), side="right")) - 1
-                nodes.append(node)
                 counts.append(len(shingles))
                 bands.append(band)
                 levels.append([_level(shingles, band + i, edges, percent) for i in (0, 1)] if len(shingles) else [])
-                if len(nodes) == 500:
-                    yield _batch(nodes, counts, levels, bands)
-                    nodes, counts, levels, bands = [], [], [], []
             yield _batch(nodes, counts, levels, bands)
 
     return run
@@ -108,12 +113,11 @@ def _batch(nodes: list, counts: list, levels: list, bands: list) -> pa.RecordBat
 
 def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [(t or "").encode() for t in batch.column(1).to_pylist()]
+        for nodes, texts in _slices(batches):
             sets = [s.view(np.int64) for s in shingle_sets(texts, size)]
             ends = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int32)
             values = pa.array(np.concatenate([np.zeros(0, np.int64), *sets]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends), values)], names=["node", "members"])
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), values)], names=["node", "members"])
 
     return run
 
