@@ -8,6 +8,7 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +57,25 @@ def test_similar_texts_match_brute_force(spark, docs, nothing):
     assert jaccard.similar_texts(nothing).count() == 0
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_sets_at_the_threshold_share_a_signature(percent):
+    chance = np.random.default_rng(percent)
+    edges = jaccard.size_bands(percent, 1 << 11)
+    for _ in range(1_500):
+        size = int(chance.integers(1, 700))
+        apart = jaccard.differences(percent, 2 * size)
+        a = np.unique(chance.integers(0, 2**64, size, dtype=np.uint64))
+        lost = int(chance.integers(0, apart + 1))
+        b = np.sort(np.concatenate((chance.permutation(a)[lost:], chance.integers(0, 2**64, int(chance.integers(0, 2 * apart + 1)), dtype=np.uint64))))
+        if 100 * (len(a) - lost) < percent * (len(b) + lost):
+            continue
+        bands = [int(np.searchsorted(edges, len(s), side="right")) - 1 for s in (a, b)]
+        level = max(bands)
+        assert level - min(bands) <= 1
+        parts = [set(jaccard._level(s, level, edges, percent)["parts"].tolist()) for s in (a, b)]
+        assert parts[0] & parts[1], (len(a), len(b), lost)
+
+
 def test_shards_are_even_whole_and_gapless(docs, nothing):
     rows = sharding.assign_shards(docs, shards=3).collect()
     assert len(rows) == docs.count()

@@ -5,9 +5,10 @@ come from partition signatures: the space of shingle hashes is cut into more
 parts than the number ``d`` of shingles in which two similar sets of a size
 band can differ, so similar sets hold exactly the same shingles in some parts
 and share the signatures of these.  Parts with few shingles or none are alike
-in many unrelated texts; each set keeps only its ``d + 1`` fullest parts.  The
-fullest part that two similar sets have in common is always among those of
-both, so no similar pair is lost, whatever the texts hold.
+in many unrelated texts; each set keeps only its fullest parts, one more than
+the shingles in which it can differ from the largest set it links with.  In
+either set's order only parts that differ come before the fullest one that two
+similar sets have in common, so both keep that one and no pair is lost.
 
 Groups of copies are resolved without comparing all their members.  Equal
 texts are one member from the start.  In each group that shares a signature,
@@ -58,8 +59,8 @@ def _level(shingles: np.ndarray, level: int, edges: list[int], percent: int) ->
     shingle count in each of as many cells as the level's sets have members."""
     most = edges[level + 1] - 1
     differ = differences(percent, 2 * most)
-    spare = -(-differ // SPARE_PARTS)
-    parts = differ + 1 + spare
+    parts = differ + 1 + -(-differ // SPARE_PARTS)
+    kept = differences(percent, len(shingles) + min(most, len(shingles) * 100 // percent)) + 1
     bounds = np.array([i * 2**64 // parts for i in range(parts)], dtype=np.uint64)
     sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(mix(shingles), dtype=np.uint64)))
     cuts = np.append(np.searchsorted(shingles, bounds), len(shingles))
@@ -69,7 +70,7 @@ def _level(shingles: np.ndarray, level: int, edges: list[int], percent: int) ->
     # Seven bytes: the eighth would only be exchanged.  The lowest bit tells which of a node's two levels a signature is of.
     own = mix(own) & np.uint64(2**56 - 2) | np.uint64(level & 1)
     # Equally full parts are told apart by their signatures, so that all sets order the same parts alike.
-    own = own[np.lexsort((own, np.diff(cuts)))[spare:]]
+    own = own[np.lexsort((own, np.diff(cuts)))[-kept:]]
     return {"parts": own.view(np.int64), "parity": np.packbits(odd.astype(np.uint8)).view(np.int64)}
 
 
