@@ -206,6 +206,21 @@ def test_main_text_follows_the_host(spark):
     assert got[5] == "A & B\n\nshort next\n\nlast" and got[6] == got[7] == ""
 
 
+def test_main_text_keeps_headline_sections_and_wrapped_pages():
+    # Pages made up for this test.
+    def text(page: str) -> list[str]:
+        return html_text.blocks_under(page, html_text.best_container(page)[0])
+
+    body = "some words " * 60
+    article = f"<article><h1>Title</h1><p>intro</p><div class=body><p>{body}</div><section class=end>end</section></article>"
+    want = ["Title", "intro", body.strip(), "end"]
+    rest = "<nav><a href=/>Home</a></nav>{}<div class=sidebar>other</div><footer>f</footer>"
+    assert text(f"<html><body>{rest.format(article)}") == want
+    assert text(f"<html><body><form>{rest.format(article)}</form>") == want
+    assert text(f"<html><body><div class='content has-sidebar'>{rest.format(article)}</div>") == want
+    assert text(f"<html><body><div class=post><div class=top>Title</div><div class=entry>{body}</div></div><div class=x>x</div>") == ["Title", body.strip()]
+
+
 def test_language_evidence_and_held_out_accuracy(spark, data_root, nothing):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("lang IS NOT NULL AND length(text) > 100")
     model = language.fit_from(docs.where("doc_id % 2 = 0"))

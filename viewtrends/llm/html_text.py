@@ -1,8 +1,8 @@
 """The main text of web pages, found by what the pages of a host agree on.
 
-Each page scores its containers by the text that stands in them.  The pages of
-a host then vote on the path of tags and classes that leads to the best one,
-and the text is taken from the winning path: a page whose own best container
+Each page looks for the lowest container that holds nearly all of its text.  The
+pages of a host then vote on the path of tags and classes that leads to it, and
+the text is taken from the winning path: a page whose own best container
 misleads (a long comment, a short article) follows its host.
 """
 
@@ -45,21 +45,24 @@ _SET_ASIDE_NAMES = frozenset(
     " navbar navigation newsletter notice notices popup promo promoted recommended related replies reply respond share sharing sidebar signup social"
     " sponsor sponsored subscribe toolbar widget".split()
 )
+_NEARLY_ALL = 0.9  # share of a page's text outside links
 # A start tag that ends an open element of the same group.
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 
 
 class _Element:
-    __slots__ = ("tag", "path", "aside")
+    __slots__ = ("tag", "path", "mark")
 
-    def __init__(self, tag: str, path: str, aside: bool):
-        self.tag, self.path, self.aside = tag, path, aside
+    def __init__(self, tag: str, path: str, mark: int):
+        self.tag, self.path, self.mark = tag, path, mark
 
 
-def _opened(tag: str, rest: str, parent: _Element) -> _Element:
+def _opened(tag: str, rest: str, parent: _Element, marks: list[int]) -> _Element:
     """The element that a start tag opens.  Its path holds tags and classes
-    without digits, so that numbered classes of a host's pages agree."""
-    aside = parent.aside or tag in _SET_ASIDE or (tag == "header" and not _ARTICLE.search(parent.path))
+    without digits, so that numbered classes of a host's pages agree.  An
+    element that reads like no article is added to ``marks``, which has for
+    each such element the next one around it."""
+    aside = tag in _SET_ASIDE or (tag == "header" and not _ARTICLE.search(parent.path))
     step = tag
     if rest and not rest.isspace():
         values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(rest)}
@@ -74,19 +77,37 @@ def _opened(tag: str, rest: str, parent: _Element) -> _Element:
                 or hidden
                 or "display:none" in values.get("style", "").replace(" ", "").lower()
             )
-    return _Element(tag, f"{parent.path}>{step}" if tag in _CONTAINERS else parent.path, aside)
+    if aside:
+        marks.append(parent.mark)
+    return _Element(tag, f"{parent.path}>{step}" if tag in _CONTAINERS else parent.path, len(marks) - 1 if aside else parent.mark)
+
+
+def _set_aside(marks: list[int], own: list[int]) -> list[bool]:
+    """Which marked elements to leave out, given the text that each has
+    outside links and outside other marked ones.  One that holds most of the
+    page's text is a wrapper and stays; if no text would be left, all stay."""
+    held = own.copy()
+    for i in range(len(marks) - 1, 0, -1):
+        held[marks[i]] += held[i]
+    aside = [False]
+    for i in range(1, len(marks)):
+        aside.append(aside[marks[i]] or 2 * held[i] <= held[0])
+    left = any(n for n, out in zip(own, aside) if not out)
+    return aside if left or not held[0] else [False] * len(marks)
 
 
 def text_runs(page: str) -> Iterator[tuple[str, str, bool]]:
     """The page's text in pieces: container path, raw text (None where a
     block ends), and whether it stands in a link.  Parts that are no article
     are left out."""
-    stack = [_Element("", "", False)]
+    stack = [_Element("", "", 0)]
+    runs: list[tuple[int, str, str | None, bool]] = []
+    marks = [0]
     done, links = 0, 0
     for m in _MARKUP.finditer(page):
         top = stack[-1]
-        if m.start() > done and not top.aside:
-            yield top.path, page[done : m.start()], links > 0
+        if m.start() > done:
+            runs.append((top.mark, top.path, page[done : m.start()], links > 0))
         done = m.end()
         tag = m["tag"]
         if tag is None:
@@ -95,11 +116,10 @@ def text_runs(page: str) -> Iterator[tuple[str, str, bool]]:
         if tag == "a":
             links = 0 if m["close"] else 1
         if tag in _INLINE:
-            if tag == "br" and not top.aside:
-                yield top.path, " ", False
+            if tag == "br":
+                runs.append((top.mark, top.path, " ", False))
             continue
-        if not top.aside:
-            yield top.path, None, False
+        runs.append((top.mark, top.path, None, False))
         if m["close"]:
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i].tag == tag:
@@ -112,26 +132,41 @@ def text_runs(page: str) -> Iterator[tuple[str, str, bool]]:
                 stack.pop()
             elif top.tag in _ENDS.get(tag, ()):
                 stack.pop()
-            stack.append(_opened(tag, m["rest"], stack[-1]))
-    if done < len(page) and not stack[-1].aside:
-        yield stack[-1].path, page[done:], links > 0
+            stack.append(_opened(tag, m["rest"], stack[-1], marks))
+    if done < len(page):
+        runs.append((stack[-1].mark, stack[-1].path, page[done:], links > 0))
+    own = [0] * len(marks)
+    for mark, _, text, linked in runs:
+        if text and not linked:
+            own[mark] += len(text.strip())
+    aside = _set_aside(marks, own)
+    for mark, path, text, linked in runs:
+        if not aside[mark]:
+            yield path, text, linked
 
 
 def best_container(page: str) -> tuple[str, float]:
-    """Path and score of the container that holds most text outside links.
-    Its parents get half the score each, so that an article in several
-    sections wins over each of them."""
+    """Path of the page's main container, and how much text it holds outside
+    links.  It is the lowest one with nearly all of the page's text, or the
+    outermost around that which is named like an article or has text of its
+    own: headline and introduction often stand beside the longest part."""
     own: dict[str, int] = defaultdict(int)
     for path, text, linked in text_runs(page):
         if text:
-            own[path] += -len(text) if linked else len(text)
-    scores: dict[str, float] = defaultdict(float)
+            own[path] += -len(text.strip()) if linked else len(text.strip())
+    held: dict[str, int] = defaultdict(int)
     for path, score in own.items():
-        share = float(max(score, 0))
         while path:
-            scores[path] += share
-            path, share = path.rpartition(">")[0], share / 2
-    return max(((s, p) for p, s in scores.items()), key=lambda x: (x[0], x[1]), default=(0.0, ""))[::-1]
+            held[path] += max(score, 0)
+            path = path.rpartition(">")[0]
+        held[""] += max(score, 0)
+    if not held[""]:
+        return "", 0.0
+    best = around = max((p for p, n in held.items() if n >= _NEARLY_ALL * held[""]), key=len)
+    while around := around.rpartition(">")[0]:
+        if own.get(around, 0) > 0 or _ARTICLE.search(around.rpartition(">")[2]):
+            best = around
+    return best, float(held[best])
 
 
 def blocks_under(page: str, container: str) -> list[str]:
