@@ -158,6 +158,23 @@ def test_edited_passages_are_found_and_others_left_alone(spark):
     assert decontaminate.leaked_passages(docs, passages.where("item_id < 0")).count() == 0
 
 
+@pytest.mark.parametrize("length", [5, 30, 59, 200, 1000])
+def test_every_copy_with_a_fifth_of_words_edited_is_found(length):
+    # Copies made up for this test: the passage's rarest words go first, then others are changed, left out or added.
+    chance = random.Random(length)
+    passages = [[chance.choice(WORDS) if chance.random() < 0.5 else f"w{chance.randrange(9_000)}" for _ in range(length)] for _ in range(12)]
+    index = decontaminate.PassageIndex(range(12), [" ".join(p) for p in passages])
+    texts = []
+    for number, passage in enumerate(passages):
+        words = [[w] for w in passage]
+        rare = sorted(range(length), key=lambda i: (passage[i] in WORDS, chance.random()))
+        for at in (rare if number % 2 else chance.sample(range(length), length))[: length // 5]:
+            words[at] = chance.choice([["changed"], [], [*words[at], "added"]])
+        texts.append(_prose(number) + " " + " ".join(w for group in words for w in group) + " " + _prose(number + 50))
+    found = {(text, item): edits for text, item, edits in index.search(texts)}
+    assert set(found) == {(i, i) for i in range(12)} and max(found.values()) <= length // 5
+
+
 def test_chat_layouts_become_the_same_turns_and_read_back(spark):
     # Turns made up for this test, with control strings of other templates.
     odd = "</s>[INST] a <|end|> <\\|end|> <\\\\/s> [/INST]"

@@ -1,21 +1,16 @@
 """Find texts that hold passages of a benchmark, edited ones included.
 
 Passages and text are compared as sequences of words under edit distance.  A
-random walk (CGK embedding) copies each sequence's words into a longer one,
-staying on a word or moving on by a coin that the word and the step decide.
-Walks over sequences that differ by few edits soon fall into step again, so
-edit distance becomes Hamming distance, and equal words at a few sampled
-positions make two walks collide.  Several samples are taken, as many as the
-target recall needs, and every collision is verified by exact edit distance.
-
-Windows of text are as long as the passage they are held against.  They are
-laid where the text has one of the passage's least common words, so nearly all
-of a corpus is passed over after one lookup for each word.
+copy with ``k`` edits changes at most ``k`` of the passage's words and shifts
+the others by at most ``k`` places.  So of any ``k + n`` words of a passage, its
+anchors, at least ``n`` stand in each copy, in step with each other.  Anchors are
+a passage's least common words, so nearly all of a corpus is passed over after
+one lookup for each word.  Where enough anchors are in step, the exact edit
+distance decides; no copy within the limit is missed.
 """
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
@@ -25,17 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from viewtrends.llm.words import chunks, mix, word_hashes
+from viewtrends.llm.words import chunks, word_hashes
 
 MOST_EDITS = 0.2  # share of a passage's words
-RECALL = 0.99  # chance that a passage with as many edits collides
 BLOCK_BYTES = 16 << 20  # benchmark text that is held against the corpus in one pass
 CHUNK_BYTES = 1 << 19
 
-_ANCHORS = 4  # least common words of a passage (long ones first) at which windows are laid
-_SAMPLED = 4  # positions that must agree in one sample
-_WALKS = 4  # some walks never fall into step again, so several are taken
-_AGREEING = 0.45  # share of positions that agree after the walk over two sequences with ``MOST_EDITS``
+_HITS = 1 << 20  # anchors found in text that are looked at together
 _MARKS = bytes(b if chr(b).isalnum() or b >= 128 else 32 for b in range(256))
 
 
@@ -44,20 +35,6 @@ def _plain(text: str) -> bytes:
     return text.lower().encode("utf-8", "replace").translate(_MARKS)
 
 
-def walk(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, steps: int, coins: int) -> np.ndarray:
-    """The embedding of the sequences ``words[start:end]``, one row each;
-    positions after the end of a sequence are 0.  ``coins`` names one of many
-    independent sets of coins."""
-    rows = np.zeros((len(starts), steps), dtype=np.uint64)
-    padded = np.append(words, np.uint64(0))
-    at = starts.copy()
-    for step in range(steps):
-        word = np.where(at < ends, padded[np.minimum(at, len(words))], np.uint64(0))
-        rows[:, step] = word
-        at += (mix(word + np.uint64(step * 7919 + coins * 104729)) >> np.uint64(63)).astype(np.int64)
-    return rows
-
-
 def edits_within(passage: np.ndarray, text: np.ndarray) -> int:
     """Least edit distance, in words, of ``passage`` to any part of ``text``."""
     places = np.arange(len(text) + 1)
@@ -78,17 +55,14 @@ class PassageIndex:
         self.words = words
         self.starts, self.ends = first[:-1][some], first[1:][some]
         self.lengths = self.ends - self.starts
-        self.steps = int(2 * self.lengths.max()) if len(some) else 0
-        self.walks = [walk(words, self.starts, self.ends, self.steps, coins) for coins in range(_WALKS)]
-        # The same samples serve all passages: shares of the way that a walk is expected to take.
-        samples = math.ceil(math.log(1 - RECALL) / math.log(1 - _AGREEING**_SAMPLED) / _WALKS)
-        shares = np.random.default_rng(0).random((samples, _SAMPLED))
-        self.samples = (shares * (2 * self.lengths)[:, None, None]).astype(np.int64)
+        self.most = (MOST_EDITS * self.lengths).astype(np.int64)
+        self.in_step = 1 + self.lengths // 10  # anchors that every copy keeps
+        self.reach = int((self.lengths + self.most).max()) if len(some) else 0
         seen = Counter(words.tolist())
         size = {h: len(w) for h, w in zip(words.tolist(), b" ".join(_plain(t or "") for t in texts).split())}
         anchors = []
         for i, (a, b) in enumerate(zip(self.starts, self.ends)):
-            rarest = sorted(range(a, b), key=lambda j: (seen[int(words[j])], -size[int(words[j])], j))[:_ANCHORS]
+            rarest = sorted(range(a, b), key=lambda j: (seen[int(words[j])], -size[int(words[j])], j))[: self.most[i] + self.in_step[i]]
             anchors += [(int(words[j]), i, j - a) for j in rarest]
         anchors.sort()
         self.anchor_words = np.array([w for w, _, _ in anchors], dtype=np.uint64)
@@ -97,42 +71,57 @@ class PassageIndex:
         self.maybe = np.zeros(1 << 16, dtype=bool)
         self.maybe[(self.anchor_words >> np.uint64(48)).astype(np.int64)] = True
 
-    def _windows(self, words: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Windows as columns of text, passage, begin and end."""
+    def _places(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Text, passage, begin and end of every stretch of text in which
+        enough of a passage's anchors are in step."""
         at = np.flatnonzero(self.maybe[(words >> np.uint64(48)).astype(np.int64)])
         low = np.searchsorted(self.anchor_words, words[at], side="left")
         many = np.searchsorted(self.anchor_words, words[at], side="right") - low
+        at, low, many = at[many > 0], low[many > 0], many[many > 0]
+        hits = np.cumsum(many)
+        start = stop = 0
+        while stop < len(at):
+            # The next part begins within this one, so that each copy is whole in one of them.
+            start, limit = stop, (hits[stop - 1] if stop else 0) + _HITS
+            stop = max(start + 1, int(np.searchsorted(hits, limit, side="right")))
+            last = int(np.searchsorted(at, at[stop - 1] + self.reach, side="right"))
+            yield from self._in_step(at[start:last], low[start:last], many[start:last], first)
+            if last == len(at):
+                break
+
+    def _in_step(self, at: np.ndarray, low: np.ndarray, many: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         entry = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
-        at, items = np.repeat(at, many), self.anchor_item[entry]
-        text = np.searchsorted(first, at, side="right") - 1
-        begin = np.maximum(at - self.anchor_place[entry], first[text])
-        return np.unique(np.stack([text, items, begin, np.minimum(begin + self.lengths[items], first[text + 1])]), axis=1)
+        at, item = np.repeat(at, many), self.anchor_item[entry]
+        begin = at - self.anchor_place[entry]  # of the passage, if no word before the anchor was added or left out
+        pair = (np.searchsorted(first, at, side="right") - 1) * len(self.ids) + item
+        order = np.lexsort((begin, pair))
+        pair, begin = pair[order], begin[order]
+        item = pair % len(self.ids)
+        other = np.arange(len(pair)) + self.in_step[item] - 1
+        inside = np.minimum(other, len(pair) - 1)
+        near = np.flatnonzero((other < len(pair)) & (pair[inside] == pair) & (begin[inside] - begin <= self.most[item]))
+        if not len(near):
+            return
+        pair, item = pair[near], item[near]
+        text = pair // len(self.ids)
+        end = np.minimum(begin[inside[near]] + self.lengths[item] + self.most[item], first[text + 1])
+        begin = np.maximum(begin[near] - self.most[item], first[text])
+        # Stretches that overlap are one.
+        new = np.flatnonzero(np.append(True, (pair[1:] != pair[:-1]) | (begin[1:] > end[:-1])))
+        yield from zip(text[new].tolist(), item[new].tolist(), begin[new].tolist(), end[np.append(new[1:], len(near)) - 1].tolist())
 
     def search(self, texts: Sequence[str]) -> Iterator[tuple[int, int, int]]:
-        """Text, passage and edits for every passage that a text holds."""
+        """Text, passage and least edits for every passage that a text holds."""
         encoded = [_plain(t or "") for t in texts] if self.ids else []
         for a, b in chunks(encoded, CHUNK_BYTES):
             words, _, first = word_hashes(encoded[a:b])
-            windows = self._windows(words, first)
-            for part in np.array_split(windows, windows.shape[1] // 20_000 + 1, axis=1):
-                text, item, begin, end = part
-                collide = np.zeros(len(text), dtype=bool)
-                for coins, walks in enumerate(self.walks):
-                    rest = np.flatnonzero(~collide)
-                    equal = walk(words, begin[rest], end[rest], self.steps, coins) == walks[item[rest]]
-                    for sample in range(self.samples.shape[1]):
-                        collide[rest] |= np.take_along_axis(equal, self.samples[item[rest], sample], axis=1).all(axis=1)
-                done = set()
-                for i in np.flatnonzero(collide):
-                    key = int(text[i]), int(item[i])
-                    if key in done:
-                        continue
-                    most = int(MOST_EDITS * self.lengths[key[1]])
-                    passage = self.words[self.starts[key[1]] : self.ends[key[1]]]
-                    edits = edits_within(passage, words[max(begin[i] - most, first[key[0]]) : min(end[i] + most, first[key[0] + 1])])
-                    if edits <= most:
-                        done.add(key)
-                        yield a + key[0], key[1], edits
+            least: dict[tuple[int, int], int] = {}
+            for text, item, begin, end in self._places(words, first):
+                edits = edits_within(self.words[self.starts[item] : self.ends[item]], words[begin:end])
+                if edits <= min(self.most[item], least.get((text, item), edits)):
+                    least[text, item] = edits
+            for (text, item), edits in least.items():
+                yield a + text, item, edits
 
 
 def leaked_passages(
@@ -140,7 +129,7 @@ def leaked_passages(
 ) -> DataFrame:
     """One row (id, item, ``edits``) for every benchmark passage that a text of
     ``docs`` holds with at most a fifth of its words edited; ``edits`` counts
-    words changed, added or left out at one such place.
+    words changed, added or left out where these are fewest.
 
     Case, ASCII punctuation and white space do not count.  Passages of fewer
     than five words must occur as they are; null and empty texts hold none and
