@@ -175,6 +175,19 @@ def test_every_copy_with_a_fifth_of_words_edited_is_found(length):
     assert set(found) == {(i, i) for i in range(12)} and max(found.values()) <= length // 5
 
 
+def test_one_long_passage_does_not_swell_the_index():
+    texts = [_prose(i, 30) for i in range(500)] + [_prose(1_000, 5_000)]
+    index = decontaminate.PassageIndex(range(501), texts)
+    assert sum(a.nbytes for value in vars(index).values() for a in (value if isinstance(value, list) else [value]) if isinstance(a, np.ndarray)) < 20 * sum(map(len, texts))
+
+
+def test_a_benchmark_in_blocks_finds_the_same(spark, monkeypatch):
+    passages = spark.createDataFrame([(i, _prose(i, 30)) for i in range(20)] * 2, "item_id int, text string")
+    docs = spark.createDataFrame([(i, f"{_prose(100 + i)} {_prose(i, 30)}") for i in range(20)], "doc_id long, text string")
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 2_000)
+    assert sorted(map(tuple, decontaminate.leaked_passages(docs, passages).collect())) == [(i, i, 0) for i in range(20)]
+
+
 def test_chat_layouts_become_the_same_turns_and_read_back(spark):
     # Turns made up for this test, with control strings of other templates.
     odd = "</s>[INST] a <|end|> <\\|end|> <\\\\/s> [/INST]"

@@ -11,7 +11,6 @@ distance decides; no copy within the limit is missed.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from viewtrends.llm.words import chunks, word_hashes
+from viewtrends.operators.sizing import materialize
 
 MOST_EDITS = 0.2  # share of a passage's words
 BLOCK_BYTES = 16 << 20  # benchmark text that is held against the corpus in one pass
@@ -46,28 +46,35 @@ def edits_within(passage: np.ndarray, text: np.ndarray) -> int:
 
 
 class PassageIndex:
-    """Benchmark passages prepared for search."""
+    """Benchmark passages prepared for search.  Its size grows with the number
+    of their words only, however long the longest passage is."""
 
     def __init__(self, ids: Sequence, texts: Sequence[str]):
-        words, _, first = word_hashes([_plain(t or "") for t in texts])
-        some = np.flatnonzero(np.diff(first))
+        encoded = [_plain(t or "") for t in texts]
+        words, sizes, lengths = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for a, b in chunks(encoded, CHUNK_BYTES):
+            hashes, starts, first = word_hashes(encoded[a:b])
+            words.append(hashes)
+            sizes.append(np.diff(starts, append=sum(len(e) + 1 for e in encoded[a:b])))  # with the blanks after a word
+            lengths.append(np.diff(first))
+        self.words, size, lengths = np.concatenate(words), np.concatenate(sizes), np.concatenate(lengths)
+        some = np.flatnonzero(lengths)
         self.ids = [ids[i] for i in some]
-        self.words = words
-        self.starts, self.ends = first[:-1][some], first[1:][some]
-        self.lengths = self.ends - self.starts
+        self.lengths = lengths[some]
+        self.ends = np.cumsum(self.lengths)
+        self.starts = self.ends - self.lengths
         self.most = (MOST_EDITS * self.lengths).astype(np.int64)
         self.in_step = 1 + self.lengths // 10  # anchors that every copy keeps
         self.reach = int((self.lengths + self.most).max()) if len(some) else 0
-        seen = Counter(words.tolist())
-        size = {h: len(w) for h, w in zip(words.tolist(), b" ".join(_plain(t or "") for t in texts).split())}
-        anchors = []
-        for i, (a, b) in enumerate(zip(self.starts, self.ends)):
-            rarest = sorted(range(a, b), key=lambda j: (seen[int(words[j])], -size[int(words[j])], j))[: self.most[i] + self.in_step[i]]
-            anchors += [(int(words[j]), i, j - a) for j in rarest]
-        anchors.sort()
-        self.anchor_words = np.array([w for w, _, _ in anchors], dtype=np.uint64)
-        self.anchor_item = np.array([i for _, i, _ in anchors], dtype=np.int64)
-        self.anchor_place = np.array([o for _, _, o in anchors], dtype=np.int64)
+        _, same, counts = np.unique(self.words, return_inverse=True, return_counts=True)
+        owner = np.repeat(np.arange(len(some)), self.lengths)
+        rarest = np.lexsort((-size, counts[same], owner))  # of each passage in turn, long words first
+        rank = np.arange(len(owner)) - self.starts[owner]
+        anchors = rarest[rank < (self.most + self.in_step)[owner]]
+        anchors = anchors[np.argsort(self.words[anchors], kind="stable")]
+        self.anchor_words = self.words[anchors]
+        self.anchor_item = owner[anchors]
+        self.anchor_place = anchors - self.starts[self.anchor_item]
         self.maybe = np.zeros(1 << 16, dtype=bool)
         self.maybe[(self.anchor_words >> np.uint64(48)).astype(np.int64)] = True
 
@@ -138,11 +145,13 @@ def leaked_passages(
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     items = benchmark.select(F.col(item_col).alias("item"), F.col(passage_col).alias("text")).where("text IS NOT NULL")
+    items = materialize(items.distinct())
     schema = f"id {rows.schema['id'].dataType.simpleString()}, item {items.schema['item'].dataType.simpleString()}, edits int"
     blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
 
-    def held_against(index: PassageIndex) -> DataFrame:
+    def held_against(ids: list, texts: list[str]) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            index = PassageIndex(ids, texts)  # made in the task, so that only text passes through the driver
             for batch in batches:
                 found = list(index.search(batch.column(1).to_pylist()))
                 yield pa.RecordBatch.from_arrays(
@@ -160,7 +169,7 @@ def leaked_passages(
     found = None
     for block in range(blocks):
         passages = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
-        own = held_against(PassageIndex([r.item for r in passages], [r.text for r in passages]))
+        own = held_against([r.item for r in passages], [r.text for r in passages])
         found = own if found is None else found.unionByName(own)
     # A repeated row of a text or a passage is told once.
     return found.groupBy("id", "item").agg(F.min("edits").alias("edits")).select(F.col("id").alias(id_col), F.col("item").alias(item_col), "edits")
