@@ -126,6 +126,23 @@ def test_secrets_are_confirmed_by_structure(docs):
     assert masked.text.count(secret_scan.MASK) == 5 and masked.node == "x"
 
 
+def test_keys_are_found_in_indented_and_written_lines():
+    # Made up for this test: no key here was ever in use.
+    integer = b"\x02\x20" + bytes(range(1, 33))
+    rsa = b"\x02\x01\x00" + integer * 8
+    rsa = b"\x30\x82" + len(rsa).to_bytes(2, "big") + rsa
+    part = b"\0\0\0\x50" + b"k" * 80
+    openssh = b"openssh-key-v1\0" + part * 3 + b"\0\0\0\1" + part * 2
+    for data in (rsa, openssh):
+        encoded = base64.b64encode(data).decode()
+        lines = [encoded[i : i + 64] for i in range(0, len(encoded), 64)]
+        for between in ("\n", "\r\n", "\n    ", "\n\t", "\\n", "\\r\\n", "\\\\n"):
+            key = between.join(lines)
+            text = f"-----BEGIN KEY-----{between}{key}{between}-----END KEY----- and more words"
+            assert [text[a:b] for a, b, kind in secret_scan.find_secrets(text) if kind == "key"] == [key], between
+            assert not [s for s in secret_scan.find_secrets(text.replace(lines[2], lines[2][:-9])) if s[2] == "key"]
+
+
 def test_tokens_equal_those_of_the_tokenizers_library(docs, nothing):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -30,10 +30,12 @@ _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 # Encoded keys begin with an ASN.1 sequence (0x30) or the name of the OpenSSH format.
-_KEY_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/]{30,}")
+# In a string of JSON or source code, they can follow a line end written as a backslash and a letter.
+_KEY_BASE64 = re.compile(r"(?:M[A-P]|b3)(?:(?<![A-Za-z0-9+/]..)|(?<=\\[nr]..))(?:(?<!b3)|BlbnNzaC1rZXktdjE)[A-Za-z0-9+/]{30,}")
 _KEY_HEX = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{60,}")
-_SIGNED = re.compile(r"(?<![\w-])e[wy][A-Za-z0-9_-]{6,}\.[A-Za-z0-9_-]*\.[A-Za-z0-9_-]*")
-_NOT_BASE64 = re.compile(r"(?:[^A-Za-z0-9+/\r\n]|\r?\n(?![A-Za-z0-9+/]))")
+_SIGNED = re.compile(r"e[wy](?:(?<![\w-]..)|(?<=\\[nr]..))[A-Za-z0-9_-]{6,}\.[A-Za-z0-9_-]*\.[A-Za-z0-9_-]*")
+_BASE64 = re.compile(r"[A-Za-z0-9+/]+")
+_BETWEEN_LINES = re.compile(r"(?:[ \t\r\n]|\\+(?:[nr]|(?=/)))*")  # written line ends and slashes included
 
 _INTEGER, _OCTETS, _OBJECT_ID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
 _OPENSSH = b"openssh-key-v1\0"
@@ -99,25 +101,35 @@ def _openssh_end(data: bytes) -> int:
 
 
 def _base64_key_end(text: str, start: int) -> int:
-    """End of the private key in base64 (perhaps in lines) at ``start``, or 0."""
-    head = base64.b64decode(text[start : start + 8])
+    """End of the private key in base64 at ``start``, or 0.  Its lines can be
+    indented, and their ends real or written."""
     openssh = text.startswith("b3", start)
-    stop = _NOT_BASE64.search(text, start)
-    stop = stop.start() if stop else len(text)
+    size, needed = 0, len(text)
     if not openssh:
         try:
-            size = _field(head, 0)[2]
+            size = _field(base64.b64decode(text[start : start + 8]), 0)[2]
         except (IndexError, ValueError):
             return 0
-        stop = min(stop, start + 2 * (size * 4 // 3 + 4))  # at most a line end after each character
-    places = [i for i in range(start, stop) if text[i] not in "\r\n"]
-    letters = "".join(text[i] for i in places)
+        needed = -(-size * 4 // 3)
+        if needed > len(text) - start:
+            return 0
+    lines, found, at = [], 0, start
+    while found < needed and (line := _BASE64.match(text, at)):
+        lines.append(line)
+        found += len(line[0])
+        at = _BETWEEN_LINES.match(text, line.end()).end()
+    letters = "".join(line[0] for line in lines)
     data = base64.b64decode(letters[: len(letters) // 4 * 4] + (letters[len(letters) // 4 * 4 :] + "AAA")[: 4 if len(letters) % 4 else 0])
-    size = _openssh_end(data) if openssh else size
-    needed = -(-size * 4 // 3)
+    if openssh:
+        size = _openssh_end(data)
+        needed = -(-size * 4 // 3)
     if not size or needed > len(letters) or not (openssh or _is_private_key(data[:size])):
         return 0
-    end = places[needed - 1] + 1
+    for line in lines:
+        if needed <= len(line[0]):
+            break
+        needed -= len(line[0])
+    end = line.start() + needed
     while end < len(text) and text[end] == "=":
         end += 1
     return end
