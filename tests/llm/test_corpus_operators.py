@@ -279,6 +279,21 @@ def test_language_evidence_and_held_out_accuracy(spark, data_root, nothing):
     assert language.identify_languages(nothing, model).count() == 0
 
 
+def test_every_label_is_a_language(spark):
+    # Invented languages, each with its own letters.
+    def text(language: int, seed: int) -> str:
+        chance = random.Random(seed)
+        letters = random.Random(language).sample("abcdefghijklmnopqrstuvwxyz", 7)
+        return " ".join("".join(chance.choices(letters, k=5)) for _ in range(60))
+
+    rows = [(i * 10 + k, text(i, i * 10 + k), f"l{i:03}", f"https://h{i % 9}.example/{k}") for i in range(130) for k in range(3 if i < 120 else 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    model = language.fit_from(docs)
+    assert len(model.languages) == 130
+    found = language.identify_languages(docs, model, declared_col="lang", address_col="source")
+    assert found.join(docs, "doc_id").where("language = lang AND accepted").count() == len(rows)
+
+
 def test_license_families_and_unknown(docs, nothing):
     model = licenses.fit_licenses([_prose(i, 12) for i in range(2_000)])
     texts = [_prose(1) + f"\n{notices[-1]}\n" + _prose(2) for notices in licenses.TEMPLATES.values()]

@@ -24,7 +24,6 @@ from viewtrends.operators.sizing import broadcast_if_small, materialize
 
 SAMPLE_PER_LANGUAGE = 400  # texts that the letter model is fitted on
 SAMPLE_CHARS = 5_000  # of each of them
-MOST_LANGUAGES = 100
 
 _BUCKETS = 1 << 16
 _SMOOTHING = 0.05
@@ -70,15 +69,14 @@ class LetterModel:
         return np.concatenate([np.zeros((0, len(self.table))), *scores]), np.concatenate([np.zeros(0, np.int64), *counts])
 
 
-def fit_letters(texts: Sequence[str], languages: Sequence[str]) -> LetterModel:
-    """Fit the letter model on labelled texts."""
-    names = tuple(sorted(set(languages)))
-    counts = np.full((len(names), _BUCKETS), _SMOOTHING)
-    single = np.ones(256)
-    for i, name in enumerate(names):
-        own = [t for t, language in zip(texts, languages) if language == name]
-        counts[i] += np.bincount(_trigrams(own)[0], minlength=_BUCKETS)
-        single += np.bincount(np.frombuffer(b" ".join(t.lower().encode("utf-8", "replace").translate(_LETTERS) for t in own), dtype=np.uint8), minlength=256)
+def _letter_counts(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """How often each trigram bucket and each byte occurs."""
+    letters = np.frombuffer(b" ".join(t.lower().encode("utf-8", "replace").translate(_LETTERS) for t in texts), dtype=np.uint8)
+    return np.bincount(_trigrams(texts)[0], minlength=_BUCKETS), np.bincount(letters, minlength=256)
+
+
+def _letter_model(names: tuple[str, ...], counted: Sequence[tuple[np.ndarray, np.ndarray]], single: np.ndarray) -> LetterModel:
+    """The model from each language's buckets and their counts, and the counts of single bytes."""
     p = single / single.sum()
     rare = np.flatnonzero(p > 1e-5)
     a, b, c = np.meshgrid(rare.astype(np.uint32), rare.astype(np.uint32), rare.astype(np.uint32), indexing="ij")
@@ -87,21 +85,37 @@ def fit_letters(texts: Sequence[str], languages: Sequence[str]) -> LetterModel:
     noise = np.bincount(buckets, weights=(p[a] * p[b] * p[c])[whole], minlength=_BUCKETS)
     # A part of the noise is spread evenly, so that foreign letters count against every language.
     noise = 0.95 * noise / noise.sum() + 0.05 / _BUCKETS
-    table = np.log(counts / counts.sum(axis=1, keepdims=True)) - np.log(noise)
-    return LetterModel(names, table.astype(np.float64))
+    table = np.empty((len(names), _BUCKETS), dtype=np.float32)
+    for row, (at, seen) in zip(table, counted):
+        counts = np.full(_BUCKETS, _SMOOTHING)
+        counts[at] += seen
+        row[:] = np.log(counts / counts.sum()) - np.log(noise)
+    return LetterModel(names, table)
 
 
 def fit_from(labelled: DataFrame, text_col: str = "text", language_col: str = "lang") -> LetterModel:
-    """Fit on a bounded sample of labelled rows: ``SAMPLE_PER_LANGUAGE`` texts
-    of each of the ``MOST_LANGUAGES`` most frequent labels, chosen by hash."""
+    """Fit on every label that occurs, each by a bounded sample of its rows:
+    ``SAMPLE_PER_LANGUAGE`` texts, chosen by hash.  Letters are counted in
+    tasks, so that no texts are gathered."""
     rows = labelled.where(F.col(language_col).isNotNull() & (F.length(F.trim(text_col)) > 0)).select(
-        F.col(language_col).alias("language"), F.substring(text_col, 1, SAMPLE_CHARS).alias("text")
+        F.col(language_col).cast("string").alias("language"), F.substring(text_col, 1, SAMPLE_CHARS).alias("text")
     )
-    known = rows.groupBy("language").agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("rows"), "language").limit(MOST_LANGUAGES)
-    sample = top_k(rows.join(F.broadcast(known.select("language")), "language"), ["language"], [F.xxhash64("text"), F.col("text")], SAMPLE_PER_LANGUAGE).collect()
-    if not sample:
+
+    def count(sample: pa.Table) -> pa.Table:
+        grams, letters = _letter_counts(sample["text"].to_pylist())
+        at = np.flatnonzero(grams)
+        values = {"buckets": at.astype(np.uint16), "counts": grams[at].astype(np.uint32), "letters": letters.astype(np.uint32)}
+        return pa.table({"language": sample["language"][:1]} | {name: pa.array([v.tobytes()], pa.binary()) for name, v in values.items()})
+
+    sample = top_k(rows, ["language"], [F.xxhash64("text"), F.col("text")], SAMPLE_PER_LANGUAGE).select("language", "text")
+    counted = sorted(sample.groupBy("language").applyInArrow(count, "language string, buckets binary, counts binary, letters binary").collect())
+    if not counted:
         raise ValueError("no labelled text to fit on")
-    return fit_letters([r.text for r in sample], [r.language for r in sample])
+    return _letter_model(
+        tuple(r.language for r in counted),
+        [(np.frombuffer(r.buckets, np.uint16), np.frombuffer(r.counts, np.uint32)) for r in counted],
+        1.0 + sum(np.frombuffer(r.letters, np.uint32).astype(np.int64) for r in counted),
+    )
 
 
 def declared_language(html: Column) -> Column:
@@ -109,9 +123,22 @@ def declared_language(html: Column) -> Column:
     return F.nullif(F.lower(F.regexp_extract(html, r"(?i)<html[^>]*\slang\s*=\s*[\"']?([A-Za-z]{2,3})", 1)), F.lit(""))
 
 
-def _log_shares(counts: Sequence[Column], towards: Sequence[Column], weight: float = _PRIOR_ROWS) -> list[Column]:
-    total = sum(counts[1:], counts[0])
-    return [(n + weight * t) / (total + weight) for n, t in zip(counts, towards)]
+def _counted(scored: DataFrame, *keys: str) -> DataFrame:
+    """Rows of each key by language, as the map ``<key>_seen`` from the
+    language's number, and their sum ``<key>_rows``."""
+    each = scored.where(F.col("best") >= 0).dropna(subset=keys[:1]).groupBy(*keys, "best").agg(F.count(F.lit(1)).alias("rows"))
+    return each.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("best", "rows"))).alias(f"{keys[0]}_seen"), F.sum("rows").alias(f"{keys[0]}_rows")
+    )
+
+
+def _rows_in(key: str, language: Column) -> Column:
+    return F.coalesce(F.try_element_at(f"{key}_seen", language), F.lit(0))
+
+
+def _share(key: str, language: Column, towards: Column) -> Column:
+    """Share of a language in the key's rows, smoothed towards another."""
+    return (_rows_in(key, language) + _PRIOR_ROWS * towards) / (F.coalesce(f"{key}_rows", F.lit(0)) + _PRIOR_ROWS)
 
 
 def identify_languages(
@@ -156,26 +183,22 @@ def identify_languages(
             "suffix", F.nullif(F.regexp_extract("host", r"\.([a-z]+)$", 1), F.lit(""))
         )
     )
-    counted = [F.count(F.when(F.col("best") == i, 1)).alias(f"n{i}") for i in range(n)]
-    own = [F.col(f"n{i}").cast("double") for i in range(n)]
-    totals = scored.agg(*counted).first()
-    overall = [(totals[i] + 1.0) / (sum(totals) + n) for i in range(n)]
-
-    suffixes = scored.where("suffix IS NOT NULL").groupBy("suffix").agg(*counted)
-    suffixes = suffixes.select("suffix", F.array(*_log_shares(own, [F.lit(p) for p in overall])).alias("suffix_shares"))
-    hosts = scored.where("host IS NOT NULL").groupBy("host", "suffix").agg(*counted).join(suffixes, "suffix", "left")
-    above = F.coalesce("suffix_shares", F.array(*map(F.lit, overall)))
-    hosts = hosts.select("host", F.array(*_log_shares(own, [above[i] for i in range(n)])).alias("shares"))
+    found = {r.best: r["count"] for r in scored.where("best >= 0").groupBy("best").count().collect()}
+    totals = [found.get(i, 0) for i in range(n)]
+    overall = [(total + 1.0) / (sum(totals) + n) for total in totals]
+
+    # Only languages that occur at a host or suffix are in its map, so these tables stay small with many languages.
+    hosts = _counted(scored, "host", "suffix").join(_counted(scored, "suffix"), "suffix", "left").drop("suffix")
     # How often texts of each language carry a declaration.
-    declarations = scored.where("declared IS NOT NULL").groupBy("declared").agg(*counted)
-    declarations = declarations.select("declared", F.array(*((own[i] + 1.0) / (totals[i] + 2.0) for i in range(n))).alias("declared_shares"))
+    joined = scored.join(broadcast_if_small(hosts), "host", "left").join(broadcast_if_small(_counted(scored, "declared")), "declared", "left")
+    known = F.arrays_zip("fits", F.array(*map(F.lit, overall)).alias("share"), F.array(*map(F.lit, totals)).alias("total"))
 
-    joined = scored.join(broadcast_if_small(hosts), "host", "left").join(broadcast_if_small(declarations), "declared", "left")
-    even = F.array(*[F.lit(1.0)] * n)
-    evidence = F.arrays_zip(
-        "fits", F.coalesce("shares", F.array(*map(F.lit, overall))).alias("prior"), F.coalesce("declared_shares", even).alias("declaration")
-    )
-    weights = joined.withColumn("logs", F.transform(evidence, lambda e: e["fits"] + F.log(e["prior"]) + F.log(e["declaration"])))
+    def log_weight(language: Column, i: Column) -> Column:
+        prior = _share("host", i, _share("suffix", i, language["share"]))
+        declaration = F.when(F.col("declared_seen").isNull(), 1.0).otherwise((_rows_in("declared", i) + 1.0) / (language["total"] + 2.0))
+        return language["fits"] + F.log(prior) + F.log(declaration)
+
+    weights = joined.withColumn("logs", F.transform(known, log_weight))
     weights = weights.withColumn("top", F.array_max("logs"))
     share = 1 / F.aggregate("logs", F.lit(0.0), lambda total, x: total + F.exp(x - F.col("top")))
     accepted = F.col("best") >= 0
