@@ -223,6 +223,26 @@ def test_chat_layouts_become_the_same_turns_and_read_back(spark):
         assert [tuple(t) for t in r.turns] == [("user", odd), ("assistant", odd)] and r.trained == odd
 
 
+def test_further_fields_and_unknown_layouts_keep_their_records(spark):
+    # Turns made up for this test.
+    said = [{"role": "user", "content": "q"}, {"role": "assistant", "content": "a"}]
+    records = [
+        {"instruction": "q", "input": "", "output": "a", "text": "q a"},
+        {"messages": said, "prompt": "q"},
+        {"system": "s", "prompt": "q", "completion": "a"},
+        {"system": "s", "messages": [{"role": "system", "content": "s"}, *said]},
+        {"other": 1},
+        {"messages": []},
+    ]
+    rows = spark.createDataFrame([(i, 0, json.dumps(r)) for i, r in enumerate(records)], "conv_id int, turn int, record string")
+    turns = {}
+    for r in chat.canonical_turns(rows.withColumn("record", F.parse_json("record"))).orderBy("conv_id", "part").collect():
+        turns.setdefault(r.conv_id, []).append((r.role, r.text, r.unmapped))
+    pair = [("user", "q", False), ("assistant", "a", False)]
+    system = [("system", "s", False), *pair]
+    assert turns == {0: pair, 1: pair, 2: system, 3: system, 4: [("", '{"other":1}', True)], 5: [("", '{"messages":[]}', True)]}
+
+
 def test_fingerprints_estimate_merge_and_agree(spark):
     a, b = " ".join(f"a{i}" for i in range(900)), " ".join(f"a{i}" for i in range(300, 1200))
     row = spark.createDataFrame([(a, b, None, "")], "a string, b string, n string, e string")

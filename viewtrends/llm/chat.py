@@ -1,7 +1,7 @@
 """Bring chat records of different layouts into one training format.
 
-A record's layout is recognised by the fingerprint of its nested field paths.
-Each known fingerprint selects a declarative mapping to turns (role and text).
+A record's layout is the fullest known one whose nested field paths it holds.
+The layout's fingerprint selects a declarative mapping to turns (role and text).
 Turns are written between marks; anything in a text that reads like a mark or
 another model's control string is escaped, and reading back undoes that.
 """
@@ -30,9 +30,8 @@ def _pair(prompt: str, answer: str) -> str:
     return _PAIR.format(_FIELD.format(prompt), _FIELD.format(answer))
 
 
-# Field paths of each layout and the SQL that makes turns of it.
+# Field paths of each layout and the SQL that makes turns of it.  Of layouts with as many paths, the first counts.
 LAYOUTS: dict[tuple[str, ...], str] = {
-    ("role", "text"): f"array(named_struct('role', {_FIELD.format('role')}, 'text', {_FIELD.format('text')}))",
     ("messages[0].content", "messages[0].role"): _LIST.format("messages", "role", "content"),
     ("conversations[0].from", "conversations[0].value"): _LIST.format("conversations", "from", "value"),
     ("completion", "prompt"): _pair("prompt", "completion"),
@@ -42,34 +41,45 @@ LAYOUTS: dict[tuple[str, ...], str] = {
         f"concat_ws('\\n\\n', {_FIELD.format('instruction')}, nullif({_FIELD.format('input')}, ''))", _FIELD.format("output")
     ),
     ("answer", "question"): _pair("question", "answer"),
+    ("role", "text"): f"array(named_struct('role', {_FIELD.format('role')}, 'text', {_FIELD.format('text')}))",
 }
 _PATHS = sorted({path for paths in LAYOUTS for path in paths})
+# Beside the fields of any layout, one of these can hold the system's turn.
+_SYSTEM = f"coalesce({_FIELD.format('system')}, {_FIELD.format('system_prompt')})"
 
 
-def _fingerprint(paths: Column) -> Column:
-    return F.xxhash64(F.array_join(paths, ","))
+def _fingerprint(paths: tuple[str, ...]) -> Column:
+    return F.xxhash64(F.lit(",".join(paths)))
 
 
 def with_layout(records: DataFrame) -> DataFrame:
-    """``records`` with ``layout``: the fingerprint of the known field paths
-    that its variant column ``record`` holds, null values included."""
-    present = [F.when(F.expr(f"variant_get(record, '$.{path}', 'variant') IS NOT NULL"), F.lit(path)) for path in _PATHS]
-    return records.withColumn("layout", _fingerprint(F.array_compact(F.array(*present))))
+    """``records`` with ``layout``: the fingerprint of the fullest layout whose
+    field paths its variant column ``record`` holds, null values included.
+    Further fields do not matter; null if there is no such layout."""
+    present = {path: F.expr(f"variant_get(record, '$.{path}', 'variant') IS NOT NULL") for path in _PATHS}
+    fullest = sorted(LAYOUTS, key=len, reverse=True)
+    return records.withColumn("layout", F.coalesce(*(F.when(reduce(Column.__and__, [present[p] for p in paths]), _fingerprint(paths)) for paths in fullest)))
 
 
 def canonical_turns(records: DataFrame) -> DataFrame:
-    """Turns (``conv_id``, ``turn``, ``part``, ``role``, ``text``) of records
-    (``conv_id``, ``turn``, ``record``).  A record is one turn or a whole
-    conversation; ``part`` numbers the turns within it.  Null roles and texts
-    become empty.  A record whose fingerprint is unknown has no turns;
-    ``with_layout`` shows which those are."""
+    """Turns (``conv_id``, ``turn``, ``part``, ``role``, ``text``,
+    ``unmapped``) of records (``conv_id``, ``turn``, ``record``).  A record is
+    one turn or a whole conversation; ``part`` numbers the turns within it.
+    Null roles and texts become empty.  A system field beside the turns comes
+    first, unless they hold it already.  A record of no known layout is one
+    row that is marked ``unmapped`` and has the whole record as its text."""
     turns = reduce(
-        lambda rest, layout: F.when(F.col("layout") == _fingerprint(F.array(*map(F.lit, layout[0]))), F.expr(layout[1])).otherwise(rest),
+        lambda rest, layout: F.when(F.col("layout") == _fingerprint(layout[0]), F.expr(layout[1])).otherwise(rest),
         LAYOUTS.items(),
         F.lit(None),
     )
-    return with_layout(records.select("conv_id", "turn", "record")).select("conv_id", "turn", F.posexplode(turns).alias("part", "said")).select(
-        "conv_id", "turn", "part", F.coalesce("said.role", F.lit("")).alias("role"), F.coalesce("said.text", F.lit("")).alias("text")
+    read = with_layout(records.select("conv_id", "turn", "record")).select("conv_id", "turn", "record", turns.alias("turns"), F.expr(_SYSTEM).alias("system"))
+    system = F.struct(F.lit("system").alias("role"), F.col("system").alias("text"))
+    missing = (F.col("system") != "") & ~F.exists("turns", lambda t: t.eqNullSafe(system))
+    said = F.when(missing, F.concat(F.array(system), F.col("turns"))).otherwise(F.col("turns"))
+    whole = F.array(F.struct(F.lit("").alias("role"), F.to_json("record").alias("text")))
+    return read.select("conv_id", "turn", F.col("turns").isNull().alias("unmapped"), F.posexplode(F.coalesce(said, whole)).alias("part", "said")).select(
+        "conv_id", "turn", "part", F.coalesce("said.role", F.lit("")).alias("role"), F.coalesce("said.text", F.lit("")).alias("text"), "unmapped"
     )
 
 
@@ -88,8 +98,11 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
     Turns are in order of turn and part, then role and text where these are
     equal; repeated turns stay.  Texts are marked and escaped row by row, and
-    gathered inside each task before they are exchanged.
+    gathered inside each task before they are exchanged.  Rows marked
+    ``unmapped`` are no turns and are left out.
     """
+    if "unmapped" in turns.columns:
+        turns = turns.where(~F.col("unmapped"))
     head = F.concat(F.lit(TURN), escape(F.col("role")), F.lit(TEXT))
     body = escape(F.col("text"))
     trained = F.col("role") == "assistant"
