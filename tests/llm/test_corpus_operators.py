@@ -6,6 +6,7 @@ import json
 import os
 import random
 import re
+import textwrap
 from itertools import combinations
 
 import numpy as np
@@ -321,3 +322,13 @@ def test_license_families_and_unknown(docs, nothing):
     assert [f[2] for f in found] == list(licenses.TEMPLATES) and {f[1] for f in found} == {1}
     assert [f[2] for f in licenses.find_notices(["Licensed under the Data Licence of Foo Press."], model)] == [licenses.UNKNOWN]
     assert licenses.license_notices(docs, model).count() == 0 and licenses.license_notices(nothing, model).count() == 0
+
+
+def test_wrapped_notices_are_one_row_of_the_right_family():
+    model = licenses.fit_licenses([_prose(i, 12) for i in range(2_000)])
+    for family, notices in licenses.TEMPLATES.items():
+        for notice in notices:
+            for width in (30, 45, 72):
+                lines = textwrap.wrap(notice, width)
+                text = "/*\n * " + "\n * ".join(lines) + "\n */\n\n" + _prose(1)
+                assert [f[:3] for f in licenses.find_notices([text], model)] == [(0, 1, family)], (notice, width)

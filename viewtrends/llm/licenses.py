@@ -1,7 +1,8 @@
 """Find licence notices in texts and name their licence family.
 
 A logistic regression over the word pairs and triples of the templates below
-classifies each line.  It is trained here, on altered templates and on lines of
+classifies each notice: a line, or the lines of a paragraph over which it is
+wrapped, without comment marks.  It is trained here, on altered templates and on lines of
 the collection itself.  A prediction stands if the line also shares enough words with a template of that family.
 Lines that read like a licence but fit no family are reported as ``unknown``.
 """
@@ -77,6 +78,10 @@ _VARIANTS = 60  # altered copies of each template to learn from
 _STEPS, _RATE, _DECAY = 400, 4.0, 2e-4
 _SHARED_WORDS = 0.6  # share of a line's words, or of a template's, that the other must hold
 
+# Between two lines: the end of a sentence, or a line without words.
+_ENDED = re.compile(rb"[.!?][\"')*/\s]*\n(?=[^A-Za-z0-9\x80-\xff]*[A-Z\x80-\xff])|\n[^A-Za-z0-9\x80-\xff\n]*\n")
+_WIDEST = 200  # bytes of a line that is wrapped at a fixed width; a longer one is a paragraph of its own
+_COMMENT = re.compile(rb"(?m)^[ \t]*(?://+|/?\*+/?|#+|--+|;+|%+|>+)?[ \t]*")
 _MARKS = bytes(b if chr(b).isalnum() or b >= 128 else 32 for b in range(256))
 
 
@@ -176,7 +181,7 @@ def similarity(family: str, line: str) -> float:
 
 
 def find_notices(texts: Sequence[str], model: LicenseModel) -> Iterator[tuple[int, int, str, float, str]]:
-    """Text, line number, family, probability and line of every notice."""
+    """Text, number of the first line, family, probability and words of every notice."""
     telling = model.telling()
     maybe = np.zeros(1 << 16, dtype=bool)
     maybe[(telling >> np.uint64(48)).astype(np.int64)] = True
@@ -187,32 +192,54 @@ def find_notices(texts: Sequence[str], model: LicenseModel) -> Iterator[tuple[in
         at = np.flatnonzero(maybe[(pairs >> np.uint64(48)).astype(np.int64)])
         at = at[np.isin(pairs[at], telling)]
         begins = np.cumsum([0, *(len(e) + 1 for e in encoded[a:b])])
-        found: dict[tuple[int, int], None] = {}
+        found: dict[int, set[int]] = {}
         for word in at:
             text = int(np.searchsorted(first, word, side="right")) - 1
-            found[text, encoded[a + text].rfind(b"\n", 0, int(starts[word] - begins[text]) + 1) + 1] = None
+            for own in range(word, min(word + 2, first[text + 1])):  # a pair can stand across a line end
+                found.setdefault(text, set()).add(encoded[a + text].rfind(b"\n", 0, int(starts[own] - begins[text]) + 1) + 1)
         if not found:
             continue
-        lines = [_line(encoded[a + text], start) for text, start in found]
-        for (text, start), line, p in zip(found, lines, model.probabilities(lines)):
+        spans = [(text, start, end) for text, lines in found.items() for start, end in _wrapped(encoded[a + text], sorted(lines))]
+        notices = [_unwrapped(encoded[a + text][start:end]) for text, start, end in spans]
+        before = None  # text and end of the notice before
+        for (text, start, end), notice, p in zip(spans, notices, model.probabilities(notices)):
             kind = int(p.argmax())
             if not kind:
                 continue
-            family, shown = model.classes[kind], line.decode("utf-8", "replace")
+            family, shown = model.classes[kind], notice.decode("utf-8", "replace")
             if p[kind] < model.surest or similarity(family, shown) < _SHARED_WORDS:
                 family = UNKNOWN
-            yield a + text, encoded[a + text].count(b"\n", 0, start), family, float(p[kind]), shown
+            goes_on = family == UNKNOWN and before == (text, start - 1)
+            before = text, end
+            if not goes_on:
+                yield a + text, encoded[a + text].count(b"\n", 0, start), family, float(p[kind]), shown
 
 
-def _line(text: bytes, start: int) -> bytes:
-    end = text.find(b"\n", start)
-    return text[start : end if end >= 0 else len(text)]
+def _wrapped(text: bytes, lines: Sequence[int]) -> list[tuple[int, int]]:
+    """Start and end of each run of the lines that begin at ``lines``, where no
+    sentence or paragraph ends in between."""
+    spans: list[tuple[int, int]] = []
+    last = 0
+    for start in lines:
+        end = text.find(b"\n", start)
+        end = end if end >= 0 else len(text)
+        if spans and text.find(b"\n", last) - last <= _WIDEST and not _ENDED.search(text, last, start + 10):
+            spans[-1] = spans[-1][0], end
+        else:
+            spans.append((start, end))
+        last = start
+    return spans
+
+
+def _unwrapped(notice: bytes) -> bytes:
+    """A single line as it is; several as one, without comment marks."""
+    return b" ".join(_COMMENT.sub(b"", notice).split()) if b"\n" in notice else notice
 
 
 def license_notices(docs: DataFrame, model: LicenseModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per notice: the id of its text, ``line`` (number from 0),
+    """One row per notice: the id of its text, ``line`` (its first, from 0),
     ``family``, ``probability`` of the model's own prediction and ``notice``
-    (the whole line).  Null and empty texts have none; a repeated line is told
+    (the whole line, or its lines joined).  Null and empty texts have none; a repeated line is told
     each time."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
