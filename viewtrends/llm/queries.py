@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtrends.llm import bpe, decontaminate, html_text, jaccard, language, licenses, secret_scan, sharding
+from viewtrends.llm import bpe, decontaminate, html_text, jaccard, language, licenses, mixing, secret_scan, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +60,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     for the host, and the delivered label for the declared language."""
     docs = _table(spark, folder, "documents")
     return language.identify_languages(docs, language.fit_from(docs), declared_col="lang", address_col="source")
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All words shared among the sources by the weights 5, 2 and 1."""
+    return mixing.mix_sources(_table(spark, folder, "documents"), weights=(5, 2, 1), most=3)
