@@ -32,8 +32,10 @@ def _canon(v):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, dt.date):
         return v.isoformat()
-    if isinstance(v, bool):
-        return v
+    if isinstance(v, dict):  # a struct, which Spark gives as a tuple
+        return tuple(_canon(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_canon(x) for x in v)
     return v
 
 

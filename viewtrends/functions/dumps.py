@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DUMP_NAME_PATTERN = r"^pagecounts-[0-9]{8}-[0-9]{6}(\.gz)?$"
+DUMP_PREFIX = "pagecounts-"
+TOTALS_PREFIX = "projectcounts-"  # files of the same stamps with one total per project
+STAMP_PATTERN = r"[0-9]{8}-[0-9]{6}(\.gz)?\z"
 # An optional sign and digits, nothing else.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
@@ -22,22 +24,20 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def file_stamp(file_name) -> Column:
+def file_stamp(file_name, prefix: str = DUMP_PREFIX) -> Column:
     """The hour stamp of a dump file name as a zone-less timestamp, or null
-    when the name is not a dump file or its stamp is not a real time."""
+    when the name is not a dump file or its stamp is not a real time.
+    ``prefix`` tells files of another kind, stamped alike."""
     f = _col(file_name)
+    shift = len(prefix)
 
     def part(pos: int, length: int) -> Column:
-        return F.substring(f, pos, length).try_cast("int")
+        return F.substring(f, shift + pos, length).try_cast("int")
 
     stamp = F.try_make_timestamp_ntz(
-        part(12, 4), part(16, 2), part(18, 2), part(21, 2), part(23, 2), part(25, 2)
+        part(1, 4), part(5, 2), part(7, 2), part(10, 2), part(12, 2), part(14, 2)
     )
-    return F.when(f.rlike(DUMP_NAME_PATTERN), stamp)
-
-
-def is_dump_file(file_name) -> Column:
-    return file_stamp(file_name).isNotNull()
+    return F.when(f.rlike(f"^{prefix}{STAMP_PATTERN}"), stamp)
 
 
 def line_fields(line) -> Column:
@@ -57,11 +57,6 @@ def line_count(line) -> Column:
     return integer_field(F.get(line_fields(line), 2))
 
 
-def is_good_line(line) -> Column:
-    """At least three fields and an integer count within 64 bits."""
-    return (F.size(line_fields(line)) >= 3) & line_count(line).isNotNull()
-
-
 def bad_line_reason(line) -> Column:
     """Why a line is bad, or null for a good line."""
     return (

@@ -97,6 +97,18 @@ def title_label(name, blocklist=REPORT_BLOCKLIST, min_length=MIN_REPORT_TITLE_LE
     return F.when(title_ok & label_ok, label)
 
 
+def page_of_title(name) -> Column:
+    """The page that a title stands for, whatever its spelling: ``%`` and two
+    hex digits become that byte, then spaces become ``_``.  A title whose bytes
+    would not be UTF-8 stays as it is."""
+    name = _col(name)
+    pieces = F.regexp_extract_all(name, F.lit("[^%]+|%[0-9A-Fa-f]{2}|%"), F.lit(0))
+    escaped = lambda piece: piece.startswith("%") & (F.length(piece) == 3)
+    as_hex = F.transform(pieces, lambda piece: F.when(escaped(piece), F.substring(piece, 2, 2)).otherwise(F.hex(piece.cast("binary"))))
+    decoded = F.when(name.contains("%"), F.unhex(F.array_join(as_hex, "")).cast("string")).otherwise(name)
+    return F.when(F.is_valid_utf8(decoded), F.translate(decoded, " ", "_")).otherwise(name)
+
+
 def clean_titles(df, name_col: str = "name", label_col: str = "label"):
     """Keep the rows whose title survives the report cleaning, with its
     label in ``label_col``."""

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtrends.functions.titles import is_article
+from viewtrends.functions.titles import is_article, page_of_title
 from viewtrends.operators.deliveries import with_day_and_hour
+from viewtrends.operators.sizing import broadcast_if_small
 from viewtrends.operators.traffic import last_project_count
 from viewtrends.schemas import DAILY_COLUMNS, HOUR_COLUMNS, HOURS
 
@@ -291,3 +292,66 @@ def join_totals_hourly(totals: DataFrame, hourly: DataFrame) -> DataFrame:
     full outer join keeping one copy of the keys); the step-by-step form of
     :func:`hourly_pivot`, which computes both in one aggregation."""
     return totals.join(hourly, ["date_time", "name"], "full").select(*DAILY_COLUMNS)
+
+
+def title_hour_counts(kept: DataFrame) -> DataFrame:
+    """Per day and title its kept views, and ``counts``: an entry (hour,
+    project, n_view) for every kept line, in that order, repeated lines
+    included.
+
+    Equal lines are counted first, by all their fields, so a popular title is
+    dealt over many tasks and its list is gathered from distinct entries; the
+    repeats are written out only in the finished list.
+    """
+    lines = with_day_and_hour(kept).groupBy("date_time", "name", "hour", "project", "n_view").agg(F.count(F.lit(1)).cast("int").alias("lines"))
+    entry = F.struct("hour", "project", "n_view", "lines")
+    titles = lines.groupBy("date_time", "name").agg(
+        F.sum(F.col("n_view") * F.col("lines")).cast("bigint").alias("n_view"), F.sort_array(F.collect_list(entry)).alias("entries")
+    )
+    repeated = F.transform("entries", lambda e: F.array_repeat(F.struct(e["hour"].alias("hour"), e["project"].alias("project"), e["n_view"].alias("n_view")), e["lines"]))
+    return titles.select("date_time", "name", "n_view", F.flatten(repeated).alias("counts"))
+
+
+def merge_title_spellings(daily: DataFrame) -> DataFrame:
+    """Daily rows with percent-encoded, raw and spaced spellings of a title
+    merged into one row, named for the page (:func:`page_of_title`).  Views are
+    summed, nulls as 0; ``spellings`` counts the merged rows of the day."""
+    sums = [F.sum(F.coalesce(F.col(c), F.lit(0))).cast("bigint").alias(c) for c in ("n_view", *HOUR_COLUMNS)]
+    merged = daily.groupBy("date_time", page_of_title("name").alias("name")).agg(*sums, F.count(F.lit(1)).alias("spellings"))
+    return merged.select(*DAILY_COLUMNS, "spellings")
+
+
+def title_histories(daily: DataFrame) -> DataFrame:
+    """Per title its views over all days (nulls as 0), the day with most (the
+    earliest if tied) and ``history``: date and views of every stored row, in
+    order of date.  A title has at most one row a day, so a history is no longer
+    than the calendar."""
+    views = F.coalesce(F.col("n_view"), F.lit(0))
+    by_views = F.struct(views, -F.datediff("date_time", F.lit("1970-01-01").cast("date")))
+    return daily.groupBy("name").agg(
+        F.sum(views).cast("bigint").alias("n_view"),
+        F.max_by("date_time", by_views).alias("peak_day"),
+        F.sort_array(F.collect_list(F.struct("date_time", views.alias("n_view")))).alias("history"),
+    )
+
+
+def reconcile_daily(stored: DataFrame, built: DataFrame) -> DataFrame:
+    """What differs between the stored daily table and rows built from files,
+    on the days that the files reach.
+
+    ``status`` is ``missing`` for a title that only the files give,
+    ``unsupported`` for one that only the table holds, and ``changed`` where
+    both have a row but not the same values; then ``changed_hours`` counts the
+    hours that differ.  Null equals only null.  ``built`` is read twice.
+    """
+    days = broadcast_if_small(built.select("date_time").distinct())
+    stored = stored.join(days, "date_time", "left_semi")
+    values = F.struct("n_view", *HOUR_COLUMNS)
+    sides = [rows.select("date_time", "name", values.alias(side)) for side, rows in (("stored", stored), ("built", built))]
+    both = sides[0].join(sides[1], ["date_time", "name"], "full")
+    changed = sum((~F.col(f"stored.{c}").eqNullSafe(F.col(f"built.{c}"))).cast("int") for c in HOUR_COLUMNS)
+    status = F.when(F.col("stored").isNull(), "missing").when(F.col("built").isNull(), "unsupported").otherwise("changed")
+    return both.where(~F.col("stored").eqNullSafe(F.col("built"))).select(
+        "date_time", "name", status.alias("status"), F.col("stored.n_view").alias("stored_n_view"), F.col("built.n_view").alias("built_n_view"),
+        F.when(F.col("stored").isNotNull() & F.col("built").isNotNull(), changed).alias("changed_hours"),
+    )

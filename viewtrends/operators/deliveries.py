@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtrends.functions.dumps import (
+    DUMP_PREFIX,
     VIEW_THRESHOLD,
     bad_line_reason,
     file_stamp,
@@ -46,14 +47,15 @@ def dump_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("ts", file_stamp("file_name")).where(F.col("ts").isNotNull())
 
 
-def counted_dump_lines(lines: DataFrame) -> DataFrame:
-    """Lines of the latest delivery of every dump file, with ``ts``.
+def counted_dump_lines(lines: DataFrame, prefix: str = DUMP_PREFIX) -> DataFrame:
+    """Lines of the latest delivery of every dump file (or other stamped file
+    whose name begins with ``prefix``), with ``ts``.
 
     File names are checked and their stamps parsed once per file, on the
     small table of latest deliveries, which then joins the lines as a
     broadcast: the lines are neither shuffled nor parsed for their file.
     """
-    files = latest_delivery_times(lines).withColumn("ts", file_stamp("file_name")).where(F.col("ts").isNotNull())
+    files = latest_delivery_times(lines).withColumn("ts", file_stamp("file_name", prefix)).where(F.col("ts").isNotNull())
     return lines.join(broadcast_if_small(files), DELIVERY_KEY, "inner")
 
 

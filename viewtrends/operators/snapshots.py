@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtrends.functions.formats import CSV_OPTIONS, MIN_LABELLED_ANGLE, integer_measure, thousands
+from viewtrends.functions.formats import CSV_OPTIONS, MIN_LABELLED_ANGLE, format_measure, integer_measure
 from viewtrends.operators import insights
 from viewtrends.schemas import MODE_DAILY
 
@@ -155,10 +155,9 @@ def format_report_labels(lines: DataFrame) -> DataFrame:
     """Hover text of every data line: ``Label: 1,234`` for totals files,
     ``5h: 1,234`` for hourly series and ``5: 1,234`` for daily series."""
     rows = report_rows(lines)
-    measure = thousands("measure")
     text = (
-        F.when(F.col("kind") == "piechart", F.concat(F.col("label"), F.lit(": "), measure))
-        .when(F.col("mode") == MODE_DAILY, F.concat(F.col("bucket_text"), F.lit("h: "), measure))
-        .otherwise(F.concat(F.col("bucket_text"), F.lit(": "), measure))
+        F.when(F.col("kind") == "piechart", format_measure("label", "measure"))
+        .when(F.col("mode") == MODE_DAILY, format_measure("bucket_text", "measure", "h"))
+        .otherwise(format_measure("bucket_text", "measure"))
     )
     return rows.select("path", "line_no", text.alias("text"))

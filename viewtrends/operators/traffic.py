@@ -14,8 +14,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtrends.functions.dumps import VIEW_THRESHOLD, file_stamp
+from viewtrends.functions.dumps import TOTALS_PREFIX, VIEW_THRESHOLD, file_stamp
+from viewtrends.functions.titles import title_label
+from viewtrends.operators.deliveries import counted_dump_lines, kept_observations, latest_delivery_times, observations, parse_lines
 from viewtrends.operators.ranking import top_k
+from viewtrends.operators.reports import REPORT_CANDIDATES, REPORT_PAGES
+from viewtrends.operators.rolling import rolling_top
+from viewtrends.operators.sizing import broadcast_if_small, materialize
 
 
 def _kept(n_view_col: str = "n_view", threshold: int = VIEW_THRESHOLD):
@@ -260,3 +265,49 @@ def hourly_view_spikes(
     )
     ranked = top_k(scored.where(F.col("n_view") >= min_views), ["hour_start"], [F.desc("spike"), F.asc("name")], k)
     return ranked.select("hour_start", F.col("rank").cast("int").alias("rank"), "name", "n_view", "prior_avg", "spike")
+
+
+def last_24_hours_report(lines: DataFrame, k: int = REPORT_PAGES, candidates: int = REPORT_CANDIDATES) -> DataFrame:
+    """For every hour with a dump file, the ``k`` clean pages with most kept
+    views in the 24 hours that end with it.  As in the other reports, the
+    ``candidates`` largest titles are cut first, then labelled and cleaned.
+
+    Lines are summed per title and hour once; of these sums, only those of
+    titles that can reach an hour's top are spread over the hours they count
+    for (:mod:`viewtrends.operators.rolling`).
+    """
+    epoch, hours = F.lit("1970-01-01").cast("date"), 24
+    slot = F.datediff(F.to_date("ts"), epoch) * hours + F.hour("ts")
+    files = latest_delivery_times(lines).select(file_stamp("file_name").alias("ts")).where(F.col("ts").isNotNull())
+    kept = kept_observations(observations(lines))
+    rows = materialize(kept.groupBy(slot.alias("slot"), "name").agg(F.sum("n_view").cast("bigint").alias("n")))
+    top = rolling_top(rows, files.select(slot.alias("slot")).distinct(), hours, candidates)
+    labelled = top.withColumn("label", title_label("name")).where(F.col("label").isNotNull()).withColumnRenamed("rank", "candidate")
+    day = F.date_add(epoch, F.floor(F.col("slot") / hours).cast("int")).cast("timestamp_ntz")
+    return top_k(labelled, ["slot"], [F.asc("candidate")], k).select(
+        (day + F.make_dt_interval(hours=F.pmod("slot", F.lit(hours)).cast("int"))).cast("timestamp_ntz").alias("hour_start"),
+        F.col("rank").cast("int").alias("rank"), "name", "label", "n_view",
+    )
+
+
+def project_total_check(lines: DataFrame) -> DataFrame:
+    """Each hour's published views of a project beside the views that the
+    hour's page lines add up to.
+
+    Totals come from the latest deliveries of ``projectcounts`` files; a
+    repeated line counts once.  ``has_dump`` tells whether the hour has a page
+    file at all; ``lost_views`` is what the page lines lack, or less than 0.
+    """
+    totals_files = lines.where(F.col("file_name").startswith(TOTALS_PREFIX))
+    totals = parse_lines(counted_dump_lines(totals_files, TOTALS_PREFIX))
+    hour = F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour_start")
+    published = totals.groupBy(hour, "project").agg(F.max("n_view").alias("published_views"))
+    counted = observations(lines).groupBy(hour, "project").agg(F.sum("n_view").cast("bigint").alias("counted_views"))
+    files = latest_delivery_times(lines).select(file_stamp("file_name").alias("ts")).where(F.col("ts").isNotNull())
+    dumps = broadcast_if_small(files.select(hour).distinct().withColumn("has_dump", F.lit(True)))
+    checked = published.join(counted, ["hour_start", "project"], "left").join(dumps, "hour_start", "left")
+    views = F.coalesce(F.col("counted_views"), F.lit(0))
+    return checked.select(
+        "hour_start", "project", "published_views", views.alias("counted_views"),
+        F.coalesce("has_dump", F.lit(False)).alias("has_dump"), (F.col("published_views") - views).alias("lost_views"),
+    )

@@ -20,14 +20,16 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtrends.functions.formats import day_lag
+from viewtrends.functions.formats import date_spine, day_lag
 from viewtrends.functions.titles import is_article
 from viewtrends.operators.ranking import rank_all, top_k
-from viewtrends.operators.sizing import bounded_broadcast
+from viewtrends.operators.rolling import rolling_top
+from viewtrends.operators.sizing import bounded_broadcast, broadcast_if_small, materialize
 from viewtrends.schemas import LAG_COLUMNS, LAGS, TRAILING_COLUMNS
 
 LOOKBACK_DAYS = 30
 TOP_PAGES = 100
+SAME_CORRELATION = 1e-9  # correlations closer than this count as equal
 
 
 def _date(value) -> Column:
@@ -130,12 +132,18 @@ def rolling_trailing_totals(daily: DataFrame, start, end, lookback_days: int = L
 
 
 def approx_trailing_top_pages(daily: DataFrame, start, end, lookback_days: int = LOOKBACK_DAYS, k: int = TOP_PAGES) -> DataFrame:
-    """Top ``k`` titles per anchor by window total in one pass over the
-    history, without day cells.  The totals it returns are exact, which is
-    within any error budget; the saving is that no cell is built."""
-    totals = anchor_totals(daily, start, end, lookback_days)
-    ranked = top_k(totals, ["date_time"], [F.desc("n_view"), F.asc("name")], k)
-    return ranked.select("date_time", "name", F.col("n_view").cast("double").alias("n_view"))
+    """Top ``k`` titles per anchor by window total, without day cells.
+
+    Titles that cannot reach any anchor's top are left out before their rows
+    are spread over the anchors (:mod:`viewtrends.operators.rolling`), and
+    these are nearly all.  The totals are exact, which is within any error
+    budget.
+    """
+    epoch = F.lit("1970-01-01").cast("date")
+    rows = window_rows(daily, start, end, lookback_days).select(F.datediff("date_time", epoch).alias("slot"), "name", "n")
+    anchors = date_spine(daily.sparkSession, str(start), str(end)).select(F.datediff("date_time", epoch).alias("slot"))
+    top = rolling_top(rows, anchors, lookback_days + 1, k)
+    return top.select(F.date_add(epoch, F.col("slot")).alias("date_time"), "name", F.col("n_view").cast("double").alias("n_view"))
 
 
 # Stored trailing table -------------------------------------------------------------
@@ -257,3 +265,29 @@ def trailing_peak_day(trailing: DataFrame) -> DataFrame:
         low["i"].cast("int").alias("low_lag"),
         low["v"].cast("bigint").alias("low_views"),
     )
+
+
+def related_trending_pages(trailing: DataFrame) -> DataFrame:
+    """For every page of an anchor, the page of that anchor whose day cells
+    correlate best with its own (``related``; of equals the first by name) and
+    the correlation.  Pages with the same views every day take no part.
+
+    Each page's cells are brought to mean 0 and length 1, so the correlation of
+    two pages is the sum of 30 products.  Only the best value of each page
+    leaves a task; the pairs are computed again to name the page that has it,
+    which is cheaper than passing them on.  An anchor holds the pages of one
+    top list, which bounds its pairs.
+    """
+    cells = [F.coalesce(F.col(c), F.lit(0)).cast("double") for c in LAG_COLUMNS]
+    rows = dedupe_trailing(trailing).where(F.least(*cells) < F.greatest(*cells))
+    mean = sum(cells) / LAGS
+    rows = rows.select("date_time", "name", *[(cell - mean).alias(c) for cell, c in zip(cells, LAG_COLUMNS)])
+    length = F.sqrt(sum(F.col(c) * F.col(c) for c in LAG_COLUMNS))
+    pages = materialize(rows.select("date_time", "name", *[(F.col(c) / length).alias(c) for c in LAG_COLUMNS]))
+    others = pages.select("date_time", F.col("name").alias("related"), *[F.col(c).alias(f"other_{c}") for c in LAG_COLUMNS])
+    product = sum(F.col(c) * F.col(f"other_{c}") for c in LAG_COLUMNS)
+    pairs = pages.join(broadcast_if_small(others), "date_time").where(F.col("name") != F.col("related"))
+    pairs = pairs.select("date_time", "name", "related", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), product)).alias("correlation"))
+    best = pairs.groupBy("date_time", "name").agg(F.max("correlation").alias("best"))
+    named = pairs.join(broadcast_if_small(best), ["date_time", "name"]).where(F.col("correlation") >= F.col("best") - SAME_CORRELATION)
+    return named.groupBy("date_time", "name").agg(F.min("related").alias("related"), F.max("best").alias("correlation"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtrends import schemas
-from viewtrends.functions.dumps import file_stamp
+from viewtrends.functions.dumps import DUMP_PREFIX, file_stamp
 from viewtrends.operators import daily as daily_ops
 from viewtrends.operators import deliveries, reports, trailing
 from viewtrends.operators.sizing import materialize
@@ -23,9 +23,6 @@ from viewtrends.plans import storage
 from viewtrends.sources.snapshots import write_report_snapshots
 
 
-DUMP_PREFIX = "pagecounts-"  # before the stamp in a dump file's name
-
-
 def _as_date(value) -> dt.date:
     if isinstance(value, dt.datetime):
         return value.date()
@@ -170,12 +167,17 @@ def refresh_after_late_files(
 
 def repair_daily_store(spark: SparkSession, daily_path: str) -> DataFrame:
     """Give null hour cells the value 0, rewriting only the partitions that
-    held a null cell.  Returns the repaired store."""
-    stored = storage.read_daily_store(spark, daily_path)
-    dates = [r["date_time"] for r in stored.where(daily_ops.has_null_cell()).select("date_time").distinct().collect()]
-    if dates:
-        fixed = daily_ops.repair_daily_cells(stored.where(F.col("date_time").isin(dates)))
-        storage.replace_partitions(spark, fixed, daily_path, schemas.DAILY, dates, present=set(dates), reads_target=False)
+    held a null cell.  Rows that are kept beside the store for a refresh to
+    bring back are repaired as well.  Returns the repaired store."""
+    for path in (daily_path, storage.without_files(daily_path)):
+        if path != daily_path and not storage.store_exists(spark, path):
+            continue
+        stored = storage.read_daily_store(spark, path)
+        # A row without a name only marks its date.
+        broken = stored.where(daily_ops.has_null_cell() & F.col("name").isNotNull())
+        if dates := [r["date_time"] for r in broken.select("date_time").distinct().collect()]:
+            fixed = daily_ops.repair_daily_cells(stored.where(F.col("date_time").isin(dates)))
+            storage.replace_partitions(spark, fixed, path, schemas.DAILY, dates, present=set(dates), reads_target=False)
     return storage.read_daily_store(spark, daily_path)
 
 
@@ -212,3 +214,51 @@ def publish_report(daily: DataFrame, trailing_table: DataFrame, root: str, date)
         parts += [rows.select(F.lit(mode).alias("mode"), F.lit(kind).alias("kind"), "*") for kind, rows in (("piechart", totals), ("linechart", series))]
     place = F.row_number().over(Window.partitionBy("mode", "kind").orderBy("rank", "bucket"))
     return reduce(DataFrame.unionByName, parts).select("mode", "kind", place.alias("position"), "rank", "bucket", "label", "measure")
+
+
+def reconcile_with_files(lines: DataFrame, daily: DataFrame) -> DataFrame:
+    """What loading ``lines`` would add to or change in the daily table, and
+    what the table holds without any file's support; nothing is written."""
+    return daily_ops.reconcile_daily(daily, materialize(build_daily_rows(lines)))
+
+
+def rebuild_trend_tables(spark: SparkSession, lines: DataFrame, database: str, location: str, start, end) -> DataFrame:
+    """Load both trend tables of ``database`` from all delivered files and list
+    what a reader of their names then finds: ``table_name, date_time, titles,
+    n_view``.
+
+    The tables are created under ``location`` if absent.  Daily rows are
+    upserted; the trailing rows of every anchor from ``start`` to ``end``
+    replace the anchor's partition.  A rerun changes nothing.
+    """
+    daily, trailing_table = storage.DAILY_TABLE, storage.TRAILING_TABLE
+    storage.create_trend_tables(spark, database, location)
+    root = location.rstrip("/")
+    ingest_daily_trends(spark, lines, f"{root}/{daily}", table=f"{database}.{daily}")
+    backfill_trailing_trends(
+        spark, spark.table(f"{database}.{daily}"), f"{root}/{trailing_table}", start, end, table=f"{database}.{trailing_table}"
+    )
+    found = [
+        spark.table(f"{database}.{name}").groupBy(F.lit(name).alias("table_name"), "date_time").agg(
+            F.count(F.lit(1)).alias("titles"), F.sum("n_view").cast("bigint").alias("n_view")
+        )
+        for name in (daily, trailing_table)
+    ]
+    return found[0].unionByName(found[1])
+
+
+def publish_reports_from_dumps(spark: SparkSession, lines: DataFrame, root: str, start, end) -> str:
+    """From delivered files to published reports: load the daily store, rank
+    the trailing month of every anchor from ``start`` to ``end``, and write the
+    report files of every date.
+
+    Everything lies under ``root``: ``daily`` (which may hold rows already),
+    ``trailing``, ``bad_lines`` and ``reports``, whose path is returned.  Each
+    step replaces what it wrote before, so a run that stopped is simply started
+    again.
+    """
+    root = root.rstrip("/")
+    daily = ingest_daily_trends(spark, lines, f"{root}/daily", quarantine_path=f"{root}/bad_lines")
+    backfill_trailing_trends(spark, daily, f"{root}/trailing", start, end)
+    export_report_snapshots(daily, storage.read_trailing_store(spark, f"{root}/trailing"), f"{root}/reports")
+    return f"{root}/reports"

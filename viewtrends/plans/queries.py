@@ -9,6 +9,7 @@ checkpoint folder and return what they stored.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -300,6 +301,74 @@ def format_report_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.format_report_labels(tables.report_csv_lines(spark, tables_dir))
 
 
+# From files to tables and reports ----------------------------------------------
+
+
+def last_24_hours_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily report kept rolling: the ten most viewed clean pages of the 24
+    hours up to every hour with a dump file."""
+    return traffic.last_24_hours_report(tables.hourly_lines(spark, tables_dir))
+
+
+def title_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every kept count of a day's title by hour and project, to see where and
+    when its views arose."""
+    return daily_ops.title_hour_counts(_kept(spark, tables_dir))
+
+
+def project_total_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published hourly totals per project beside the sums of the page lines,
+    to find dump files that lost views."""
+    return traffic.project_total_check(tables.hourly_lines(spark, tables_dir))
+
+
+def reconcile_daily_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a load of the dump files would change in the stored daily table."""
+    return jobs.reconcile_with_files(tables.hourly_lines(spark, tables_dir), tables.daily_trends(spark, tables_dir))
+
+
+def rebuild_trend_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both trend tables, created by name in a fresh database that starts with
+    the stored daily table, loaded from the dump files and read by name."""
+    location = scratch_path(spark, "tables")
+    storage.create_store(tables.daily_trends(spark, tables_dir), f"{location}/{storage.DAILY_TABLE}", DAILY_COLUMNS)
+    database = location.rsplit("/", 1)[1].replace("-", "_")
+    return jobs.rebuild_trend_tables(spark, tables.hourly_lines(spark, tables_dir), database, location, FIRST_ANCHOR, LAST_ANCHOR)
+
+
+def publish_reports_from_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report files of every date as one run over the dump files and a copy
+    of the stored daily table leaves them, line by line."""
+    root = scratch_path(spark, "published")
+    storage.create_store(tables.daily_trends(spark, tables_dir), f"{root}/daily", DAILY_COLUMNS)
+    reports_path = jobs.publish_reports_from_dumps(spark, tables.hourly_lines(spark, tables_dir), root, FIRST_ANCHOR, LAST_ANCHOR)
+    return read_report_snapshots_files(spark, reports_path)
+
+
+# Titles over time --------------------------------------------------------------
+
+
+def merge_title_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored daily table with one row per page and day, whatever the
+    spellings of its title."""
+    return daily_ops.merge_title_spellings(tables.daily_trends(spark, tables_dir))
+
+
+def build_title_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every title's daily history, stored in a table made for lookups by
+    title."""
+    path = scratch_path(spark, "histories")
+    table = path.rsplit("/", 1)[1].replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return storage.write_title_histories(daily_ops.title_histories(tables.daily_trends(spark, tables_dir)), table, path, buckets)
+
+
+def related_trending_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every stored trailing page, the page of the same anchor whose views
+    rose and fell most like its own."""
+    return trailing_ops.related_trending_pages(tables.trailing_trends(spark, tables_dir))
+
+
 # Reference SQL -----------------------------------------------------------------
 
 _SQL_DIR = Path(__file__).with_name("sql")
@@ -308,9 +377,22 @@ _SQL_DIR = Path(__file__).with_name("sql")
 def reference_sql(name: str) -> str | None:
     """Plain SQL (DuckDB dialect) stating what query ``name`` returns over
     the tables registered as views under their names, or None when the
-    result cannot be stated exactly (estimates, stream states)."""
+    result cannot be stated exactly (estimates, stream states).
+
+    A file can take in another one: ``{other}`` stands for its query, and
+    ``{other table=name}`` for the same over ``name`` instead of ``table``."""
     path = _SQL_DIR / f"{name}.sql"
-    return path.read_text() if path.exists() else None
+    if not path.exists():
+        return None
+
+    def included(found: re.Match) -> str:
+        sql = reference_sql(found[1])
+        for change in found[2].split():
+            table, other = change.split("=")
+            sql = re.sub(rf"\b{table}\b", other, sql)
+        return sql
+
+    return re.sub(r"\{([a-z]\w+)((?: \w+=\w+)*)\}", included, path.read_text())
 
 
 def reference_sql_names() -> list[str]:

@@ -63,6 +63,12 @@ def create_store(df: DataFrame, path: str, columns: list[str]) -> None:
     write_partitions(df, path, columns)
 
 
+def without_files(path: str) -> str:
+    """The store beside the daily store at ``path`` that keeps what its dates
+    held before files reached them."""
+    return f"{path.rstrip('/')}_without_files"
+
+
 def _rows_without_files(spark: SparkSession, path: str, dates: list) -> DataFrame:
     """The rows that the daily store at ``path`` held for ``dates`` before
     rows built from files first reached them.
@@ -71,7 +77,7 @@ def _rows_without_files(spark: SparkSession, path: str, dates: list) -> DataFram
     A row without a name marks each date there, so that a date that had no
     rows is known too.
     """
-    beside = f"{path.rstrip('/')}_without_files"
+    beside = without_files(path)
     known = set()
     if store_exists(spark, beside):
         kept = read_daily_store(spark, beside).where(F.col("date_time").isin(dates))
@@ -98,6 +104,10 @@ def upsert_daily(spark: SparkSession, built: DataFrame, path: str, whole_days: l
     built = materialize(built.select(*schemas.DAILY_COLUMNS))
     # Touched dates are calendar days: a short list that prunes the stored partitions at planning time.
     touched = sorted({r["date_time"] for r in built.select("date_time").distinct().collect()} | set(whole_days or ()))
+    if not touched:
+        if not store_exists(spark, path):
+            write_partitions(built, path, schemas.DAILY_COLUMNS)  # a store without rows
+        return built
     before = _rows_without_files(spark, path, touched)
     if whole_days is not None or not store_exists(spark, path):
         stored = before
@@ -153,12 +163,15 @@ def scan_daily_table(spark: SparkSession, path: str, date) -> DataFrame:
     )
 
 
+DAILY_TABLE, TRAILING_TABLE = "trends_24hours", "trends_30days"
+
+
 def create_trend_tables(spark: SparkSession, database: str, location: str) -> None:
     """Register the daily and trailing stores under ``location`` as catalog
     tables of ``database`` (both created only when absent), partitioned by
     ``date_time``."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for table, schema in (("trends_24hours", schemas.DAILY), ("trends_30days", schemas.TRAILING)):
+    for table, schema in ((DAILY_TABLE, schemas.DAILY), (TRAILING_TABLE, schemas.TRAILING)):
         columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {database}.{table} ({columns}) USING parquet "
@@ -170,3 +183,21 @@ def show_new_partitions(spark: SparkSession, table: str) -> None:
     """Let readers of a catalog table see partitions written to its folder."""
     spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     spark.catalog.refreshTable(table)
+
+
+def write_title_histories(histories: DataFrame, table: str, path: str, buckets: int) -> DataFrame:
+    """Store one row per ``name`` as catalog table ``table`` at ``path``, in
+    place of what it held, laid out for lookups by name: names are dealt into
+    ``buckets`` files and sorted there, so a lookup opens one file and, by the
+    file's statistics, reads a small part of it.  Choose ``buckets`` so that a
+    file takes some hundred megabytes."""
+    (
+        histories.repartition(buckets, "name")
+        .write.mode("overwrite").option("path", path).bucketBy(buckets, "name").sortBy("name").saveAsTable(table)
+    )
+    return histories.sparkSession.table(table)
+
+
+def title_history(spark: SparkSession, table: str, name: str) -> DataFrame:
+    """The row of one title in a table of :func:`write_title_histories`."""
+    return spark.table(table).where(F.col("name") == F.lit(name))

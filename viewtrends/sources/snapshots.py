@@ -26,33 +26,31 @@ def write_report_snapshots(lines: DataFrame, root: str, dates: Sequence[dt.date]
 
     Each report file is written by one task, in line order, so a report
     becomes exactly one text file; dynamic partition overwrite replaces only
-    the reports present in ``lines``.  A report with no lines writes nothing;
-    if it has a file from an earlier run and its date is among ``dates``, that
-    is overwritten with nothing.
+    the reports present in ``lines``.  A report with no lines writes nothing.
+    If one has a file from an earlier run and its date is among ``dates``, the
+    date's whole folder is overwritten, and the file goes.
     """
     spark = lines.sparkSession
     parts = F.split("path", "/", 2)
-    (
+    files = (
         lines.select(
             F.get(parts, 0).alias("date_time"), F.get(parts, 1).alias("report"), "line_no", "line"
         )
         .repartition("date_time", "report")
         .sortWithinPartitions("date_time", "report", "line_no")
         .select("date_time", "report", "line")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("lineSep", CSV_LINE_END)
-        .partitionBy("date_time", "report")
-        .text(root)
     )
+    text = {"lineSep": CSV_LINE_END, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    files.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **text).partitionBy("date_time", "report").text(root)
     if dates:
         present = {r["path"] for r in lines.select("path").distinct().collect()}
         days = [d.isoformat() for d in dates if d is not None]
         # One row for each report file of these dates.
-        for r in _report_files(spark, root).where(F.col("_date").isin(days)).select("_date", "_report").distinct().collect():
-            if f"{r['_date']}/{r['_report']}" not in present:
-                folder = f"{root.rstrip('/')}/date_time={r['_date']}/report={r['_report']}"
-                spark.createDataFrame([], "line string").coalesce(1).write.mode("overwrite").text(folder)
+        found = _report_files(spark, root).where(F.col("_date").isin(days)).select("_date", "_report").distinct().collect()
+        for day in sorted({r["_date"] for r in found if f"{r['_date']}/{r['_report']}" not in present}):
+            of_day = files.where(F.col("date_time") == day).drop("date_time")
+            folder = f"{root.rstrip('/')}/date_time={day}"
+            of_day.write.mode("overwrite").options(partitionOverwriteMode="static", **text).partitionBy("report").text(folder)
 
 
 def _report_files(spark: SparkSession, root: str) -> DataFrame:
