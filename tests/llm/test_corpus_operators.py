@@ -332,3 +332,23 @@ def test_wrapped_notices_are_one_row_of_the_right_family():
                 lines = textwrap.wrap(notice, width)
                 text = "/*\n * " + "\n * ".join(lines) + "\n */\n\n" + _prose(1)
                 assert [f[:3] for f in licenses.find_notices([text], model)] == [(0, 1, family)], (notice, width)
+
+
+def test_main_text_leaves_out_comments_and_keeps_all_else():
+    """Long comments inside the article's container, formulas, and sections
+    whose class names only contain a word such as share or related."""
+    comments = "".join(f"<article class='comment-body'><h1>Reader {i}</h1><p>{_prose(i, 90)}</p></article>" for i in range(9))
+    body = (
+        "<h1>Prices</h1><p>Energy is <math><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup>"
+        "<annotation encoding='application/x-tex'>E=mc^2</annotation></math> here.</p>"
+        "<section class='share-price'><p>The price rose.</p></section><div id='relatedWork'><p>Others tried.</p></div>"
+    )
+    beside = "<div class='related-posts'><p>Read this too</p></div><div class='share-buttons'>Share it</div><p class='cookieBanner'>We use cookies</p>"
+    want = ["Prices", "Energy is E=mc2 here.", "The price rose.", "Others tried."]
+    for section in ("<section id='comments'>", "<div class='comments-area'>", "<ol class='comment-list'>"):
+        page = f"<body><article class='post'>{body}{beside}{section}{comments}</article><footer>{_prose(4, 400)}</footer>"
+        assert html_text.blocks_under(page, html_text.best_container(page)[0]) == want
+        wrapped = f"<body><form id='aspnet'><div class='content has-sidebar'>{body}{beside}{section}{comments}</form>"
+        assert html_text.blocks_under(wrapped, html_text.best_container(wrapped)[0]) == want
+    only = f"<body><div class='comments'>{comments}</div>"
+    assert html_text.blocks_under(only, html_text.best_container(only)[0]) == []

@@ -23,7 +23,7 @@ from viewtrends.operators.sizing import broadcast_if_small
 # Comments, elements whose content is no markup, tags, declarations.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|textarea|title|noscript|template|iframe|svg|math|object)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|textarea|title|noscript|template|iframe|svg|object|annotation-xml|annotation)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"<]*\"|'[^'<]*')*+[^>]*)>"
     r"|<[!?][^>]*>",
     re.I | re.S,
@@ -34,22 +34,48 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
-    "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr"
+    # Formulas are read as text.
+    " math merror mfrac mi mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
 _CONTAINERS = frozenset("html body div main article section td content center".split())
 _SET_ASIDE = frozenset("nav footer aside form menu dialog button select".split())
 _SET_ASIDE_ROLES = frozenset("navigation banner complementary contentinfo search dialog alert form menu".split())
-# Parts of class names and ids that mark what is not the article.
-_SET_ASIDE_NAMES = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer masthead menu modal nav"
-    " navbar navigation newsletter notice notices popup promo promoted recommended related replies reply respond share sharing sidebar signup social"
+# What class names and ids call reader comments, and other things beside the article.
+_COMMENTS = frozenset("comment comments disqus replies reply respond".split())
+_SET_ASIDE_NAMES = _COMMENTS | frozenset(
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs consent cookie cookies footer masthead menu modal nav"
+    " navbar navigation newsletter notice notices popup promo promoted recommended related share sharing sidebar signup social"
     " sponsor sponsored subscribe toolbar widget".split()
 )
+# The word before these says what a thing is: comment-list is comments, share-price is no share button.
+_PLAIN_WORDS = frozenset(
+    "area articles bar block body bottom box button buttons column container content count form group holder icons inner item items layer left level"
+    " link links list message outer panel posts region right row section slot stories thread title top unit wrap wrapper".split()
+)
+_ONLY_MENTIONS = frozenset("has hide no show with without".split())  # content has-sidebar is no sidebar
 _NEARLY_ALL = 0.9  # share of a page's text outside links
 # A start tag that ends an open element of the same group.
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 
 
+def _kind(name: str) -> str:
+    """The word of a class name or id that says what the element is."""
+    words = [w.lower() for w in _NAME_PART.findall(name)]
+    while len(words) > 1 and words[-1] in _PLAIN_WORDS:
+        words.pop()
+    return "" if not words or words[0] in _ONLY_MENTIONS else words[-1]
+
+
+class _Mark:
+    """An element that reads like no article, and the next such one around it."""
+
+    __slots__ = ("around", "comments", "article")
+
+    def __init__(self, around: int, comments: bool = False):
+        self.around, self.comments, self.article = around, comments, False
+
+
 class _Element:
     __slots__ = ("tag", "path", "mark")
 
@@ -57,43 +83,51 @@ class _Element:
         self.tag, self.path, self.mark = tag, path, mark
 
 
-def _opened(tag: str, rest: str, parent: _Element, marks: list[int]) -> _Element:
+def _opened(tag: str, rest: str, parent: _Element, marks: list[_Mark]) -> _Element:
     """The element that a start tag opens.  Its path holds tags and classes
     without digits, so that numbered classes of a host's pages agree.  An
-    element that reads like no article is added to ``marks``, which has for
-    each such element the next one around it."""
+    element that reads like no article is added to ``marks``."""
     aside = tag in _SET_ASIDE or (tag == "header" and not _ARTICLE.search(parent.path))
-    step = tag
+    step, comments = tag, False
     if rest and not rest.isspace():
         values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(rest)}
         names = sorted({re.sub(r"\d+", "", c) for c in values.get("class", "").split()} - {""})
         step = ".".join([tag, *names])
-        if not aside and tag not in ("html", "body"):
-            parts = {p.lower() for name in (*names, values.get("id", "")) for p in _NAME_PART.findall(name)}
+        if tag not in ("html", "body"):
+            kinds = {_kind(name) for name in (*names, values.get("id", ""))}
+            comments = not kinds.isdisjoint(_COMMENTS)
             hidden = re.search(r"(?i)(?:^|\s)hidden(?:\s|=|/|$)", re.sub(r"\"[^\"]*\"|'[^']*'", "", rest)) or values.get("aria-hidden") == "true"
             aside = bool(
-                parts & _SET_ASIDE_NAMES
+                aside
+                or kinds & _SET_ASIDE_NAMES
                 or values.get("role", "").lower() in _SET_ASIDE_ROLES
                 or hidden
                 or "display:none" in values.get("style", "").replace(" ", "").lower()
             )
     if aside:
-        marks.append(parent.mark)
+        marks.append(_Mark(parent.mark, comments))
+    elif tag == "h1" or (tag in _CONTAINERS and _ARTICLE.search(step)):
+        marks[parent.mark].article = True
     return _Element(tag, f"{parent.path}>{step}" if tag in _CONTAINERS else parent.path, len(marks) - 1 if aside else parent.mark)
 
 
-def _set_aside(marks: list[int], own: list[int]) -> list[bool]:
+def _set_aside(marks: list[_Mark], own: list[int]) -> list[bool]:
     """Which marked elements to leave out, given the text that each has
-    outside links and outside other marked ones.  One that holds most of the
-    page's text is a wrapper and stays; if no text would be left, all stay."""
+    outside links and outside other marked ones.  One that has the article's
+    heading or container in it, and most of the text that is not comments, is a
+    wrapper and stays.  If no text would be left, all but comments stay."""
     held = own.copy()
     for i in range(len(marks) - 1, 0, -1):
-        held[marks[i]] += held[i]
-    aside = [False]
-    for i in range(1, len(marks)):
-        aside.append(aside[marks[i]] or 2 * held[i] <= held[0])
+        if not marks[i].comments:
+            held[marks[i].around] += held[i]
+            marks[marks[i].around].article |= marks[i].article
+    aside, comments = [False], [False]
+    for i, mark in enumerate(marks[1:], 1):
+        wrapper = mark.article and 2 * held[i] > held[0]
+        comments.append(mark.comments or comments[mark.around])
+        aside.append(aside[mark.around] or comments[i] or not wrapper)
     left = any(n for n, out in zip(own, aside) if not out)
-    return aside if left or not held[0] else [False] * len(marks)
+    return aside if left or not held[0] else comments
 
 
 def text_runs(page: str) -> Iterator[tuple[str, str, bool]]:
@@ -102,7 +136,7 @@ def text_runs(page: str) -> Iterator[tuple[str, str, bool]]:
     are left out."""
     stack = [_Element("", "", 0)]
     runs: list[tuple[int, str, str | None, bool]] = []
-    marks = [0]
+    marks = [_Mark(0)]
     done, links = 0, 0
     for m in _MARKUP.finditer(page):
         top = stack[-1]
