@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from viewtrends.llm import bpe, chat, decontaminate, fingerprints, html_text, jaccard, language, licenses, secret_scan, sharding
+from viewtrends.llm.sampling import hashed_sample
 
 WORDS = "river stone light garden winter morning paper silver window quiet forest engine letter bridge market".split()
 LONG = " ".join(f"w{i}" for i in range(30_000))
@@ -352,3 +353,37 @@ def test_main_text_leaves_out_comments_and_keeps_all_else():
         assert html_text.blocks_under(wrapped, html_text.best_container(wrapped)[0]) == want
     only = f"<body><div class='comments'>{comments}</div>"
     assert html_text.blocks_under(only, html_text.best_container(only)[0]) == []
+
+
+# Notices as projects write them, none of them a template.
+HELD_OUT = {
+    "agpl": "This file is part of Example. You can use it under the terms of the GNU Affero General Public License v3 as published by the Free Software Foundation.",
+    "apache": "Example is made available under the Apache License, Version 2.0 (see LICENSE).",
+    "cc-by-nd": "The text of this page is available under a Creative Commons Attribution-NoDerivatives 4.0 licence.",
+    "cc0": "The data set is dedicated to the public domain under CC0 1.0 Universal.",
+    "epl": "All code here is available under the terms of the Eclipse Public License v2.",
+    "gpl": "Example comes under the terms of the GNU General Public License version 2, as published by the Free Software Foundation.",
+    "isc": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted.",
+    "lgpl": "You may link to this library under the GNU Lesser General Public License v3.",
+    "mit": "The module is released under the MIT License, as is its documentation.",
+    "unlicense": "This is free and unencumbered software, released into the public domain by its author.",
+}
+
+
+def test_held_out_notices_of_each_family():
+    model = licenses.fit_licenses([_prose(i, 12) for i in range(2_000)])
+    assert {family: [f[2] for f in licenses.find_notices([text], model)] for family, text in HELD_OUT.items()} == {f: [f] for f in HELD_OUT}
+    for other in ("Distributed under the Sleepycat License.", "Licensed under the Open Software License 3.0.", "This font is licensed under the SIL Open Font License."):
+        assert {f[2] for f in licenses.find_notices([other], model)} <= {licenses.UNKNOWN}
+
+
+def test_samples_do_not_grow_and_hold_distinct_texts(spark, docs, nothing):
+    rows = spark.range(40_000).select(F.lit("en").alias("lang"), F.when(F.col("id") % 3 == 0, "a copy").otherwise(F.concat(F.lit("text "), "id")).alias("text"))
+    sample = hashed_sample(rows, 100, "lang", "text")
+    texts = sorted(r.text for r in sample.collect())
+    assert len(texts) == len(set(texts)) == 100
+    assert texts == sorted(r.text for r in hashed_sample(rows.repartition(7), 100, "lang", "text").collect())
+    assert {r.text for r in hashed_sample(rows.limit(9), 100, "lang", "text").collect()} == {r.text for r in rows.limit(9).collect()}
+    unlabelled = language.fit_from(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert language.identify_languages(docs, unlabelled).where("accepted").count() == docs.count()
+    assert licenses.license_notices(nothing, licenses.fit_from(nothing)).count() == 0

@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewtrends.llm.sampling import hashed_sample
 from viewtrends.llm.words import chunks
-from viewtrends.operators.ranking import top_k
 from viewtrends.operators.sizing import broadcast_if_small, materialize
 
 SAMPLE_PER_LANGUAGE = 400  # texts that the letter model is fitted on
@@ -96,7 +96,8 @@ def _letter_model(names: tuple[str, ...], counted: Sequence[tuple[np.ndarray, np
 def fit_from(labelled: DataFrame, text_col: str = "text", language_col: str = "lang") -> LetterModel:
     """Fit on every label that occurs, each by a bounded sample of its rows:
     ``SAMPLE_PER_LANGUAGE`` texts, chosen by hash.  Letters are counted in
-    tasks, so that no texts are gathered."""
+    tasks, so that no texts are gathered.  Without any labelled text the model
+    knows no language."""
     rows = labelled.where(F.col(language_col).isNotNull() & (F.length(F.trim(text_col)) > 0)).select(
         F.col(language_col).cast("string").alias("language"), F.substring(text_col, 1, SAMPLE_CHARS).alias("text")
     )
@@ -107,10 +108,10 @@ def fit_from(labelled: DataFrame, text_col: str = "text", language_col: str = "l
         values = {"buckets": at.astype(np.uint16), "counts": grams[at].astype(np.uint32), "letters": letters.astype(np.uint32)}
         return pa.table({"language": sample["language"][:1]} | {name: pa.array([v.tobytes()], pa.binary()) for name, v in values.items()})
 
-    sample = top_k(rows, ["language"], [F.xxhash64("text"), F.col("text")], SAMPLE_PER_LANGUAGE).select("language", "text")
+    sample = hashed_sample(rows, SAMPLE_PER_LANGUAGE, "language", "text")
     counted = sorted(sample.groupBy("language").applyInArrow(count, "language string, buckets binary, counts binary, letters binary").collect())
     if not counted:
-        raise ValueError("no labelled text to fit on")
+        return LetterModel((), np.zeros((0, _BUCKETS), dtype=np.float32))
     return _letter_model(
         tuple(r.language for r in counted),
         [(np.frombuffer(r.buckets, np.uint16), np.frombuffer(r.counts, np.uint32)) for r in counted],
@@ -155,9 +156,12 @@ def identify_languages(
     Not accepted, and of language ``und``, are texts without letters and
     texts whose letters fit letters in random order clearly better than any
     known language.  Rows without a declaration or an address do without that
-    evidence.  Other columns are ignored.
+    evidence.  Other columns are ignored.  A model that knows no language
+    tells nothing: all texts are ``und`` then, and accepted.
     """
     n = len(model.languages)
+    if not n:
+        return texts.select(F.col(id_col), F.lit("und").alias("language"), F.lit(0.0).alias("probability"), F.lit(True).alias("accepted"))
     absent = F.lit(None).cast("string")
     address = F.lower(F.col(address_col)) if address_col else absent
     host = F.regexp_replace(address, r"^[a-z][a-z0-9+.-]*://|[/?#:].*$", "")

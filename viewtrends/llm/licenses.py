@@ -19,25 +19,39 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewtrends.llm.sampling import hashed_sample
 from viewtrends.llm.words import chunks, mix, word_hashes
 
-SAMPLE_TEXTS = 2_000  # texts whose lines stand for everything that is no licence
+# What stands for everything that is no licence: texts, characters of each, and lines of them all.
+SAMPLE_TEXTS, SAMPLE_CHARS, SAMPLE_LINES = 2_000, 5_000, 20_000
 UNKNOWN = "unknown"
 
 # Notices as rights holders write them, by family.
 TEMPLATES: dict[str, tuple[str, ...]] = {
+    "agpl": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by"
+        " the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "Licensed under the GNU Affero General Public License, version 3.",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+    ),
     "apache": (
+        "SPDX-License-Identifier: Apache-2.0",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
         "Licensed under the Apache License, Version 2.0.",
     ),
     "bsd": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
         "Released under the BSD 3-Clause License.",
+        "SPDX-License-Identifier: BSD-3-Clause",
     ),
     "cc-by": (
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "Licensed under CC BY 4.0.",
     ),
+    "cc-by-nd": (
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+        "Licensed under CC BY-ND 4.0.",
+    ),
     "cc-by-nc": (
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
         "Licensed under CC BY-NC 4.0.",
@@ -46,25 +60,52 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
         "Licensed under CC BY-SA 4.0.",
     ),
+    "cc0": (
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "This work is marked with CC0 1.0 Universal.",
+        "Released under the Creative Commons CC0 1.0 Universal Public Domain Dedication.",
+        "SPDX-License-Identifier: CC0-1.0",
+    ),
+    "epl": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.",
+        "Licensed under the Eclipse Public License, version 2.0.",
+        "SPDX-License-Identifier: EPL-2.0",
+    ),
     "gpl": (
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free"
         " Software Foundation, either version 3 of the License, or (at your option) any later version.",
         "This work is licensed under the GNU General Public License, version 3.",
+        "SPDX-License-Identifier: GPL-3.0-or-later",
+    ),
+    "isc": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above"
+        " copyright notice and this permission notice appear in all copies.",
+        "Released under the ISC License.",
+        "SPDX-License-Identifier: ISC",
     ),
     "lgpl": (
+        "SPDX-License-Identifier: LGPL-2.1-or-later",
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License.",
         "Licensed under the GNU Lesser General Public License, version 2.1.",
     ),
     "mit": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the"
         " Software without restriction",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
+        "SPDX-License-Identifier: MIT",
         "Released under the MIT License.",
     ),
     "mpl": (
+        "SPDX-License-Identifier: MPL-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License, version 2.0.",
     ),
     "reserved": ("Copyright (c) 2020 The Authors. All rights reserved.", "All rights reserved."),
+    "unlicense": (
+        "This is free and unencumbered software released into the public domain.",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary.",
+        "SPDX-License-Identifier: Unlicense",
+    ),
 }
 # Licences of no family above; they teach the model what else reads like one.
 _OTHER = (
@@ -161,9 +202,12 @@ def fit_licenses(other_lines: Sequence[str], seed: int = 0) -> LicenseModel:
 
 
 def fit_from(docs: DataFrame, text_col: str = "text") -> LicenseModel:
-    """Train against the lines of ``SAMPLE_TEXTS`` texts, chosen by hash."""
-    sample = docs.where(F.col(text_col).isNotNull()).select(F.substring(text_col, 1, 5_000).alias("text")).orderBy(F.xxhash64("text"), "text").limit(SAMPLE_TEXTS)
-    return fit_licenses([line for r in sample.collect() for line in r.text.split("\n") if line.strip()][: 10 * SAMPLE_TEXTS])
+    """Train against the first ``SAMPLE_LINES`` lines of ``SAMPLE_TEXTS`` texts,
+    chosen by hash, of which ``SAMPLE_CHARS`` characters are read."""
+    texts = docs.where(F.col(text_col).isNotNull()).select(F.lit(0).alias("all"), F.substring(text_col, 1, SAMPLE_CHARS).alias("text"))
+    sample = sorted(r.text for r in hashed_sample(texts, SAMPLE_TEXTS, "all", "text").collect())
+    random.Random(0).shuffle(sample)
+    return fit_licenses([line for text in sample for line in text.split("\n") if line.strip()][:SAMPLE_LINES])
 
 
 def _words(line: str) -> set[str]:
