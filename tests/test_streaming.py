@@ -51,10 +51,10 @@ def test_stream_matches_batch_and_survives_restart(spark, tmp_path):
     # First run sees two landings, the restarted run the third one.
     for i in (0, 1):
         _land(spark, landing, BATCHES[i], i)
-    source = stream.line_file_stream(spark, landing + "/*", files_per_batch=1)
+    source = stream.line_file_stream(spark, landing + "/*", bytes_per_batch=1)
     stream.run_delivery_stream(spark, source, stores, options).awaitTermination()
     _land(spark, landing, BATCHES[2], 2)
-    source = stream.line_file_stream(spark, landing + "/*", files_per_batch=1)
+    source = stream.line_file_stream(spark, landing + "/*", bytes_per_batch=1)
     stream.run_delivery_stream(spark, source, stores, options).awaitTermination()
 
     all_rows = [r for b in BATCHES for r in b]

@@ -287,12 +287,14 @@ def run_delivery_stream(
     return writer.start()
 
 
-def line_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def line_file_stream(spark: SparkSession, folder: str, bytes_per_batch: str = "1g") -> DataFrame:
     """A stream of delivered lines from Parquet files landing in ``folder``
-    (schema ``file_name, file_modification_time, line``)."""
+    (schema ``file_name, file_modification_time, line``), oldest first.  A
+    micro-batch rewrites the days it touches, so it should hold as much as the
+    cluster can take at once."""
     return (
         spark.readStream.schema(schemas.HOURLY_LINES)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(folder)
         .select(*schemas.HOURLY_LINES.fieldNames())
     )
