@@ -2,6 +2,7 @@
 included, against brute force, exact round trips or held-out accuracy."""
 
 import base64
+import hashlib
 import json
 import os
 import random
@@ -387,3 +388,34 @@ def test_samples_do_not_grow_and_hold_distinct_texts(spark, docs, nothing):
     unlabelled = language.fit_from(docs.withColumn("lang", F.lit(None).cast("string")))
     assert language.identify_languages(docs, unlabelled).where("accepted").count() == docs.count()
     assert licenses.license_notices(nothing, licenses.fit_from(nothing)).count() == 0
+
+
+def test_fingerprints_are_of_a_records_own_paths(spark):
+    # Records made up for this test.
+    turn = {"role": "user", "content": "q"}
+    records = [
+        {"messages": [turn]},
+        {"messages": [{"role": "tool", "content": "other"}, turn]},
+        {"messages": [turn], "meta": {"source": "x"}},
+        {"messages": [{"content": "no role"}, turn]},
+        {"meta": {"prompt": "q", "completion": "a"}},
+        None,
+    ]
+    rows = spark.createDataFrame([(i, 0, r and json.dumps(r)) for i, r in enumerate(records)], "conv_id int, turn int, record string").withColumn("record", F.parse_json("record"))
+    prints = [r.f for r in rows.orderBy("conv_id").select(chat.fingerprint().alias("f")).collect()]
+    assert prints[0] == prints[1] and len(set(prints)) == 5
+    layouts = {r.conv_id: r.layout for r in chat.with_layout(rows).collect()}
+    messages = "messages[0].content,messages[0].role"
+    assert layouts == {0: messages, 1: messages, 2: messages, 3: None, 4: None, 5: None}
+
+
+def test_digests_of_conversations_with_nulls_and_repeats(spark):
+    # Turns made up for this test.
+    rows = [(1, 0, "user", None), (1, 1, "assistant", "a"), (1, 1, "assistant", "a"), (2, None, None, "x"), (2, 0, "assistant", "</s>")]
+    turns = spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")
+    records = turns.select("conv_id", "turn", F.to_variant_object(F.struct("role", "text")).alias("record"))
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    found = {r.conv_id: r for r in chat.conversation_digests(chat.format_conversations(chat.canonical_turns(records))).collect()}
+    assert found[1][1:5] == (3, digest("user\n\n" + "assistant\na\n" * 2), 2, digest("aa"))
+    assert found[2][1:5] == (2, digest("\nx\nassistant\n</s>\n"), 4, digest("</s>"))
+    assert chat.conversation_digests(chat.format_conversations(chat.canonical_turns(records.limit(0)))).count() == 0

@@ -1,7 +1,9 @@
 """Bring chat records of different layouts into one training format.
 
-A record's layout is the fullest known one whose nested field paths it holds.
-The layout's fingerprint selects a declarative mapping to turns (role and text).
+A record's fingerprint is a hash of its own nested field paths.  Records of one
+source mostly share it, so a collection has few; each fingerprint is looked at
+once and given the fullest known layout whose paths it holds, and that layout's
+declarative mapping turns the records into turns (role and text).
 Turns are written between marks; anything in a text that reads like a mark or
 another model's control string is escaped, and reading back undoes that.
 """
@@ -13,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewtrends.operators.sizing import broadcast_if_small
+
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 
 # A control string is an opening bracket and one of these; an escape adds a backslash between the two.
@@ -48,17 +52,28 @@ _PATHS = sorted({path for paths in LAYOUTS for path in paths})
 _SYSTEM = f"coalesce({_FIELD.format('system')}, {_FIELD.format('system_prompt')})"
 
 
-def _fingerprint(paths: tuple[str, ...]) -> Column:
-    return F.xxhash64(F.lit(",".join(paths)))
+def _layout(paths: tuple[str, ...]) -> Column:
+    return F.lit(",".join(paths))
+
+
+def fingerprint() -> Column:
+    """Hash of the nested field paths of the variant column ``record``, those
+    of the first element of each list of turns by themselves: that one tells
+    the layout, while the paths of a list are those of all its elements."""
+    lists = sorted({path.partition(".")[0] for path in _PATHS if "[0]" in path})
+    return F.xxhash64(F.schema_of_variant("record"), *(F.expr(f"schema_of_variant(variant_get(record, '$.{path}', 'variant'))") for path in lists))
 
 
 def with_layout(records: DataFrame) -> DataFrame:
-    """``records`` with ``layout``: the fingerprint of the fullest layout whose
-    field paths its variant column ``record`` holds, null values included.
-    Further fields do not matter; null if there is no such layout."""
+    """``records`` with ``layout``: the paths of the fullest layout whose field
+    paths its variant column ``record`` holds, null values included.  Further
+    fields do not matter; null if there is no such layout."""
+    records = records.withColumn("fingerprint", fingerprint())
     present = {path: F.expr(f"variant_get(record, '$.{path}', 'variant') IS NOT NULL") for path in _PATHS}
     fullest = sorted(LAYOUTS, key=len, reverse=True)
-    return records.withColumn("layout", F.coalesce(*(F.when(reduce(Column.__and__, [present[p] for p in paths]), _fingerprint(paths)) for paths in fullest)))
+    layout = F.coalesce(*(F.when(reduce(Column.__and__, [present[p] for p in paths]), _layout(paths)) for paths in fullest))
+    examples = records.groupBy("fingerprint").agg(F.any_value("record").alias("record"))
+    return records.join(broadcast_if_small(examples.select("fingerprint", layout.alias("layout"))), "fingerprint").drop("fingerprint")
 
 
 def canonical_turns(records: DataFrame) -> DataFrame:
@@ -69,7 +84,7 @@ def canonical_turns(records: DataFrame) -> DataFrame:
     first, unless they hold it already.  A record of no known layout is one
     row that is marked ``unmapped`` and has the whole record as its text."""
     turns = reduce(
-        lambda rest, layout: F.when(F.col("layout") == _fingerprint(layout[0]), F.expr(layout[1])).otherwise(rest),
+        lambda rest, layout: F.when(F.col("layout") == _layout(layout[0]), F.expr(layout[1])).otherwise(rest),
         LAYOUTS.items(),
         F.lit(None),
     )
