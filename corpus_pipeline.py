@@ -1,7 +1,9 @@
 """Prepare a corpus of documents for training, in five stages.
 
 Each stage takes what its predecessor kept and returns documents with the same
-columns; the last returns token ids.  ``run`` writes each stage's result as
+columns; the last returns token ids.  A null or empty text is in no known
+language and goes in the first stage; repeated rows are copies, of which one
+stays; an empty table gives no rows.  ``run`` writes each stage's result as
 Parquet to shared storage and reads it again for the next.
 """
 
