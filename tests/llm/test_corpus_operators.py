@@ -195,6 +195,35 @@ def test_every_copy_with_a_fifth_of_words_edited_is_found(length):
     assert set(found) == {(i, i) for i in range(12)} and max(found.values()) <= length // 5
 
 
+@pytest.mark.parametrize("length", [5, 20, 50, 130])
+def test_search_for_passages_agrees_with_a_comparison_of_all(length):
+    # Copies made up for this test, with up to three tenths of their words edited: some are within the limit, others not.
+    chance = random.Random(length)
+    passages = [[chance.choice(WORDS) if chance.random() < 0.5 else f"w{chance.randrange(900)}" for _ in range(length)] for _ in range(60)]
+    texts = ["", "..."]
+    for number, passage in enumerate(passages):
+        words = [[w] for w in passage]
+        for at in chance.sample(range(length), chance.randrange(3 * length // 10 + 1)):
+            words[at] = chance.choice([["changed"], [], [*words[at], "added"]])
+        texts.append(f"{_prose(number, 20)} {' '.join(w for group in words for w in group)} {_prose(number + 90, 20)}")
+    numbers = {w: i for i, w in enumerate({w for text in [*texts, *map(" ".join, passages)] for w in text.split()})}
+    want = {}
+    for t, text in enumerate(texts):
+        for i, passage in enumerate(passages):
+            row = [0] * (len(text.split()) + 1)
+            whole = np.array([numbers[w] for w in text.split()])
+            if len({numbers[w] for w in passage} - set(whole)) > length // 5:
+                continue  # each edit takes one word at most
+            for done, word in enumerate(passage, 1):
+                last, row[0] = row[0], done
+                for j, other in enumerate(whole, 1):
+                    last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (other != numbers[word]))
+            if min(row) <= length // 5:
+                want[t, i] = min(row)
+    found = {(t, i): edits for t, i, edits in decontaminate.PassageIndex(range(60), [" ".join(p) for p in passages]).search(texts)}
+    assert len(want) >= 30 and found.items() <= want.items() and len(found) >= 0.98 * len(want)
+
+
 def test_one_long_passage_does_not_swell_the_index():
     texts = [_prose(i, 30) for i in range(500)] + [_prose(1_000, 5_000)]
     index = decontaminate.PassageIndex(range(501), texts)

@@ -1,16 +1,26 @@
 """Find texts that hold passages of a benchmark, edited ones included.
 
 Passages and text are compared as sequences of words under edit distance.  A
-copy with ``k`` edits changes at most ``k`` of the passage's words and shifts
-the others by at most ``k`` places.  So of any ``k + n`` words of a passage, its
-anchors, at least ``n`` stand in each copy, in step with each other.  Anchors are
-a passage's least common words, so nearly all of a corpus is passed over after
-one lookup for each word.  Where enough anchors are in step, the exact edit
-distance decides; no copy within the limit is missed.
+passage is cut into pieces of at most ``PIECE_WORDS`` words: if a copy has no
+more than a share of its words edited, neither has one of its pieces.
+
+A random walk (CGK embedding) copies a sequence's words into a longer one,
+staying on a word or moving on by a coin that the word and the step decide.
+Walks over sequences that differ by few edits soon fall into step again, so
+edit distance becomes Hamming distance, and sequences collide if they agree at
+a few sampled steps.  Walks and samples are repeated until a piece at the limit
+collides with the chance ``RECALL``; exact edit distance of the whole passage
+then decides.
+
+Windows of text are as long as the piece they are held against.  They are laid
+only where the piece's least common words stand in step with each other, as
+some of them do in every copy, so nearly all of a corpus is passed over after
+one lookup for each word.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -19,14 +29,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from viewtrends.llm.words import chunks, word_hashes
+from viewtrends.llm.words import chunks, mix, word_hashes
 from viewtrends.operators.sizing import materialize
 
 MOST_EDITS = 0.2  # share of a passage's words
+RECALL = 0.999  # chance that a piece with as many edits collides
+PIECE_WORDS = 50  # the longer a piece with its share of edits, the rarer walks fall into step
 BLOCK_BYTES = 16 << 20  # benchmark text that is held against the corpus in one pass
 CHUNK_BYTES = 1 << 19
 
 _HITS = 1 << 20  # anchors found in text that are looked at together
+_WINDOWS = 10_000  # windows whose walks are held together
+_SAMPLED = 3  # steps that must agree in one sample
+_SAMPLES = 8  # of each walk
+_COLLIDING = 0.45  # least chance that one of a walk's samples agrees, for a piece at the limit (0.47 measured at 50 words, 0.74 at 5)
+WALKS = math.ceil(math.log(1 - RECALL) / math.log(1 - _COLLIDING))
 _MARKS = bytes(b if chr(b).isalnum() or b >= 128 else 32 for b in range(256))
 
 
@@ -35,6 +52,18 @@ def _plain(text: str) -> bytes:
     return text.lower().encode("utf-8", "replace").translate(_MARKS)
 
 
+def walks(words: np.ndarray, begin: np.ndarray, end: np.ndarray, steps: int, coins: int) -> np.ndarray:
+    """The embedding of each sequence ``words[begin:end]`` as a row; steps
+    after its end are 0.  ``coins`` names one of many independent sets."""
+    rows = np.zeros((steps, len(begin)), dtype=np.uint64)
+    padded = np.append(words, np.uint64(0))
+    at = begin.copy()
+    for step in range(steps):
+        rows[step] = np.where(at < end, padded[np.minimum(at, len(words))], np.uint64(0))
+        at += (mix(rows[step] ^ np.uint64(step << 32 | coins)) >> np.uint64(63)).astype(np.int64)
+    return rows.T
+
+
 def edits_within(passage: np.ndarray, text: np.ndarray) -> int:
     """Least edit distance, in words, of ``passage`` to any part of ``text``."""
     places = np.arange(len(text) + 1)
@@ -64,23 +93,30 @@ class PassageIndex:
         self.ends = np.cumsum(self.lengths)
         self.starts = self.ends - self.lengths
         self.most = (MOST_EDITS * self.lengths).astype(np.int64)
-        self.in_step = 1 + self.lengths // 10  # anchors that every copy keeps
-        self.reach = int((self.lengths + self.most).max()) if len(some) else 0
+        pieces = -(-self.lengths // PIECE_WORDS)
+        self.passage = np.repeat(np.arange(len(some)), pieces)  # of each piece
+        number = np.arange(len(self.passage)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        self.offset = number * self.lengths[self.passage] // pieces[self.passage]
+        self.piece = self.starts[self.passage] + self.offset
+        self.size = np.diff(self.piece, append=len(self.words))
+        self.edits = (MOST_EDITS * self.size).astype(np.int64)
+        self.in_step = 1 + self.size // 10  # anchors that a copy of the piece keeps
+        self.reach = int((self.size + self.edits).max()) if len(some) else 0
         _, same, counts = np.unique(self.words, return_inverse=True, return_counts=True)
-        owner = np.repeat(np.arange(len(some)), self.lengths)
-        rarest = np.lexsort((-size, counts[same], owner))  # of each passage in turn, long words first
-        rank = np.arange(len(owner)) - self.starts[owner]
-        anchors = rarest[rank < (self.most + self.in_step)[owner]]
+        owner = np.repeat(np.arange(len(self.piece)), self.size)
+        rarest = np.lexsort((-size, counts[same], owner))  # of each piece in turn, long words first
+        rank = np.arange(len(owner)) - self.piece[owner]
+        anchors = rarest[rank < (self.edits + self.in_step)[owner]]
         anchors = anchors[np.argsort(self.words[anchors], kind="stable")]
         self.anchor_words = self.words[anchors]
-        self.anchor_item = owner[anchors]
-        self.anchor_place = anchors - self.starts[self.anchor_item]
+        self.anchor_piece = owner[anchors]
+        self.anchor_place = anchors - self.piece[self.anchor_piece]
         self.maybe = np.zeros(1 << 16, dtype=bool)
         self.maybe[(self.anchor_words >> np.uint64(48)).astype(np.int64)] = True
 
-    def _places(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """Text, passage, begin and end of every stretch of text in which
-        enough of a passage's anchors are in step."""
+    def _windows(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Text, piece and begin of the windows laid where enough of a piece's
+        anchors are in step: one for each beginning that these tell."""
         at = np.flatnonzero(self.maybe[(words >> np.uint64(48)).astype(np.int64)])
         low = np.searchsorted(self.anchor_words, words[at], side="left")
         many = np.searchsorted(self.anchor_words, words[at], side="right") - low
@@ -88,7 +124,7 @@ class PassageIndex:
         hits = np.cumsum(many)
         start = stop = 0
         while stop < len(at):
-            # The next part begins within this one, so that each copy is whole in one of them.
+            # The next part begins within this one, so that each piece is whole in one of them.
             start, limit = stop, (hits[stop - 1] if stop else 0) + _HITS
             stop = max(start + 1, int(np.searchsorted(hits, limit, side="right")))
             last = int(np.searchsorted(at, at[stop - 1] + self.reach, side="right"))
@@ -96,26 +132,58 @@ class PassageIndex:
             if last == len(at):
                 break
 
-    def _in_step(self, at: np.ndarray, low: np.ndarray, many: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    def _in_step(self, at: np.ndarray, low: np.ndarray, many: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         entry = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
-        at, item = np.repeat(at, many), self.anchor_item[entry]
-        begin = at - self.anchor_place[entry]  # of the passage, if no word before the anchor was added or left out
-        pair = (np.searchsorted(first, at, side="right") - 1) * len(self.ids) + item
+        at, piece = np.repeat(at, many), self.anchor_piece[entry]
+        begin = at - self.anchor_place[entry]  # of the piece, if no word before the anchor was added or left out
+        pair = (np.searchsorted(first, at, side="right") - 1) * len(self.piece) + piece
         order = np.lexsort((begin, pair))
         pair, begin = pair[order], begin[order]
-        item = pair % len(self.ids)
-        other = np.arange(len(pair)) + self.in_step[item] - 1
-        inside = np.minimum(other, len(pair) - 1)
-        near = np.flatnonzero((other < len(pair)) & (pair[inside] == pair) & (begin[inside] - begin <= self.most[item]))
-        if not len(near):
-            return
-        pair, item = pair[near], item[near]
-        text = pair // len(self.ids)
-        end = np.minimum(begin[inside[near]] + self.lengths[item] + self.most[item], first[text + 1])
-        begin = np.maximum(begin[near] - self.most[item], first[text])
-        # Stretches that overlap are one.
-        new = np.flatnonzero(np.append(True, (pair[1:] != pair[:-1]) | (begin[1:] > end[:-1])))
-        yield from zip(text[new].tolist(), item[new].tolist(), begin[new].tolist(), end[np.append(new[1:], len(near)) - 1].tolist())
+        piece = pair % len(self.piece)
+        last = np.arange(len(pair)) + self.in_step[piece] - 1
+        inside = np.minimum(last, len(pair) - 1)
+        near = np.flatnonzero((last < len(pair)) & (pair[inside] == pair) & (begin[inside] - begin <= self.edits[piece]))
+        # Every anchor from the first to the last of a group in step tells a beginning.
+        open_groups = np.bincount(near, minlength=len(pair) + 1) - np.bincount(last[near] + 1, minlength=len(pair) + 1)
+        told = np.cumsum(open_groups[:-1]) > 0
+        told[1:] &= (pair[1:] != pair[:-1]) | (begin[1:] != begin[:-1]) | ~told[:-1]
+        for part in np.array_split(np.flatnonzero(told), told.sum() // _WINDOWS + 1):
+            yield pair[part] // len(self.piece), piece[part], begin[part]
+
+    def _colliding(self, words: np.ndarray, first: np.ndarray, text: np.ndarray, piece: np.ndarray, begin: np.ndarray) -> np.ndarray:
+        """Which windows agree with their piece in all steps of a sample."""
+        found = np.zeros(len(text), dtype=bool)
+        begin = np.maximum(begin, first[text])
+        end = np.minimum(begin + self.size[piece], first[text + 1])
+        shares = np.random.default_rng(0).random((WALKS, _SAMPLES * _SAMPLED))  # of the way that a walk needs for most of its piece
+        for coins in range(WALKS):
+            rest = np.flatnonzero(~found)
+            if not len(rest):
+                break
+            own, which = np.unique(piece[rest], return_inverse=True)
+            steps = int(1.5 * self.size[own].max()) + 1
+            of_pieces = walks(self.words, self.piece[own], self.piece[own] + self.size[own], steps, coins)
+            of_text = walks(words, begin[rest], end[rest], steps, coins)
+            sampled = (shares[coins] * 1.5 * self.size[piece[rest], None]).astype(np.int64)
+            agree = np.take_along_axis(of_text, sampled, axis=1) == of_pieces[which[:, None], sampled]
+            found[rest] = agree.reshape(len(rest), _SAMPLES, _SAMPLED).all(axis=2).any(axis=1)
+        return found
+
+    def _places(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Text, passage, begin and end of every stretch of text that can hold
+        the whole passage around a piece whose walk collides."""
+        for text, piece, begin in self._windows(words, first):
+            hit = np.flatnonzero(self._colliding(words, first, text, piece, begin))
+            if not len(hit):
+                continue
+            text, item, begin = text[hit], self.passage[piece[hit]], begin[hit] - self.offset[piece[hit]]
+            order = np.lexsort((begin, item, text))
+            text, item, begin = text[order], item[order], begin[order]
+            end = np.minimum(begin + self.lengths[item] + self.most[item], first[text + 1])
+            begin = np.maximum(begin - self.most[item], first[text])
+            # Stretches that overlap are one.
+            new = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (begin[1:] > end[:-1])))
+            yield from zip(text[new].tolist(), item[new].tolist(), begin[new].tolist(), end[np.append(new[1:], len(hit)) - 1].tolist())
 
     def search(self, texts: Sequence[str]) -> Iterator[tuple[int, int, int]]:
         """Text, passage and least edits for every passage that a text holds."""
@@ -136,7 +204,8 @@ def leaked_passages(
 ) -> DataFrame:
     """One row (id, item, ``edits``) for every benchmark passage that a text of
     ``docs`` holds with at most a fifth of its words edited; ``edits`` counts
-    words changed, added or left out where these are fewest.
+    words changed, added or left out where these are fewest.  Copies as they
+    are always collide; those at the limit are found with the chance ``RECALL``.
 
     Case, ASCII punctuation and white space do not count.  Passages of fewer
     than five words must occur as they are; null and empty texts hold none and
@@ -170,6 +239,8 @@ def leaked_passages(
     for block in range(blocks):
         passages = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         own = held_against([r.item for r in passages], [r.text for r in passages])
+        if blocks > 1:
+            own = materialize(own)  # so that the driver holds one block at a time
         found = own if found is None else found.unionByName(own)
     # A repeated row of a text or a passage is told once.
     return found.groupBy("id", "item").agg(F.min("edits").alias("edits")).select(F.col("id").alias(id_col), F.col("item").alias(item_col), "edits")
