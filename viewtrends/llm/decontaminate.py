@@ -36,7 +36,7 @@ MOST_EDITS = 0.2  # share of a passage's words
 RECALL = 0.999  # chance that a piece with as many edits collides
 PIECE_WORDS = 50  # the longer a piece with its share of edits, the rarer walks fall into step
 BLOCK_BYTES = 16 << 20  # benchmark text that is held against the corpus in one pass
-CHUNK_BYTES = 1 << 19
+CHUNK_BYTES = 1 << 21  # text that is searched together
 
 _HITS = 1 << 20  # anchors found in text that are looked at together
 _WINDOWS = 10_000  # windows whose walks are held together
