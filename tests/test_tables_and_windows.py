@@ -16,7 +16,8 @@ from viewtrends.functions.titles import page_of_title
 from viewtrends.operators import daily as daily_ops
 from viewtrends.operators.insights import bucket_totals, grand_total
 from viewtrends.operators.rolling import rolling_top
-from viewtrends.operators.trailing import related_trending_pages
+from viewtrends.operators.suggestions import title_suggestions
+from viewtrends.operators.trailing import daily_views_from_trailing, related_trending_pages
 from viewtrends.plans import jobs, storage
 
 D1, D2 = dt.date(2011, 2, 1), dt.date(2011, 2, 2)
@@ -142,3 +143,37 @@ def test_bucket_names_and_totals(spark):
     assert sorted(tuple(r)[:2] for r in grand_total(pages).collect()) == [(D1, 7), (D2, 5)]
     points = spark.createDataFrame([(D1, 0, 3), (D1, 0, 4), (D1, 1, 5)], "date_time date, category int, measure long")
     assert bucket_totals(points).count() == 2
+
+
+def test_suggestions_across_task_borders(spark):
+    names = ["a", "aa", "aab", "b", "😀x", "😀y", "x" * 2000 + "1", "x" * 2000 + "2", "é", *[f"Page_{i}" for i in range(40)]]
+    daily = _daily(spark, [(D1, name, i % 7) for i, name in enumerate(names)] + [(D2, "aa", 100), (D2, "b", None), (D2, "", 5)])
+    views = {name: i % 7 + 100 * (name == "aa") for i, name in enumerate(names)}
+    want = set()
+    for text in {name[:n] for name in names for n in range(1, len(name) + 1)}:
+        if len(text) == 1 or sum(name.startswith(text[:-1]) for name in names) > 1:
+            best = sorted((name for name in names if name.startswith(text)), key=lambda name: (-views[name], name.encode()))[:10]
+            want |= {(text, i, name, views[name]) for i, name in enumerate(best, 1)}
+    assert {tuple(r) for r in title_suggestions(daily).collect()} == want
+
+
+def test_saved_reports_that_would_change(spark, tmp_path):
+    daily, trailing = _daily(spark, [(D1, "Alpha", 20), (D2, "Alpha", 20)]), _trailing(spark, [(D1, "Alpha", 20)])
+    jobs.export_report_snapshots(daily, trailing, str(tmp_path))
+    assert jobs.stale_report_lines(spark, daily, trailing, str(tmp_path)).count() == 0
+    later = daily.where(F.col("date_time") == D1).withColumn("n_view", F.lit(21).cast("long"))
+    changed = jobs.stale_report_lines(spark, later, trailing, str(tmp_path)).collect()
+    assert {tuple(r)[1:] for r in changed if r["path"] == "2011-02-01/data24hours_piechart.csv"} == {(2, "All,20.0", "All,21.0"), (3, "Alpha,20", "Alpha,21")}
+    assert all(r["current_line"] is None for r in changed if r["path"].startswith("2011-02-02")) and len(changed) == 2 + 3 + 49
+
+
+def test_days_told_by_the_trailing_table(spark):
+    day = dt.date(2011, 2, 1)
+    cells = {c: F.lit(1).cast("long") for c in schemas.LAG_COLUMNS}
+    full = _trailing(spark, [(day, "Full", 40)]).withColumns(cells)
+    gap = _trailing(spark, [(day, "Gap", 40)]).withColumns(cells | {"d29": F.lit(None).cast("long")})
+    later = _trailing(spark, [(day + dt.timedelta(days=1), "Full", 29)]).withColumns(cells | {"d01": F.lit(7).cast("long"), "d00": F.lit(0).cast("long")})
+    told = {(r["date_time"], r["name"]): r["n_view"] for r in daily_views_from_trailing(full.unionByName(gap).unionByName(later)).collect()}
+    assert told[day, "Full"] == 7 and told[day - dt.timedelta(days=30), "Full"] == 10  # the latest anchor's cell; what the total leaves
+    assert (day + dt.timedelta(days=1), "Full") not in told and (day - dt.timedelta(days=30), "Gap") not in told
+    assert len(told) == 31 + 29

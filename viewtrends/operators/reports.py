@@ -114,6 +114,27 @@ def _series(pages: DataFrame, mode: str) -> DataFrame:
     )
 
 
+def trend_episodes(table: DataFrame, k: int = REPORT_PAGES, candidates: int | None = REPORT_CANDIDATES) -> DataFrame:
+    """Every unbroken stretch of days that a title stayed in the report: its
+    first and last day, their number, the views over them, the best rank and
+    the day with most views (the earliest of equals).
+
+    Only reported rows, at most ``k`` a day, reach the second shuffle.  Days in
+    a row keep the same distance to their number among the title's days.
+    """
+    pages = top_clean(table.select("date_time", "name", "n_view"), k, candidates)
+    number = F.dense_rank().over(Window.partitionBy("name").orderBy("date_time"))
+    runs = pages.withColumn("_run", F.date_sub("date_time", number)).groupBy("name", "_run")
+    return runs.agg(
+        F.min("date_time").alias("first_day"),
+        F.max("date_time").alias("last_day"),
+        (F.datediff(F.max("date_time"), F.min("date_time")) + 1).alias("days"),
+        F.sum("n_view").cast("bigint").alias("n_view"),
+        F.min("rank").alias("best_rank"),
+        F.min_by("date_time", F.struct(-F.col("n_view"), "date_time")).alias("peak_day"),
+    ).drop("_run")
+
+
 def _file_path(mode: str, kind: str) -> Column:
     return F.concat(F.date_format("date_time", "yyyy-MM-dd"), F.lit(f"/data{mode}_{kind}.csv"))
 

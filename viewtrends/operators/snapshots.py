@@ -161,3 +161,12 @@ def format_report_labels(lines: DataFrame) -> DataFrame:
         .otherwise(format_measure("bucket_text", "measure"))
     )
     return rows.select("path", "line_no", text.alias("text"))
+
+
+def changed_lines(saved: DataFrame, current: DataFrame) -> DataFrame:
+    """Lines of report files (``path, line_no, line``) that differ between two
+    states, or that only one of them has: ``path, line_no, saved_line,
+    current_line``.  Lines compare as exact text."""
+    key = ["path", "line_no"]
+    both = saved.select(*key, F.col("line").alias("saved_line")).join(current.select(*key, F.col("line").alias("current_line")), key, "full")
+    return both.where(~F.col("saved_line").eqNullSafe(F.col("current_line")))

@@ -291,3 +291,19 @@ def related_trending_pages(trailing: DataFrame) -> DataFrame:
     best = pairs.groupBy("date_time", "name").agg(F.max("correlation").alias("best"))
     named = pairs.join(broadcast_if_small(best), ["date_time", "name"]).where(F.col("correlation") >= F.col("best") - SAME_CORRELATION)
     return named.groupBy("date_time", "name").agg(F.min("related").alias("related"), F.max("best").alias("correlation"))
+
+
+def daily_views_from_trailing(trailing: DataFrame) -> DataFrame:
+    """What a trailing table still tells of single days: ``date_time, name,
+    n_view`` for every day and title with views.
+
+    A day cell tells its day; if anchors disagree, the latest counts.  The day
+    before the last cell is what the total leaves beside the 30 cells, if none
+    of these is null; it counts only where no cell tells that day.
+    """
+    cells = [F.col(c) for c in LAG_COLUMNS]
+    last = F.struct(F.lit(len(cells)).alias("lag"), (F.col("n_view") - sum(cells[1:], cells[0])).alias("views"), F.lit(False).alias("is_cell"))
+    told = F.array(*[F.struct(F.lit(i).alias("lag"), c.alias("views"), F.lit(True).alias("is_cell")) for i, c in enumerate(cells)], last)
+    days = dedupe_trailing(trailing).select("date_time", "name", F.inline(told)).where("views IS NOT NULL")
+    best = F.max_by("views", F.struct("is_cell", "date_time")).alias("n_view")
+    return days.groupBy(F.date_sub("date_time", F.col("lag")).alias("date_time"), "name").agg(best).where("n_view > 0")

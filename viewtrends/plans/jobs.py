@@ -18,9 +18,10 @@ from viewtrends import schemas
 from viewtrends.functions.dumps import DUMP_PREFIX, file_stamp
 from viewtrends.operators import daily as daily_ops
 from viewtrends.operators import deliveries, reports, trailing
-from viewtrends.operators.sizing import materialize
+from viewtrends.operators.sizing import broadcast_if_small, materialize
+from viewtrends.operators.snapshots import changed_lines
 from viewtrends.plans import storage
-from viewtrends.sources.snapshots import write_report_snapshots
+from viewtrends.sources.snapshots import read_report_snapshots_files, write_report_snapshots
 
 
 def _as_date(value) -> dt.date:
@@ -262,3 +263,20 @@ def publish_reports_from_dumps(spark: SparkSession, lines: DataFrame, root: str,
     backfill_trailing_trends(spark, daily, f"{root}/trailing", start, end)
     export_report_snapshots(daily, storage.read_trailing_store(spark, f"{root}/trailing"), f"{root}/reports")
     return f"{root}/reports"
+
+
+def restore_daily_table(spark: SparkSession, lines: DataFrame, trailing_table: DataFrame, path: str) -> DataFrame:
+    """Write a lost daily table anew at ``path``: days with a dump file from
+    the files, every other day from what the trailing table tells (totals only,
+    hour cells null).  No day mixes both; a rerun changes nothing."""
+    files = deliveries.latest_delivery_times(lines).select(F.to_date(file_stamp("file_name")).alias("date_time"))
+    days = broadcast_if_small(files.where("date_time IS NOT NULL").distinct())
+    told = trailing.daily_views_from_trailing(trailing_table).join(days, "date_time", "left_anti")
+    storage.create_store(build_daily_rows(lines).unionByName(told, allowMissingColumns=True), path, schemas.DAILY_COLUMNS)
+    return storage.read_daily_store(spark, path)
+
+
+def stale_report_lines(spark: SparkSession, daily: DataFrame, trailing_table: DataFrame, root: str) -> DataFrame:
+    """What publishing again would change in the report files saved under
+    ``root``, line by line; nothing is written there."""
+    return changed_lines(read_report_snapshots_files(spark, root), reports.report_csv_lines(daily, trailing_table))

@@ -18,6 +18,7 @@ from viewtrends.functions.titles import is_article, title_label
 from viewtrends.operators import daily as daily_ops
 from viewtrends.operators import deliveries, reports, snapshots, traffic
 from viewtrends.operators import trailing as trailing_ops
+from viewtrends.operators.suggestions import title_suggestions
 from viewtrends.plans import jobs, storage
 from viewtrends.schemas import DAILY_COLUMNS, MODE_DAILY, MODE_TRAILING, TRAILING_COLUMNS
 from viewtrends.session import scratch_path
@@ -369,6 +370,27 @@ def related_trending_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trailing_ops.related_trending_pages(tables.trailing_trends(spark, tables_dir))
 
 
+def build_title_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For whatever a reader has typed, the ten most viewed titles that begin
+    with it, stored in a table made for lookups by the typed text."""
+    path = scratch_path(spark, "suggestions")
+    table = path.rsplit("/", 1)[1].replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return storage.write_title_suggestions(title_suggestions(tables.daily_trends(spark, tables_dir)), table, path, buckets)
+
+
+def trend_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every unbroken stretch of days a page stayed in the daily report."""
+    return reports.trend_episodes(tables.daily_trends(spark, tables_dir))
+
+
+def restore_daily_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily table as rebuilt after a loss, from the dump files and the
+    stored trailing table."""
+    lines, trailing = tables.hourly_lines(spark, tables_dir), tables.trailing_trends(spark, tables_dir)
+    return jobs.restore_daily_table(spark, lines, trailing, scratch_path(spark, "restored"))
+
+
 # Reference SQL -----------------------------------------------------------------
 
 _SQL_DIR = Path(__file__).with_name("sql")

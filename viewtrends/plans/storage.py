@@ -201,3 +201,13 @@ def write_title_histories(histories: DataFrame, table: str, path: str, buckets:
 def title_history(spark: SparkSession, table: str, name: str) -> DataFrame:
     """The row of one title in a table of :func:`write_title_histories`."""
     return spark.table(table).where(F.col("name") == F.lit(name))
+
+
+def write_title_suggestions(suggestions: DataFrame, table: str, path: str, buckets: int) -> DataFrame:
+    """Store title suggestions as :func:`write_title_histories` does histories,
+    by the typed text: a lookup opens one file."""
+    (
+        suggestions.repartition(buckets, "prefix")
+        .write.mode("overwrite").option("path", path).bucketBy(buckets, "prefix").sortBy("prefix", "rank").saveAsTable(table)
+    )
+    return suggestions.sparkSession.table(table)
