@@ -152,8 +152,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
 
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 4, percent: int = 85) -> DataFrame:
     """One row per row of ``docs``: its id, ``n_shingles`` (members of its
-    set), ``component_id`` (least id reachable over links) and ``links``
-    (verified links of its text's representative).
+    set), ``component_id`` (least id reachable over links) and
+    ``links_compared`` (links of its text that were compared to find the
+    component; inside a group of near copies it has more).
 
     Words are runs of characters other than ASCII white space, with A to Z in
     lower case; a text with fewer than ``size`` words is one shingle.  Null,
@@ -224,5 +225,5 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.col("node").alias(id_col),
         F.col("shingles").cast("long").alias("n_shingles"),
         F.when(F.col("shingles") > 0, F.coalesce("component", "first")).otherwise(F.col("node")).alias("component_id"),
-        F.coalesce("links", F.lit(0)).alias("links"),
+        F.coalesce("links", F.lit(0)).alias("links_compared"),
     )
