@@ -72,3 +72,47 @@ def test_rank_all_matches_window_rank(spark):
     assert sorted(map(tuple, ranked.select("g", "name", "v", "rank").collect())) == sorted(
         map(tuple, expected.select("g", "name", "v", "rank").collect())
     )
+
+
+def _rows_generated(df):
+    """Rows that the plan of ``df`` makes by copying others, counted while it runs."""
+
+    def steps(node):
+        yield node
+        for i in range(node.children().size()):
+            yield from steps(node.children().apply(i))
+
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan()
+    return sum(node.metrics().apply("numOutputRows").value() for node in steps(plan) if node.nodeName() == "Generate")
+
+
+def test_rows_of_titles_below_the_top_are_not_copied_to_every_anchor(spark):
+    first = dt.date(2011, 1, 1)
+    rows = [(first + dt.timedelta(days=i), f"Leader {j}", 1000 + j) for i in range(60) for j in range(2)]
+    rows += [(first + dt.timedelta(days=i % 60), f"Other {i}", 1) for i in range(2000)]
+    daily = spark.createDataFrame(rows, "date_time date, name string, n_view long")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        top = trailing.trailing_trends(daily, "2011-01-31", "2011-03-01", k=2)
+        assert _rows_generated(top) < 5000  # 2,000 titles would give 30,000 and more
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_window_totals_take_two_rows_per_day_however_long_the_window(spark):
+    first = dt.date(2011, 1, 1)
+    rows = [(first + dt.timedelta(days=(7 * i) % 50), f"Title {i % 9}", i) for i in range(60)]
+    rows.append(rows[0])  # a repeated row counts twice
+    daily = spark.createDataFrame(rows, "date_time date, name string, n_view long")
+    start, anchors = dt.date(2011, 1, 20), 45
+    want = {}
+    for day, name, n in rows:
+        for anchor in (start + dt.timedelta(days=i) for i in range(anchors)):
+            if 0 <= (anchor - day).days <= 30:
+                total, days = want.get((anchor, name), (0, 0))
+                want[anchor, name] = total + n, days + 1
+    args = daily, start, start + dt.timedelta(days=anchors - 1)
+    assert {(r["date_time"], r["name"]): (r["n_view"], r["days"]) for r in trailing.anchor_totals(*args).collect()} == want
+    assert trailing.anchor_totals(*args).count() == len(want)
+    assert trailing.window_spans(*args).count() <= 2 * len(rows)

@@ -6,11 +6,10 @@ With the default ``lookback_days=30`` the total covers 31 days but only 30
 cells are kept, so the total can exceed the cells' sum; ``lookback_days=29``
 gives a true 30-day total.
 
-Every anchor is computed alone, but all anchors of a range come out of one
-plan: each daily row is spread over the anchors whose window holds it (at
-most ``lookback_days + 1`` of them), after the rows have been partitioned by
-title, so the per-anchor aggregation needs no further shuffle.  A title has
-at most one row per day, so that partitioning cannot be skewed by a hot title.
+All anchors of a range come out of one plan, from rows partitioned by title.
+A title has at most one row per day, so that partitioning cannot be skewed by a
+hot title.  Copying each row to all anchors whose window holds it would multiply
+what a task keeps, so only titles that can reach a top list are spread that way.
 """
 
 from __future__ import annotations
@@ -29,6 +28,7 @@ from viewtrends.schemas import LAG_COLUMNS, LAGS, TRAILING_COLUMNS
 
 LOOKBACK_DAYS = 30
 TOP_PAGES = 100
+TOTALS_PER_TASK = 2_000_000  # window totals that one task sorts when all are ranked
 SAME_CORRELATION = 1e-9  # correlations closer than this count as equal
 
 
@@ -59,24 +59,51 @@ def window_rows(daily: DataFrame, start, end, lookback_days: int = LOOKBACK_DAYS
     )
 
 
-def spread_to_anchors(rows: DataFrame, start, end, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Each row once per anchor whose window holds it: adds ``anchor`` and
-    ``lag`` (days from the row to the anchor).  Rows come from
-    :func:`window_rows`, whose date bounds guarantee at least one anchor."""
-    first_lag = F.greatest(F.lit(0), F.datediff(_date(start), F.col("date_time")))
-    last_lag = F.least(F.lit(lookback_days), F.datediff(_date(end), F.col("date_time")))
-    return rows.withColumn("lag", F.explode(F.sequence(first_lag, last_lag))).withColumn(
-        "anchor", F.date_add("date_time", F.col("lag"))
+def window_spans(daily: DataFrame, start, end, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Spans of anchors over which an article title's window holds the same
+    rows: ``name``, the ``first`` and ``last`` anchor of the span, and there
+    the window total (``n_view``) and the number of rows (``days``).
+
+    A row enters the window on its own day and leaves it ``lookback_days + 1``
+    days later, so it takes part as two changes, whatever the window's length.
+    """
+    rows = window_rows(daily, start, end, lookback_days)
+    enters = F.struct(F.col("date_time").alias("day"), F.col("n").alias("n"), F.lit(1).alias("rows"))
+    leaves = F.struct(F.date_add("date_time", lookback_days + 1).alias("day"), (-F.col("n")).alias("n"), F.lit(-1).alias("rows"))
+    by_day = Window.partitionBy("name").orderBy("day")  # changes of the same day count together
+    spans = rows.select("name", F.inline(F.array(enters, leaves))).select(
+        "name",
+        F.greatest("day", _date(start)).alias("first"),
+        F.least(F.date_sub(F.lead("day").over(by_day), 1), _date(end)).alias("last"),
+        F.sum("n").over(by_day).cast("bigint").alias("n_view"),
+        F.sum("rows").over(by_day).cast("int").alias("days"),
     )
+    return spans.where((F.col("days") > 0) & (F.col("first") <= F.col("last")))
+
+
+def spread_to_anchors(spans: DataFrame) -> DataFrame:
+    """Each span of :func:`window_spans` once per anchor (``date_time``)."""
+    return spans.select(F.explode(F.sequence("first", "last")).alias("date_time"), "name", "n_view", "days")
 
 
 def anchor_totals(daily: DataFrame, start, end, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Per anchor and article title with a row in its window: the window
     total (``n_view``) and the number of rows (``days``)."""
-    spread = spread_to_anchors(window_rows(daily, start, end, lookback_days), start, end, lookback_days)
-    return spread.groupBy(F.col("anchor").alias("date_time"), "name").agg(
-        F.sum("n").cast("bigint").alias("n_view"), F.count(F.lit(1)).cast("int").alias("days")
-    )
+    return spread_to_anchors(window_spans(daily, start, end, lookback_days))
+
+
+def top_titles(rows: DataFrame, anchors: DataFrame, lookback_days: int = LOOKBACK_DAYS, k: int = TOP_PAGES) -> DataFrame:
+    """Per ``date_time`` of ``anchors`` the ``k`` titles of :func:`window_rows`
+    with the greatest window totals (``n_view``), then by name in byte order.
+
+    Titles that cannot reach any anchor's top are left out before their rows
+    are spread over the anchors (:mod:`viewtrends.operators.rolling`), and
+    these are nearly all.
+    """
+    epoch = F.lit("1970-01-01").cast("date")
+    slot = F.datediff("date_time", epoch).alias("slot")
+    top = rolling_top(rows.select(slot, "name", "n"), anchors.select(slot), lookback_days + 1, k)
+    return top.select(F.date_add(epoch, F.col("slot")).alias("date_time"), "name", "n_view")
 
 
 def trailing_trends(
@@ -98,17 +125,14 @@ def trailing_trends(
     """
     end = start if end is None else end
     rows = window_rows(daily, start, end, lookback_days)
-    spread = spread_to_anchors(rows, start, end, lookback_days)
-    n_anchors = _days(start, end)
-    if anchors is not None:
-        spread = spread.where(F.col("anchor").isin(list(anchors)))
-        n_anchors = len(anchors)
-    totals = spread.groupBy(
-        F.col("anchor").alias("date_time"), "name"
-    ).agg(F.sum("n").alias("n_view"))
-    winners = top_k(totals, ["date_time"], [F.desc("n_view"), F.asc("name")], k).select(
-        F.col("date_time").alias("anchor"), "name"
-    )
+    n_anchors = _days(start, end) if anchors is None else len(anchors)
+    if _days(start, end) == 1:  # every row counts for the one anchor, so none is copied
+        totals = rows.groupBy("name").agg(F.sum("n").alias("n_view")).withColumn("date_time", _date(end))
+        winners = top_k(totals, ["date_time"], [F.desc("n_view"), F.asc("name")], k)
+    else:
+        dates = date_spine(daily.sparkSession, str(start), str(end))
+        winners = top_titles(rows, dates if anchors is None else dates.where(F.col("date_time").isin(list(anchors))), lookback_days, k)
+    winners = winners.select(F.col("date_time").alias("anchor"), "name")
     winners = bounded_broadcast(winners, bound=k * n_anchors)
     lag = day_lag(F.col("anchor"), F.col("date_time"))
     joined = rows.join(winners, "name").where((lag >= 0) & (lag <= lookback_days)).withColumn("lag", lag)
@@ -125,25 +149,22 @@ def trailing_trends(
 def rolling_trailing_totals(daily: DataFrame, start, end, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Every article title's window total, row count and rank (by total,
     then name) at every anchor from ``start`` to ``end``, with no top cut.
-    Ranks are computed without gathering an anchor in one task."""
-    totals = anchor_totals(daily, start, end, lookback_days)
-    ranked = rank_all(totals, ["date_time"], [F.desc("n_view"), F.asc("name")], group_bound=_days(start, end))
+    Ranks are computed without gathering an anchor in one task, in as many
+    tasks as the number of totals asks for."""
+    spans = materialize(window_spans(daily, start, end, lookback_days))
+    n_totals = spans.agg(F.sum(F.datediff("last", "first") + 1)).first()[0] or 0
+    tasks = max(int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-n_totals // TOTALS_PER_TASK))
+    order = [F.desc("n_view"), F.asc("name")]
+    ranked = rank_all(spread_to_anchors(spans), ["date_time"], order, group_bound=_days(start, end), num_partitions=tasks)
     return ranked.select("date_time", "name", "n_view", "days", "rank")
 
 
 def approx_trailing_top_pages(daily: DataFrame, start, end, lookback_days: int = LOOKBACK_DAYS, k: int = TOP_PAGES) -> DataFrame:
-    """Top ``k`` titles per anchor by window total, without day cells.
-
-    Titles that cannot reach any anchor's top are left out before their rows
-    are spread over the anchors (:mod:`viewtrends.operators.rolling`), and
-    these are nearly all.  The totals are exact, which is within any error
-    budget.
-    """
-    epoch = F.lit("1970-01-01").cast("date")
-    rows = window_rows(daily, start, end, lookback_days).select(F.datediff("date_time", epoch).alias("slot"), "name", "n")
-    anchors = date_spine(daily.sparkSession, str(start), str(end)).select(F.datediff("date_time", epoch).alias("slot"))
-    top = rolling_top(rows, anchors, lookback_days + 1, k)
-    return top.select(F.date_add(epoch, F.col("slot")).alias("date_time"), "name", F.col("n_view").cast("double").alias("n_view"))
+    """Top ``k`` titles per anchor by window total, without day cells.  The
+    totals are exact, which is within any error budget."""
+    rows = window_rows(daily, start, end, lookback_days)
+    top = top_titles(rows, date_spine(daily.sparkSession, str(start), str(end)), lookback_days, k)
+    return top.select("date_time", "name", F.col("n_view").cast("double").alias("n_view"))
 
 
 # Stored trailing table -------------------------------------------------------------
