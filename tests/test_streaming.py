@@ -123,3 +123,22 @@ def test_redelivery_without_kept_lines_clears_its_file(spark, tmp_path):
     totals = sorted((r["date_time"], r["name"], r["n_view"]) for r in stream.stream_output(spark, stores, "daily_totals").collect())
     assert totals == [(dt.date(2011, 2, 4), "Pair", 40)]
     assert sorted(map(tuple, stream.stream_output(spark, stores, "daily").collect())) == _batch_build(spark, first + again)
+
+
+def test_stored_contributions_are_not_written_again(spark, tmp_path):
+    stores = stream.StreamStores(str(tmp_path / "stores"))
+    # Two files of one day, made up for the test.
+    for i in range(2):
+        landed = [(f"pagecounts-20110204-0{i}0000", T(2011, 2, 4, i + 1, 0), "en Solo 50 1")]
+        stream.apply_batch(spark, spark.createDataFrame(landed, HOURLY_LINES), i, stores, stream.StreamOptions())
+        files = set((tmp_path / "stores" / "contributions").rglob("*.parquet"))
+        before = files if i == 0 else before
+    assert before and before < files
+    assert [r["n_view"] for r in stream.stream_output(spark, stores, "daily").collect()] == [100]
+
+
+def test_stream_runs_with_the_default_batch_size(spark, tmp_path):
+    _land(spark, str(tmp_path / "landing"), BATCHES[0], 0)
+    stores = stream.StreamStores(str(tmp_path / "stores"))
+    stream.run_delivery_stream(spark, stream.line_file_stream(spark, str(tmp_path / "landing/*")), stores).awaitTermination()
+    assert sorted(map(tuple, stream.stream_output(spark, stores, "daily").collect())) == _batch_build(spark, BATCHES[0])

@@ -11,13 +11,13 @@ Each micro-batch is applied with ``foreachBatch``:
    holds, and an older delivery arriving late changes nothing.
 2. The kept lines of the new deliveries are reduced to one contribution row
    per (file, stamp, title): their views and the count of the greatest
-   project.  Contributions are stored partitioned by day, tagged with the
-   micro-batch that wrote them.
-3. Only the days the batch touches are rebuilt from the contributions and
-   replace their partitions in the outputs.
+   project.  Contributions are added to a store partitioned by day, tagged
+   with the micro-batch that wrote them; what is stored is not written again.
+3. Only the days the batch touches are rebuilt from the contributions of the
+   latest deliveries and replace their partitions in the outputs.
 
-Every step replaces whole partitions from stored state, so replaying a
-micro-batch after a failure gives the same stores: restarts never double
+A replayed micro-batch first drops the contributions it added before its
+failure, and outputs are replaced by whole partitions, so restarts never double
 count.  Stream progress lives in the checkpoint location.
 """
 
@@ -185,6 +185,16 @@ def hourly_top_from_contributions(contrib: DataFrame, k: int) -> DataFrame:
     return ranked.select("date_time", "hour_start", F.col("rank").cast("int"), "name", "n_view")
 
 
+def add_contributions(spark: SparkSession, rows: DataFrame, path: str, days: list, epoch_id: int) -> None:
+    """Add a micro-batch's contributions, all of ``days``, to the store at
+    ``path``.  Only if the micro-batch ran before are these days written anew,
+    without what it added then."""
+    stored = read_state(spark, path, CONTRIBUTIONS).where(F.col("date_time").isin(days))
+    if not stored.where(F.col("epoch") >= epoch_id).isEmpty():
+        storage.replace_partitions(spark, stored.where(F.col("epoch") < epoch_id), path, CONTRIBUTIONS, days)
+    rows.hint("rebalance", "date_time").write.mode("append").partitionBy("date_time").parquet(path)
+
+
 def apply_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, stores: StreamStores, options: StreamOptions) -> None:
     """Apply one micro-batch of delivered lines to the stores."""
     # File names are checked and parsed once per delivery, not per line.
@@ -225,20 +235,18 @@ def apply_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, stores: St
     if not touched:
         return
 
-    # 2. Contributions of the new deliveries replace those of older ones.
-    #    Rows a replayed micro-batch wrote before its failure are dropped, so
-    #    it adds its lines once; a delivery split over batches sums its parts.
+    # 2. Add the contributions of the new deliveries.  A delivery split over
+    #    batches sums its parts; superseded deliveries stay stored, but no
+    #    longer count.
     current = broadcast_if_small(registry, materialized=True)
     new_lines = batch.join(current, ["file_name", "file_modification_time"], "inner")
     contrib_path = stores.path("contributions")
-    old = read_state(spark, contrib_path, CONTRIBUTIONS).where(F.col("date_time").isin(touched) & (F.col("epoch") < epoch_id))
-    merged = old.unionByName(contributions(new_lines, epoch_id)).join(
-        current.select("file_name", "file_modification_time"), ["file_name", "file_modification_time"], "left_semi"
-    )
-    present = storage.replace_partitions(spark, merged, contrib_path, CONTRIBUTIONS, touched)
+    add_contributions(spark, contributions(new_lines, epoch_id), contrib_path, touched, epoch_id)
 
     # 3. Rebuild the touched days of every output from the contributions.
     contrib = read_state(spark, contrib_path, CONTRIBUTIONS).where(F.col("date_time").isin(touched))
+    contrib = contrib.join(current.select("file_name", "file_modification_time"), ["file_name", "file_modification_time"], "left_semi")
+    present = {r["date_time"] for r in contrib.select("date_time").distinct().collect()}
     rebuild = dict(present=present, reads_target=False)
     if options.daily:
         storage.replace_partitions(spark, daily_from_contributions(contrib), stores.path("daily"), schemas.DAILY, touched, **rebuild)
@@ -287,7 +295,7 @@ def run_delivery_stream(
     return writer.start()
 
 
-def line_file_stream(spark: SparkSession, folder: str, bytes_per_batch: str = "1g") -> DataFrame:
+def line_file_stream(spark: SparkSession, folder: str, bytes_per_batch: int = 1 << 30) -> DataFrame:
     """A stream of delivered lines from Parquet files landing in ``folder``
     (schema ``file_name, file_modification_time, line``), oldest first.  A
     micro-batch rewrites the days it touches, so it should hold as much as the
