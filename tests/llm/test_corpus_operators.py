@@ -448,3 +448,14 @@ def test_digests_of_conversations_with_nulls_and_repeats(spark):
     assert found[1][1:5] == (3, digest("user\n\n" + "assistant\na\n" * 2), 2, digest("aa"))
     assert found[2][1:5] == (2, digest("\nx\nassistant\n</s>\n"), 4, digest("</s>"))
     assert chat.conversation_digests(chat.format_conversations(chat.canonical_turns(records.limit(0)))).count() == 0
+
+
+def test_a_worker_takes_few_texts_of_a_batch_at_a_time(spark):
+    class Counting(language.LetterModel):
+        def score(self, texts):
+            assert len(texts) <= 1_000
+            return language.LetterModel.score(self, texts)
+
+    model = Counting(("en",), np.zeros((1, 1 << 16), dtype=np.float32))
+    docs = spark.range(3_000).coalesce(1).selectExpr("id AS doc_id", "concat('words of text ', id) AS text")
+    assert language.identify_languages(docs, model).count() == 3_000

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from viewtrends.llm.words import slices
+
 WORD_END = "</w>"
 BATCH_CHARS = 4_000_000  # texts are encoded in groups of about this size
 
@@ -199,7 +201,7 @@ def _by_text(docs: DataFrame, bpe: WordBpe, id_col: str, text_col: str, columns:
     types = [to_arrow_type(f.dataType) for f in StructType.fromDDL(columns)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             done = 0
             for group in _groups(batch.column(1).to_pylist()):
                 rows = [made(ids) for ids in bpe.encode(group)]

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from viewtrends.llm.words import chunks, mix, word_hashes
+from viewtrends.llm.words import chunks, mix, slices, word_hashes
 from viewtrends.operators.sizing import materialize
 
 MOST_EDITS = 0.2  # share of a passage's words
@@ -221,7 +221,7 @@ def leaked_passages(
     def held_against(ids: list, texts: list[str]) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = PassageIndex(ids, texts)  # made in the task, so that only text passes through the driver
-            for batch in batches:
+            for batch in slices(batches):
                 found = list(index.search(batch.column(1).to_pylist()))
                 yield pa.RecordBatch.from_arrays(
                     [

@@ -29,10 +29,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtrends.llm.components import connected_components
-from viewtrends.llm.words import mix, shingle_sets
+from viewtrends.llm.words import mix, shingle_sets, slices
 from viewtrends.operators.sizing import broadcast_if_small, materialize
 
-SLICE_ROWS = 500  # texts that a worker turns into sets at a time
 SPARE_PARTS = 8  # one part more for as many differing shingles, to leave out the emptiest
 
 _PROFILE = "node bigint, shingles int, levels array<struct<parts:array<bigint>,parity:array<bigint>>>, level int"
@@ -75,12 +74,9 @@ def _level(shingles: np.ndarray, level: int, edges: list[int], percent: int) ->
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[bytes]]]:
-    """Nodes and encoded texts, ``SLICE_ROWS`` at a time: a worker holds few
-    texts twice, however many a batch has."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, SLICE_ROWS):
-            part = batch.slice(start, SLICE_ROWS)
-            yield part.column(0).to_pylist(), [(t or "").encode() for t in part.column(1).to_pylist()]
+    """Nodes and encoded texts, a few at a time."""
+    for part in slices(batches):
+        yield part.column(0).to_pylist(), [(t or "").encode() for t in part.column(1).to_pylist()]
 
 
 def _profiles(size: int, percent: int):

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtrends.llm.sampling import hashed_sample
-from viewtrends.llm.words import chunks
+from viewtrends.llm.words import chunks, slices
 from viewtrends.operators.sizing import broadcast_if_small, materialize
 
 SAMPLE_PER_LANGUAGE = 400  # texts that the letter model is fitted on
@@ -174,7 +174,7 @@ def identify_languages(
     kind = rows.schema["id"].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             scores, counts = model.score([t or "" for t in batch.column(1).to_pylist()])
             fits = pa.ListArray.from_arrays(pa.array(np.arange(len(scores) + 1) * n, pa.int32()), pa.array((scores * _TRIGRAM_WEIGHT).ravel()))
             known = (counts > 0) & (scores.max(axis=1) * _TRIGRAM_WEIGHT > _REJECTED_BELOW)

@@ -8,12 +8,15 @@ without regard to the case of A to Z.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 
 CHUNK_BYTES = 1 << 17  # texts are hashed in groups of about this size; a longer text is a group of its own
 
+SLICE_ROWS = 500  # texts that a worker takes out of a batch at a time
+
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -30,6 +33,14 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 
 
+def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of ``SLICE_ROWS`` rows: a worker holds few texts
+    twice, however many a batch has."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
 def chunks(texts: Sequence[bytes], limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
     """Ranges of ``texts`` that hold about ``limit`` bytes each."""
     first, size = 0, 0
