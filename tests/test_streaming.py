@@ -142,3 +142,22 @@ def test_stream_runs_with_the_default_batch_size(spark, tmp_path):
     stores = stream.StreamStores(str(tmp_path / "stores"))
     stream.run_delivery_stream(spark, stream.line_file_stream(spark, str(tmp_path / "landing/*")), stores).awaitTermination()
     assert sorted(map(tuple, stream.stream_output(spark, stores, "daily").collect())) == _batch_build(spark, BATCHES[0])
+
+
+def test_file_names_are_checked_once_per_delivery(spark, tmp_path):
+    # Two deliveries of 500 lines each, made up for the test.
+    names = "pagecounts-20110204-010000", "md5sums.txt"
+    _land(spark, str(tmp_path), [(name, T(2011, 2, 4, 2, 0), f"en Page_{i} 50 1") for name in names for i in range(500)], 0)
+    arrived = stream.arrivals(spark.read.schema(HOURLY_LINES).parquet(str(tmp_path / "batch=0")))
+    assert [(r["file_name"], r["stamp"]) for r in arrived.collect()] == [(names[0], T(2011, 2, 4, 1, 0))]
+    # The plan that checks the names does not read the lines.
+    assert not [f for f in arrived.inputFiles() if "batch=0" in f]
+
+
+def test_bad_lines_are_told_from_lines_that_only_look_odd(spark):
+    # Lines made up for the test.
+    good = ["en A 12 1", "en  -7 1", "en A 007", "en A +5 x y", "en A 9223372036854775807 1", "en A 0000000000000000000012 1"]
+    bad = {"": "too_few_fields", "en A": "too_few_fields", "en A B 12 1": "bad_count", "en A 12.5 1": "bad_count", "en A 1e3": "bad_count",
+           "en A 9223372036854775808 1": "bad_count", "en A 12\n": "bad_count", "en A  1": "bad_count"}
+    lines = spark.createDataFrame([("f", line) for line in [*good, *bad]], "file_name string, line string")
+    assert {r["line"]: r["reason"] for r in deliveries.bad_line_rows(lines).collect()} == bad

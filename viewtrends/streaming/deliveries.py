@@ -136,7 +136,7 @@ class StreamOptions:
 def read_state(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     if storage.store_exists(spark, path):
         return storage.read_store(spark, path, schema)
-    return spark.createDataFrame([], schema)
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def _stamp_utc(col: str):
@@ -195,25 +195,30 @@ def add_contributions(spark: SparkSession, rows: DataFrame, path: str, days: lis
     rows.hint("rebalance", "date_time").write.mode("append").partitionBy("date_time").parquet(path)
 
 
+def arrivals(batch: DataFrame) -> DataFrame:
+    """The deliveries of dump files in a batch of lines, with the ``stamp`` of
+    their hour.
+
+    File names are checked and parsed once per delivery, not per line.  The
+    deliveries are written out first: in one plan Spark would check the names
+    before it makes them distinct.
+    """
+    delivered = materialize(batch.select(*deliveries.DELIVERY_KEY).distinct())
+    return delivered.withColumn("stamp", file_stamp("file_name")).where(F.col("stamp").isNotNull())
+
+
 def apply_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, stores: StreamStores, options: StreamOptions) -> None:
     """Apply one micro-batch of delivered lines to the stores."""
-    # File names are checked and parsed once per delivery, not per line.
-    arrived = (
-        batch.select("file_name", "file_modification_time")
-        .distinct()
-        .withColumn("stamp", file_stamp("file_name"))
-        .where(F.col("stamp").isNotNull())
-    )
+    arrived = arrivals(batch)
     if options.late_after_hours is not None:
         lateness = F.unix_micros("file_modification_time") - F.unix_micros(_stamp_utc("stamp")) - F.lit(3_600_000_000)
         limit = int(options.late_after_hours * 3_600_000_000)
-        arrived = materialize(arrived.withColumn("_late_micros", lateness))
+        arrived = arrived.withColumn("_late_micros", lateness)
         late = arrived.where(F.col("_late_micros") > limit).select(
             "file_name", "file_modification_time", "stamp", F.floor(F.col("_late_micros") / 60_000_000).cast("bigint").alias("late_minutes")
         )
         late.write.mode("overwrite").parquet(stores.path(f"late/epoch={epoch_id}"))
         arrived = arrived.where(F.col("_late_micros") <= limit).drop("_late_micros")
-    arrived = materialize(arrived)
 
     # 1. Registry of the latest delivery per file name, one version per
     #    micro-batch: a replayed batch rewrites its own version only.
