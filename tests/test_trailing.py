@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from viewtrends.operators import trailing
+from viewtrends.operators import sizing, trailing
 from viewtrends.operators.ranking import rank_all
 
 D = dt.date
@@ -116,3 +116,12 @@ def test_window_totals_take_two_rows_per_day_however_long_the_window(spark):
     assert {(r["date_time"], r["name"]): (r["n_view"], r["days"]) for r in trailing.anchor_totals(*args).collect()} == want
     assert trailing.anchor_totals(*args).count() == len(want)
     assert trailing.window_spans(*args).count() <= 2 * len(rows)
+
+
+def test_more_rows_are_shared_among_more_tasks(spark, monkeypatch):
+    first = dt.date(2011, 1, 1)
+    daily = spark.createDataFrame([(first + dt.timedelta(days=i % 30), f"Title {i}", i) for i in range(1000)], "date_time date, name string, n_view long")
+    few = trailing.trailing_trends(daily, "2011-01-20", "2011-01-30", k=5).collect()
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 50)
+    assert trailing.window_rows(daily, "2011-01-20", "2011-01-30").rdd.getNumPartitions() == 20
+    assert sorted(trailing.trailing_trends(daily, "2011-01-20", "2011-01-30", k=5).collect()) == sorted(few)

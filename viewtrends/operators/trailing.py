@@ -23,7 +23,7 @@ from viewtrends.functions.formats import date_spine, day_lag
 from viewtrends.functions.titles import is_article
 from viewtrends.operators.ranking import rank_all, top_k
 from viewtrends.operators.rolling import rolling_top
-from viewtrends.operators.sizing import bounded_broadcast, broadcast_if_small, materialize
+from viewtrends.operators.sizing import bounded_broadcast, broadcast_if_small, materialize, partition_by_key
 from viewtrends.schemas import LAG_COLUMNS, LAGS, TRAILING_COLUMNS
 
 LOOKBACK_DAYS = 30
@@ -49,14 +49,12 @@ def _days(start, end) -> int:
 def window_rows(daily: DataFrame, start, end, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Article rows that fall in the window of some anchor from ``start`` to
     ``end``, as (name, date_time, n) with null views as 0, partitioned by
-    title.  The date bounds reach the scan as pushed (or partition) filters."""
+    title.  The date bounds reach the scan as pushed (or partition) filters.
+    The rows within them are counted first, to share them among enough tasks."""
     first_day = F.date_sub(_date(start), lookback_days)
-    return (
-        daily.where(F.col("date_time").between(first_day, _date(end)))
-        .where(is_article("name"))
-        .select("name", "date_time", F.coalesce(F.col("n_view"), F.lit(0)).cast("bigint").alias("n"))
-        .repartition("name")
-    )
+    reached = daily.where(F.col("date_time").between(first_day, _date(end)))
+    rows = reached.where(is_article("name")).select("name", "date_time", F.coalesce(F.col("n_view"), F.lit(0)).cast("bigint").alias("n"))
+    return partition_by_key(rows, "name", reached.count())
 
 
 def window_spans(daily: DataFrame, start, end, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
