@@ -157,3 +157,16 @@ def test_one_date_reads_one_partition(spark, tmp_path):
     ).write.partitionBy("date_time").parquet(path)
     plan = totals_report(spark.read.parquet(path), date="2011-02-14")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date_time" in plan
+
+
+def test_only_rows_near_the_top_of_their_date_are_ranked(spark):
+    rows = [(dt.date(2011, 2, 1 + i % 2), f"Page {i}", i // 4) for i in range(4000)]
+    rows += [(dt.date(2011, 2, 3), "Only", 1), (dt.date(2011, 2, 3), "Only", 1)]
+    table = spark.createDataFrame(rows, "date_time date, name string, n_view long")
+    near = {tuple(r) for r in reports.within_reach(table, 5).collect()}
+    assert len(near) < 200
+    for day in (1, 2, 3):
+        of_day = sorted((r for r in rows if r[0].day == day), key=lambda r: (-r[2], r[1]))[:5]
+        assert set(of_day) <= near
+        got = reports.top_for_date(table, 5).where(F.col("date_time") == of_day[0][0]).orderBy("position").collect()
+        assert [tuple(r)[:3] for r in got] == of_day

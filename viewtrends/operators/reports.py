@@ -6,8 +6,8 @@ and the first ``k`` kept rows become ranks 1 to ``k``.  Equal labels are not
 merged: a report row is keyed by (date_time, rank), and the total (the sum of
 the reported pages only) is rank 0 with ``is_total`` set.
 
-Both window steps are bounded: the first keeps at most ``candidates`` rows
-per date in every task before the shuffle, the second works on those.
+Both window steps are bounded: the first sorts only rows that can be among a
+date's ``candidates``, however large the table, the second works on its result.
 """
 
 from __future__ import annotations
@@ -34,11 +34,25 @@ def bucket_columns(mode: str) -> list[str]:
     raise ValueError(f"mode must be {MODE_DAILY!r} or {MODE_TRAILING!r}, not {mode!r}")
 
 
+def within_reach(rows: DataFrame, k: int) -> DataFrame:
+    """The ``rows`` that can be among their date's ``k`` with most views.
+
+    Titles are dealt into a few parts.  The most viewed rows of ``k`` parts are
+    ``k`` rows, so a row with fewer views than all of these is out.  That needs
+    one number per date and part, while ranking sorts whatever a task reads.
+    """
+    part = F.pmod(F.xxhash64("name"), F.lit(4 * k)).alias("part")
+    most = rows.groupBy("date_time", part).agg(F.max("n_view").alias("n_view"))
+    least = top_k(most, ["date_time"], [F.desc("n_view")], k).where(F.col("rank") == k).select("date_time", F.col("n_view").alias("_least"))
+    reached = rows.join(F.broadcast(least), "date_time", "left").where(F.col("_least").isNull() | (F.col("n_view") >= F.col("_least")))
+    return reached.select(*rows.columns)
+
+
 def top_for_date(table: DataFrame, k: int = REPORT_CANDIDATES, rank_col: str = "position") -> DataFrame:
     """The ``k`` rows of every date with most views (ties by name), with
     all their columns and their position from 1.  Works on either table;
     rows with null views are skipped."""
-    rows = table.where(F.col("n_view").isNotNull())
+    rows = within_reach(table.where(F.col("n_view").isNotNull()), k)
     return top_k(rows, ["date_time"], [F.desc("n_view"), F.asc("name")], k, rank_col)
 
 
