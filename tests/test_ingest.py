@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from viewtrends.operators import daily, deliveries
 from viewtrends.plans import jobs, storage
+from viewtrends.schemas import HOURLY_LINES
 from viewtrends.sources.dump_files import scan_hourly_files
 
 # Dump files and lines made up for the test, including bad lines.
@@ -92,6 +93,26 @@ def test_later_delivery_replaces_earlier(spark):
     assert got == [("Alpha", 50), ("Alpha", 50), ("Cut", 40)]
 
 
+def test_load_reads_the_lines_once_for_bad_lines_and_daily_rows(spark, tmp_path, monkeypatch):
+    name, early, late = "pagecounts-20110201-000000", dt.datetime(2011, 2, 1, 1), dt.datetime(2011, 2, 2, 1)
+    # Lines made up for the test: odd and missing values, repeats, and a delivery that a later one replaces.
+    texts = ["en A 12 1", "en A 12 1", "en A 10 1", "de A 0011 1", "en B +11", "en B -20 1", "en  30 1", "en C 0000000000000000000012 1", "en C 99999999999999999999 1", "en D 12\n", *BAD, *BAD, None]
+    rows = [(name, late, text) for text in texts] + [(name, early, "en Gone 50 1"), (None, late, "en A 50 1"), ("pagecounts-20110202-000000", None, "en A 50 1")]
+    spark.createDataFrame(rows, "file_name string, file_modification_time timestamp, line string").write.parquet(str(tmp_path / "lines"))
+    lines = spark.read.schema(HOURLY_LINES).parquet(str(tmp_path / "lines"))
+    bad, built = deliveries.bad_lines(lines).collect(), jobs.build_daily_rows(lines).collect()
+
+    read = []
+    for module, function in ((deliveries, "bad_line_rows"), (deliveries, "parse_lines")):
+        plain = getattr(module, function)
+        monkeypatch.setattr(module, function, lambda dumps, *args, plain=plain: read.append(dumps.inputFiles()) or plain(dumps, *args))
+    stored = jobs.ingest_daily_trends(spark, lines, str(tmp_path / "daily"), quarantine_path=str(tmp_path / "bad"))
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, built))
+    assert sorted(map(str, spark.read.parquet(str(tmp_path / "bad")).collect())) == sorted(map(str, bad))
+    # Neither takes its lines from the delivered files any more.
+    assert len(read) == 2 and not [f for files in read for f in files if f"{tmp_path}/lines" in f]
+
+
 def test_ingest_upserts_and_reruns_change_nothing(spark, dump_folder, tmp_path):
     store = str(tmp_path / "daily")
     old = spark.createDataFrame(

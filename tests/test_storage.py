@@ -67,6 +67,15 @@ def test_repair_rewrites_only_dates_with_nulls(spark, tmp_path):
     assert sorted(p.name for p in (tmp_path / "daily" / "date_time=2011-02-02").iterdir()) == untouched
 
 
+def test_upsert_merges_once_if_every_date_has_a_built_row(spark, tmp_path, monkeypatch):
+    known, plain = [], storage.replace_partitions
+    monkeypatch.setattr(storage, "replace_partitions", lambda *args, **options: known.append(options["present"]) or plain(*args, **options))
+    for whole_days in (None, [D1, D2]):
+        storage.upsert_daily(spark, _daily(spark, [(D1, "A", 20)]), str(tmp_path / "daily"), whole_days)
+    # No row is known of the second day, so the merged rows have to tell.
+    assert known == [{D1}, None]
+
+
 def test_whole_days_drop_rows_that_files_no_longer_give(spark, tmp_path):
     path = str(tmp_path / "daily")
     storage.create_store(_daily(spark, [(D1, "A", 20), (D1, "B", 30)]), path, schemas.DAILY_COLUMNS)

publish_reports_from_dumps: read dump lines once for bad lines and daily rows

Symptom: a load read and parsed the text of all dump lines twice, once to list bad lines and
once to build daily rows, and merged the daily rows twice, once only to learn their dates.
Evidence: on the 0.15 GB input the run read 29,014,512 rows; 7,276,244 lines were read three
times, two of them with their text, though 738,377 are bad or above the view threshold.
Fix: write out the lines that are bad or above the threshold and take both results from them.
Merge daily rows again only when a date to replace has no built row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1018 -> 782 s, shuffle 1.38 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 2.83 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3586 -> 2398 s, shuffle 8.29 -> 8.19 GB, spill 0.00 -> 0.00 GB, read 23.92 -> 16.70 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1013 -> 825 s, shuffle 1.38 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 2.80 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -15,8 +15,8 @@ TOTALS_PREFIX = "projectcounts-"  # files of the same stamps with one total per
 STAMP_PATTERN = r"[0-9]{8}-[0-9]{6}(\.gz)?\z"
 # An optional sign and digits, nothing else.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
-# Lines that are good at a glance: their third field is a count of so few digits that it surely fits.
-PLAIN_LINE_PATTERN = r"^[^ ]*+ [^ ]*+ [+-]?[0-9]{1,18}(?: |\z)"
+# Lines that are good at a glance: their third field, the group, is a count of so few digits that it surely fits.
+PLAIN_LINE_PATTERN = r"^[^ ]*+ [^ ]*+ ([+-]?[0-9]{1,18})(?: |\z)"
 
 # Lines with a count strictly above this are kept for the trend tables.
 VIEW_THRESHOLD = 10

@@ -108,6 +108,14 @@ def with_day_and_hour(obs: DataFrame) -> DataFrame:
     return obs.withColumn("date_time", F.to_date("ts")).withColumn("hour", F.hour("ts"))
 
 
+def kept_or_unclear_lines(dumps: DataFrame, threshold: int = VIEW_THRESHOLD) -> DataFrame:
+    """Dump lines without the good ones whose count is not above the threshold,
+    which are most lines of a dump.  What is left gives the same kept
+    observations and the same bad lines."""
+    count = F.regexp_extract("line", PLAIN_LINE_PATTERN, 1).try_cast("bigint")
+    return dumps.where(F.coalesce(count > threshold, F.lit(True)))
+
+
 def bad_line_rows(dumps: DataFrame) -> DataFrame:
     """The bad lines among already selected dump lines, with the reason.  Only
     lines that are not good at a glance are split to find it."""

@@ -78,6 +78,8 @@ def ingest_daily_trends(
     """
     counted = deliveries.counted_dump_lines(lines)
     if quarantine_path:
+        # The bad lines and the daily rows both come from a small part of the lines, so all lines are read once for both.
+        counted = materialize(deliveries.kept_or_unclear_lines(counted))
         deliveries.bad_line_rows(counted).write.mode("overwrite").parquet(quarantine_path)
     if skipped_path:
         skipped_files(lines).write.mode("overwrite").parquet(skipped_path)

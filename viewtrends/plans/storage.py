@@ -103,7 +103,8 @@ def upsert_daily(spark: SparkSession, built: DataFrame, path: str, whole_days: l
     """
     built = materialize(built.select(*schemas.DAILY_COLUMNS))
     # Touched dates are calendar days: a short list that prunes the stored partitions at planning time.
-    touched = sorted({r["date_time"] for r in built.select("date_time").distinct().collect()} | set(whole_days or ()))
+    with_rows = {r["date_time"] for r in built.select("date_time").distinct().collect()}
+    touched = sorted(with_rows | set(whole_days or ()))
     if not touched:
         if not store_exists(spark, path):
             write_partitions(built, path, schemas.DAILY_COLUMNS)  # a store without rows
@@ -116,7 +117,9 @@ def upsert_daily(spark: SparkSession, built: DataFrame, path: str, whole_days: l
     merged = stored.join(built.select("date_time", "name"), ["date_time", "name"], "left_anti").unionByName(built)
     # Dynamic overwrite replaces the touched partitions only when the job commits, after every task has
     # read them, so the merged rows may be written straight from a plan that reads the store.
-    replace_partitions(spark, merged, path, schemas.DAILY, touched, reads_target=False)
+    # A date with a built row holds rows; the merge runs a second time only to find out about other dates.
+    present = with_rows if with_rows.issuperset(touched) else None
+    replace_partitions(spark, merged, path, schemas.DAILY, touched, present=present, reads_target=False)
     return read_daily_store(spark, path).where(F.col("date_time").isin(touched))
 
 
