@@ -9,6 +9,7 @@ from viewtrends.schemas import HOURLY_LINES
 from viewtrends.streaming import deliveries as stream
 
 T = dt.datetime
+LINES = "file_name string, file_modification_time timestamp, line string"
 # Deliveries made up for the test.
 NAME = "pagecounts-20110201-030000"
 BATCHES = [
@@ -154,6 +155,23 @@ def test_file_names_are_checked_once_per_delivery(spark, tmp_path):
     assert not [f for f in arrived.inputFiles() if "batch=0" in f]
 
 
+def test_bad_lines_and_contributions_share_one_read_of_the_batch(spark, tmp_path, monkeypatch):
+    # Deliveries made up for the test, with repeated, odd and missing lines.
+    name, time = "pagecounts-20110204-010000", T(2011, 2, 4, 2, 0)
+    rows = [(name, time, line) for line in ("en A 12 1", "en A 12 1", "en A 10 1", "de A +0011", "en  30 1", "", "", "en B", "en B 12.5 1", None)]
+    spark.createDataFrame(rows + [(None, time, "en A 50 1"), (name, None, "en A 50 1")], LINES).write.parquet(f"{tmp_path}/batch")
+    batch, read = spark.read.schema(HOURLY_LINES).parquet(f"{tmp_path}/batch"), []
+    bad = sorted(map(str, deliveries.bad_lines(batch).collect()))
+    for function in ("bad_line_rows", "parse_lines"):
+        plain = getattr(deliveries, function)
+        monkeypatch.setattr(deliveries, function, lambda dumps, plain=plain, **options: read.append(dumps.inputFiles()) or plain(dumps, **options))
+    stores = stream.StreamStores(f"{tmp_path}/stores")
+    stream.apply_batch(spark, batch, 0, stores, stream.StreamOptions())
+    assert len(read) == 2 and not [f for files in read for f in files if f"{tmp_path}/batch" in f]
+    assert sorted(map(str, spark.read.parquet(stores.path("quarantine/epoch=0")).collect())) == bad
+    assert {(r["name"], r["n_view"], r["h01"]) for r in stream.stream_output(spark, stores, "daily").collect()} == {("A", 35, 12), ("", 30, 30)}
+
+
 def test_bad_lines_are_told_from_lines_that_only_look_odd(spark):
     # Lines made up for the test.
     good = ["en A 12 1", "en  -7 1", "en A 007", "en A +5 x y", "en A 9223372036854775807 1", "en A 0000000000000000000012 1"]

stream_daily_trends: read a batch's line texts once for its two outputs

Symptom: each micro-batch read and parsed the text of all its lines twice, once for the views
it adds and once for the list of bad lines.
Evidence: on the small 0.01 GB input the four micro-batches read 2,338,977 rows for 733,356
lines; listing the bad lines alone went over every line again.
Fix: write out the lines that are bad or above the view threshold, and take both outputs from
them. Without a list of bad lines nothing is written out, as there is only one reader.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 814 -> 662 s, shuffle 0.29 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 11.57 -> 9.83 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 76 -> 69 MB; at 6 GB of input CPU 2814 -> 2110 s, shuffle 1.71 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 68.64 -> 58.37 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 151 -> 168 MB; with hot keys, at 1 GB of input CPU 723 -> 604 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 11.71 -> 9.90 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 71 -> 68 MB.

@@ -245,6 +245,8 @@ def apply_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, stores: St
     #    longer count.
     current = broadcast_if_small(registry, materialized=True)
     new_lines = batch.join(current, ["file_name", "file_modification_time"], "inner")
+    if options.quarantine:  # the small part of the batch that both the contributions and the bad lines come from
+        new_lines = materialize(deliveries.kept_or_unclear_lines(new_lines))
     contrib_path = stores.path("contributions")
     add_contributions(spark, contributions(new_lines, epoch_id), contrib_path, touched, epoch_id)
 
