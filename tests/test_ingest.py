@@ -113,6 +113,20 @@ def test_load_reads_the_lines_once_for_bad_lines_and_daily_rows(spark, tmp_path,
     assert len(read) == 2 and not [f for files in read for f in files if f"{tmp_path}/lines" in f]
 
 
+def test_load_takes_skipped_files_from_the_table_of_deliveries(spark, tmp_path, monkeypatch):
+    early, late = dt.datetime(2011, 2, 1, 1), dt.datetime(2011, 2, 2, 1)
+    # Deliveries made up for the test: repeated and missing names, a missing time, and a stamp that is no real time.
+    files = [("pagecounts-20110201-000000", late), ("md5sums.txt", early), ("md5sums.txt", late), ("pagecounts-20110231-000000", late), ("notes", None), ("", late), (None, late)]
+    spark.createDataFrame([(*file, "en A 12 1") for file in files], "file_name string, file_modification_time timestamp, line string").write.parquet(f"{tmp_path}/lines")
+    lines, plain, read = spark.read.schema(HOURLY_LINES).parquet(f"{tmp_path}/lines"), jobs.skipped_files, []
+    monkeypatch.setattr(jobs, "skipped_files", lambda rows: read.extend(rows.inputFiles()) or plain(rows))
+    stored = jobs.ingest_daily_trends(spark, lines, f"{tmp_path}/daily", skipped_path=f"{tmp_path}/skipped")
+    skipped = {r["file_name"] for r in spark.read.parquet(f"{tmp_path}/skipped").collect()}
+    assert skipped == {r["file_name"] for r in plain(lines).collect()} == {"md5sums.txt", "pagecounts-20110231-000000", "notes", "", None}
+    assert [(r["name"], r["n_view"]) for r in stored.collect()] == [("A", 12)]
+    assert read and not [f for f in read if f"{tmp_path}/lines" in f]
+
+
 def test_ingest_upserts_and_reruns_change_nothing(spark, dump_folder, tmp_path):
     store = str(tmp_path / "daily")
     old = spark.createDataFrame(

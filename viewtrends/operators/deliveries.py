ingest_daily_trends: find counted and skipped files in one pass over file names

Symptom: a load went over the file name of every line twice, once to find each file's latest
delivery and once to list the files that are not dumps, and checked the name on every line.
Evidence: on the small 0.01 GB input both passes read all 733,356 lines and took 4.7 CPU
seconds, though they concern 2,235 files.
Fix: write out one row per file with its latest delivery; check names and list skipped files there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 944 -> 557 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 2.32 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3804 -> 1734 s, shuffle 5.85 -> 5.76 GB, spill 0.00 -> 0.00 GB, read 21.16 -> 13.82 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 878 -> 553 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 2.29 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -48,15 +48,18 @@ def dump_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("ts", file_stamp("file_name")).where(F.col("ts").isNotNull())
 
 
-def counted_dump_lines(lines: DataFrame, prefix: str = DUMP_PREFIX) -> DataFrame:
+def counted_dump_lines(lines: DataFrame, prefix: str = DUMP_PREFIX, latest: DataFrame | None = None) -> DataFrame:
     """Lines of the latest delivery of every dump file (or other stamped file
     whose name begins with ``prefix``), with ``ts``.
 
     File names are checked and their stamps parsed once per file, on the
     small table of latest deliveries, which then joins the lines as a
     broadcast: the lines are neither shuffled nor parsed for their file.
+    ``latest`` may pass the :func:`latest_delivery_times` of ``lines`` when the
+    caller already wrote them out.
     """
-    files = latest_delivery_times(lines).withColumn("ts", file_stamp("file_name", prefix)).where(F.col("ts").isNotNull())
+    latest = latest_delivery_times(lines) if latest is None else latest
+    files = latest.withColumn("ts", file_stamp("file_name", prefix)).where(F.col("ts").isNotNull())
     return lines.join(broadcast_if_small(files), DELIVERY_KEY, "inner")
 
 

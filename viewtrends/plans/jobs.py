@@ -76,13 +76,16 @@ def ingest_daily_trends(
     the store's catalog table, if it has one.  Returns the daily store after
     the upsert.
     """
-    counted = deliveries.counted_dump_lines(lines)
+    # One row per file tells which lines count and which files are skipped.  It is written out first: in one
+    # plan Spark would check the file name of every line.
+    latest = materialize(deliveries.latest_delivery_times(lines))
+    counted = deliveries.counted_dump_lines(lines, latest=latest)
     if quarantine_path:
         # The bad lines and the daily rows both come from a small part of the lines, so all lines are read once for both.
         counted = materialize(deliveries.kept_or_unclear_lines(counted))
         deliveries.bad_line_rows(counted).write.mode("overwrite").parquet(quarantine_path)
     if skipped_path:
-        skipped_files(lines).write.mode("overwrite").parquet(skipped_path)
+        skipped_files(latest).write.mode("overwrite").parquet(skipped_path)
     storage.upsert_daily(spark, build_daily_rows(lines, on_collision, counted=counted), daily_path)
     if table:
         storage.show_new_partitions(spark, table)
